@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.layers import path_exists
+from ..sources.layers import _fs, path_exists
 
 
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``source`` with a declared schema (never inferred)."""
+    """A Parquet file stream with a declared schema (never inferred).
+
+    ``source`` is a folder that receives files, or a single Parquet file, in
+    which case its folder is watched for files of that name.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    fs, hpath = _fs(spark, source)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
