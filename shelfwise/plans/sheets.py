@@ -58,8 +58,11 @@ def _record(header: F.Column, cells: F.Column) -> F.Column:
 def sheet_split(sheet_rows: DataFrame) -> DataFrame:
     """Data rows of every well-named sheet, keyed by the sheet's header: (dataset, ..., record)."""
     ok = _ok_sheets(sheet_rows)
-    headers = sheet_rows.where(F.col("row_no") == 0).select("workbook", "sheet_name", F.col("cells").alias("_header"))
-    data = sheet_rows.where(F.col("row_no") >= 1).join(ok, ["workbook", "sheet_name"])
+    # Rows equal in (workbook, sheet_name, row_no) are re-sent copies of one
+    # row: keep one, so a copied header row cannot multiply the data rows.
+    rows = sheet_rows.dropDuplicates(["workbook", "sheet_name", "row_no"])
+    headers = rows.where(F.col("row_no") == 0).select("workbook", "sheet_name", F.col("cells").alias("_header"))
+    data = rows.where(F.col("row_no") >= 1).join(ok, ["workbook", "sheet_name"])
     joined = data.join(headers, ["workbook", "sheet_name"], "left")
     header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
     return joined.select(
