@@ -9,19 +9,22 @@ timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.parse import typed_from_text
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Stand-in the reader gives a quoted empty field (a control character no text holds).
+EMPTY_MARK = "\u0001"
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -42,6 +45,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     a value the reader cannot parse becomes null instead of failing the job.
     """
     text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    options = dict(CSV_OPTIONS, multiLine="true", emptyValue="")
+    # The writer puts empty text in quotes and nulls as nothing; the reader
+    # gives a quoted empty field the marker below, so the two stay apart.
+    options = dict(CSV_OPTIONS, multiLine="true", emptyValue=EMPTY_MARK)
     raw = spark.read.options(**options).schema(text).csv(path)
-    return raw.select(*[typed_from_text(raw[f.name], f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.when(raw[f.name] == EMPTY_MARK, F.lit("")).otherwise(raw[f.name]).alias(f.name) for f in schema.fields]
+    restored = raw.select(*cols)
+    return restored.select(*[typed_from_text(restored[f.name], f.dataType).alias(f.name) for f in schema.fields])
