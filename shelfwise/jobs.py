@@ -9,12 +9,14 @@ and return a read of what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
 from .plans import audits, catalogue, cleaning, merge, pipeline, ranks, reports, sales, sheets
-from .session import path_join
+from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
 from .sources.layers import Layers, dataset_root
 
@@ -28,6 +30,18 @@ def _clean(f: Feeds) -> DataFrame:
     return cleaning.clean_rank_scrapes(f.rank_scrapes)
 
 
+def _clean_once(f: Feeds) -> DataFrame:
+    """The cleaned rank table, stored once as Parquet in the shared checkpoint folder.
+
+    For reports that read the cleaned table several times: each read would
+    otherwise repeat the copy check's shuffle of the whole scrape table,
+    since filters pushed into each read keep Spark from reusing the shuffle.
+    """
+    folder = path_join(checkpoint_dir(f.spark), f"shelfwise-sales-rank-{uuid.uuid4().hex}")
+    _clean(f).write.parquet(folder)
+    return f.spark.read.schema(schemas.SALES_RANK).parquet(folder)
+
+
 # ---- reports over sales and the catalogue -------------------------------------------
 
 def division_day_sales(spark: SparkSession, folder: str, day: str = REPORT_DAY, division: str = REPORT_DIVISION) -> DataFrame:
@@ -141,11 +155,11 @@ def product_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranks_above_percentile(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
-    return reports.ranks_above_percentile(_clean(f), f.asin_lookup, f.unit_sales, f.product_metadata)
+    return reports.ranks_above_percentile(_clean_once(f), f.asin_lookup, f.unit_sales, f.product_metadata)
 
 
 def rank_cutoff_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_rank_cutoffs(_clean(Feeds(spark, folder)))
+    return reports.daily_rank_cutoffs(_clean_once(Feeds(spark, folder)))
 
 
 def category_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
