@@ -326,13 +326,17 @@ def units_measure(spark: SparkSession, folder: str) -> DataFrame:
 def sales_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     target = path_join(dataset_root(spark, folder, "merge"), "unit_sales_current")
-    return merge.upsert_feed(spark, target, f.unit_sales, ["activity_day", "product_id"], schemas.UNIT_SALES)
+    return merge.upsert_feed(
+        spark, target, f.unit_sales, ["activity_day", "product_id"], schemas.UNIT_SALES, merge.month_partition
+    )
 
 
 def metadata_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     target = path_join(dataset_root(spark, folder, "merge"), "product_dimension")
-    return merge.upsert_feed(spark, target, f.product_metadata, ["product_id"], schemas.PRODUCT_METADATA)
+    return merge.upsert_feed(
+        spark, target, f.product_metadata, ["product_id"], schemas.PRODUCT_METADATA, merge.bucket_partition("product_id")
+    )
 
 
 # ---- workbook sheets ----------------------------------------------------------------

@@ -115,11 +115,20 @@ def sales_model_wide(
     )
 
 
+def measure(model: DataFrame, by=(), where=None, name: str = "total_units") -> DataFrame:
+    """The dashboard's total-units measure under any grouping and filter.
+
+    ``by`` holds column names or Columns, ``where`` an optional condition.
+    Sums ordered_units, nulls ignored (null if all null); because the wide
+    model keeps every sales row once, the grand total equals the sales feed's.
+    """
+    rows = model.where(where) if where is not None else model
+    return rows.groupBy(*by).agg(F.sum("ordered_units").cast("long").alias(name))
+
+
 def units_measure(model: DataFrame) -> DataFrame:
     """Total units of the wide model by division and calendar month."""
-    return model.groupBy("division", F.trunc("activity_day", "month").alias("month")).agg(
-        F.sum("ordered_units").cast("long").alias("total_units")
-    )
+    return measure(model, by=["division", F.trunc("activity_day", "month").alias("month")])
 
 
 def listing_identity_groups(product_metadata: DataFrame, asin_lookup: DataFrame) -> DataFrame:

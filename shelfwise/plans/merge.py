@@ -6,22 +6,34 @@ nulls included.  The winner per key is found with ``max_by`` over that
 order, a partial aggregate, so a key with many restatements collapses on
 the map side.
 
-Without a transactional table format the target is stored as numbered,
-complete versions: a merge reads the newest completed version, writes the
-next one and is finished when its commit marker exists.  A merge that stops
-half-way leaves an incomplete folder that readers ignore, and merging the
-same input again yields the same table.
+The current table is partitioned (sales by calendar month, the catalogue by
+a hash bucket of the key), and a merge rewrites only the partitions its
+updates touch:
+
+1. the merged rows of the touched partitions are computed from the current
+   table and the updates, and stored in a staging folder together with a
+   marker naming the input they came from;
+2. those partitions of the current table are replaced from the staging
+   folder with dynamic partition overwrite.
+
+A merge that stops during step 2 is finished on the next run from the same
+staging folder (the marker matches, so the current table, possibly half
+replaced, is not read again); a merge that stops during step 1 simply
+starts over.  Merging the same input again gives the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import path_join
-from ..sources.layers import _fs, completed
+from ..sources.layers import _fs, completed, path_exists
+
+BUCKETS = 64
 
 
 def with_storage_order(df: DataFrame) -> DataFrame:
@@ -38,49 +50,69 @@ def last_per_key(ordered: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    fs, hpath = _fs(spark, target)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            found.append(int(name[1:]))
-    return sorted(found)
-
-
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest completed version of ``target``, or None."""
-    for number in reversed(_versions(spark, target)):
-        folder = path_join(target, f"v{number:06d}")
-        if completed(spark, folder):
-            return folder
-    return None
-
-
-def read_current(spark: SparkSession, target: str, schema) -> DataFrame:
-    folder = current_version(spark, target)
-    if folder is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
-
-
-def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str], schema) -> DataFrame:
-    """Merge ``updates`` (already one row per key) into the keyed table at ``target``.
-
-    Existing rows whose key is updated are replaced; other rows stay.  The
-    result is written as the next version and returned as a read of it.
-    """
-    existing = read_current(spark, target, schema)
-    kept = existing.join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates.select(*[f.name for f in schema.fields]))
-    numbers = _versions(spark, target)
-    folder = path_join(target, f"v{(numbers[-1] + 1 if numbers else 1):06d}")
-    merged.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(schema).parquet(folder)
+def month_partition(df: DataFrame) -> Column:
+    return F.trunc("activity_day", "month")
+
+
+def bucket_partition(key: str):
+    def part(df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+    return part
+
+
+def input_identity(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the files behind ``df`` (paths, sizes and modification times)."""
+    parts = []
+    for path in sorted(df.inputFiles()):
+        fs, hpath = _fs(spark, path)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    return "".join(r.value for r in spark.read.text(path).collect())
+
+
+def upsert(
+    spark: SparkSession,
+    target: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    schema,
+    partition,
+    identity: str,
+) -> DataFrame:
+    """Merge ``updates`` (one row per key) into the keyed, partitioned table at ``target``."""
+    cols = [f.name for f in schema.fields]
+    current = path_join(target, "current")
+    staging = path_join(target, "staging")
+    marker = path_join(target, "staging_input")
+    if not (completed(spark, staging) and _read_marker(spark, marker) == identity):
+        incoming = updates.select(*cols).withColumn("_part", partition(updates))
+        touched = [r[0] for r in incoming.select("_part").distinct().collect()]
+        merged = incoming
+        if path_exists(spark, current):
+            existing = spark.read.parquet(current).where(F.col("_part").isin(touched))
+            kept = existing.join(incoming.select(*keys), list(keys), "left_anti")
+            merged = kept.select(*cols, "_part").unionByName(incoming)
+        merged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(staging)
+        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    staged = spark.read.parquet(staging)
+    (
+        staged.repartition("_part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_part")
+        .parquet(current)
+    )
+    return spark.read.parquet(current).select(*cols)
 
 
-def upsert_feed(spark: SparkSession, target: str, feed: DataFrame, keys: Sequence[str], schema) -> DataFrame:
+def upsert_feed(spark: SparkSession, target: str, feed: DataFrame, keys: Sequence[str], schema, partition) -> DataFrame:
     """Fold ``feed`` (read from Parquet files) into ``target``, the last row per key winning."""
-    return upsert(spark, target, last_per_key(with_storage_order(feed), keys), keys, schema)
+    updates = last_per_key(with_storage_order(feed), keys)
+    return upsert(spark, target, updates, keys, schema, partition, input_identity(spark, feed))

@@ -64,6 +64,13 @@ class Layers:
             location = path_join(self.root, layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{location}'")
 
+    def create_table(self, layer: str, table: str, schema) -> None:
+        """Declare an empty typed table ``layer.table`` at its folder, if it does not exist."""
+        self.create(layer)
+        name = f"{self.database(layer)}.{table}"
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet", schema=schema)
+
     def write(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace ``layer.table`` with ``df`` and return a read of the written table."""
         self.create(layer)

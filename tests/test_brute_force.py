@@ -195,3 +195,22 @@ def test_units_model_beats_the_baseline(spark):
 
     errors = spark.read.parquet(dataset_root(spark, folder, "models") + "/units_from_rank_errors").first()
     assert errors.test_error <= 0.8 * errors.baseline_error
+
+
+def test_upsert_replaces_only_updated_keys(spark, scratch_dir):
+    import datetime as dt
+
+    from shelfwise import schemas
+    from shelfwise.plans import merge
+
+    target = os.path.join(scratch_dir, "current_sales")
+    first = spark.createDataFrame([(dt.date(2023, 1, 5), 1, 3), (dt.date(2023, 2, 5), 1, 4), (dt.date(2023, 3, 5), 2, 5)], schemas.UNIT_SALES)
+    merge.upsert(spark, target, first, ["activity_day", "product_id"], schemas.UNIT_SALES, merge.month_partition, "a")
+    # Made-up restatement: February's row changes to null units, a new key arrives in January.
+    second = spark.createDataFrame([(dt.date(2023, 2, 5), 1, None), (dt.date(2023, 1, 6), 1, 9)], schemas.UNIT_SALES)
+    out = merge.upsert(spark, target, second, ["activity_day", "product_id"], schemas.UNIT_SALES, merge.month_partition, "b").collect()
+    assert multiset(out) == multiset(
+        [(dt.date(2023, 1, 5), 1, 3), (dt.date(2023, 1, 6), 1, 9), (dt.date(2023, 2, 5), 1, None), (dt.date(2023, 3, 5), 2, 5)]
+    )
+    again = merge.upsert(spark, target, second, ["activity_day", "product_id"], schemas.UNIT_SALES, merge.month_partition, "b")
+    assert multiset(again.collect()) == multiset(out)

@@ -135,3 +135,32 @@ def test_repartitioning_changes_nothing(spark):
     b = reports.biggest_increase(units.repartition(7), catalogue.repartition(3)).collect()
     assert sorted(a) == sorted(b)
     assert F is not None
+
+
+def test_floor_percentile_uses_exact_fractions(spark):
+    from shelfwise.plans.reports import floor_percentile
+
+    values = spark.createDataFrame([(1, v) for v in range(1, 91)], "g int, v int")
+    row = floor_percentile(values, ["g"], "v", p="0.7").collect()[0]
+    # 0.7 * 90 is 62.999... in doubles; the exact k is 63.
+    assert (row.n, row.k, row.cutoff) == (90, 63, 63)
+
+
+def test_missing_rows_can_count_zero(spark):
+    from shelfwise.operators.quality import missing_rows
+
+    raw = frame(spark, "rank_scrapes", [rank_row(ts(1), 0), rank_row(ts(2), 5, stock="   "), rank_row(ts(3), 5, stock="")])
+    assert missing_rows(raw).count() == 1
+    assert missing_rows(raw, zero_is_missing=True).count() == 2
+
+
+def test_measure_slices_the_model(spark):
+    from shelfwise.plans.catalogue import measure, sales_model_wide
+
+    units = frame(spark, "unit_sales", [(d(1), 1, 3), (d(2), 1, None), (d(1), 2, 4), (d(1), 9, 5)])
+    catalogue = frame(spark, "product_metadata", [(1, "A", "T", "A", 1.0, "P", "North", "I"), (2, "B", "T", "A", 1.0, "P", "South", "I")])
+    model = sales_model_wide(units, catalogue, frame(spark, "asin_lookup", []), frame(spark, "price_changes", []))
+    assert measure(model).collect()[0].total_units == 12
+    by_division = {r.division: r.total_units for r in measure(model, by=["division"]).collect()}
+    assert by_division == {"North": 3, "South": 4, None: 5}
+    assert measure(model, where=F.col("division") == "North").collect()[0].total_units == 3

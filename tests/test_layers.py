@@ -78,3 +78,22 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(activity_day), EqualTo(activity_day" in plan or "EqualTo(activity_day" in plan
     assert "EqualTo(division,Harbour Lane)" in plan
     assert F is not None
+
+
+def test_csv_blanks_can_load_as_zero(spark, scratch_dir):
+    rows = [(dt.date(2023, 2, 1), 7, None), (None, None, 3)]
+    df = spark.createDataFrame(rows, schemas.UNIT_SALES)
+    path = os.path.join(scratch_dir, "sales")
+    export_csv(df, path)
+    assert multiset(read_csv(spark, path, schemas.UNIT_SALES).collect()) == multiset(rows)
+    zero = read_csv(spark, path, schemas.UNIT_SALES, blanks="zero").collect()
+    assert multiset(zero) == multiset([(dt.date(2023, 2, 1), 7, 0), (None, 0, 3)])
+
+
+def test_declared_tables_start_empty(spark, scratch_dir):
+    from shelfwise.sources.layers import Layers
+
+    layers = Layers(spark, os.path.join(scratch_dir, "wh"), prefix="declared_")
+    layers.create_table("raw", "glance_views", schemas.GLANCE_VIEWS)
+    table = spark.table("declared_raw.glance_views")
+    assert table.count() == 0 and table.schema == schemas.GLANCE_VIEWS
