@@ -129,6 +129,15 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return layers.write("staging", "price_history", sales.price_history(f.price_changes))
 
 
+def weekly_division_trend(spark: SparkSession, folder: str) -> DataFrame:
+    f = Feeds(spark, folder)
+    return sales.weekly_division_trend(f.unit_sales, f.product_metadata)
+
+
+def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_lifecycle(Feeds(spark, folder).unit_sales)
+
+
 def units_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     return sales.units_day_over_day(Feeds(spark, folder).unit_sales)
 

@@ -227,5 +227,37 @@ __all__ = [
     "price_history",
     "single_price_products",
     "effective_price_revenue",
+    "weekly_division_trend",
+    "product_lifecycle",
     "sales_with_catalogue",
 ]
+
+
+def weekly_division_trend(unit_sales: DataFrame, product_metadata: DataFrame) -> DataFrame:
+    """Units per division and ISO week (weeks start on Monday), with the change from the division's previous week.
+
+    Sales join the catalogue row by row, as the division totals do.  Units
+    are summed per (product, week) before the join; the change compares with
+    the division's previous reported week (null on its first week).
+    """
+    week = F.date_trunc("week", F.col("activity_day")).cast("date")
+    per_product = unit_sales.groupBy("product_id", week.alias("week_start")).agg(F.sum("ordered_units").alias("_units"))
+    joined = per_product.join(product_metadata.select("product_id", "division"), "product_id")
+    weekly = joined.groupBy("division", "week_start").agg(
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("total_units")
+    )
+    w = Window.partitionBy("division").orderBy("week_start")
+    return weekly.select(
+        "division", "week_start", "total_units", (F.col("total_units") - F.lag("total_units").over(w)).alias("units_change")
+    )
+
+
+def product_lifecycle(unit_sales: DataFrame) -> DataFrame:
+    """Per product: first and last sales day, days with a sales row, days with units, and total units."""
+    return unit_sales.groupBy("product_id").agg(
+        F.min("activity_day").alias("first_day"),
+        F.max("activity_day").alias("last_day"),
+        F.count_distinct("activity_day").alias("reported_days"),
+        F.count_distinct(F.when(F.col("ordered_units") > 0, F.col("activity_day"))).alias("selling_days"),
+        F.coalesce(F.sum("ordered_units"), F.lit(0)).cast("long").alias("total_units"),
+    )
