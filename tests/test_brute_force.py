@@ -214,3 +214,102 @@ def test_upsert_replaces_only_updated_keys(spark, scratch_dir):
     )
     again = merge.upsert(spark, target, second, ["activity_day", "product_id"], schemas.UNIT_SALES, merge.month_partition, "b")
     assert multiset(again.collect()) == multiset(out)
+
+
+def _parse_cell(text, kind):
+    import datetime as dt
+    import re
+
+    if kind == "string":
+        return text
+    if text is None:
+        return None
+    if kind in ("int", "long"):
+        value = _int_cell(text)
+        return value if kind == "int" or value is None else value
+    if kind == "double":
+        return float(text) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text) else None
+    if kind == "date":
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+            return None
+        try:
+            return dt.date.fromisoformat(text)
+        except ValueError:
+            return None
+    if kind == "timestamp":
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+    raise AssertionError(kind)
+
+
+RANK_KINDS = ["timestamp", "int", "string", "string", "string", "int", "string", "double", "int"]
+TARGET_KINDS = {
+    "sales": (["sales", "unitsales"], ["date", "long", "int"]),
+    "glance_views": (["glanceviews"], ["date", "long", "int"]),
+    "sales_rank": (["salesrank"], RANK_KINDS),
+    "metadata": (["metadata"], ["long", "string", "string", "string", "double", "string", "string", "string"]),
+    "price_changes": (["pricechanges"], ["long", "date", "double", "double"]),
+    "asin_lookup": (["asinlookup"], ["long", "string"]),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_rank_rows_match_python(spark, folder):
+    rows, status = _sheets(folder)
+    expected = []
+    for r in rows:
+        if r["row_no"] < 1 or status[(r["workbook"], r["sheet_name"])] != "ok" or _safe(r["sheet_name"]).lower() != "salesrank":
+            continue
+        cells = list(r["cells"]) + [None] * 9
+        expected.append((r["workbook"], r["row_no"], *[_parse_cell(cells[i], k) for i, k in enumerate(RANK_KINDS)]))
+    got = jobs.typed_rank_rows(spark, tables_dir(folder)).collect()
+    assert multiset(got) == multiset(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_layer_load_report_matches_python(spark, folder):
+    rows, status = _sheets(folder)
+    report = defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r["row_no"] < 1 or status[(r["workbook"], r["sheet_name"])] != "ok":
+            continue
+        for table, (names, kinds) in TARGET_KINDS.items():
+            if _safe(r["sheet_name"]).lower() not in names:
+                continue
+            entry = report[(table, r["workbook"])]
+            entry[0] += 1
+            cells = list(r["cells"]) + [None] * len(kinds)
+            for i, kind in enumerate(kinds):
+                cell = cells[i]
+                if kind != "string" and cell not in (None, "") and _parse_cell(cell, kind) is None:
+                    entry[1] += 1
+    expected = [(t, wb, n, bad) for (t, wb), (n, bad) in report.items()]
+    got = jobs.raw_layer_load(spark, tables_dir(folder)).collect()
+    assert multiset(got) == multiset(expected)
+
+
+def test_sheet_datasets_are_written_as_headed_csv(spark):
+    import csv
+    import glob
+
+    from shelfwise.sources.layers import dataset_root
+
+    folder = tables_dir("sf0.001")
+    split = jobs.sheet_split(spark, folder).collect()
+    root = dataset_root(spark, folder, "sheets").replace("file:", "")
+    for dataset in {r.dataset for r in split}:
+        files = glob.glob(os.path.join(root, "datasets", dataset, "*.csv"))
+        written = []
+        for path in files:
+            with open(path, newline="", encoding="utf-8") as fh:
+                reader = csv.reader(fh)
+                header = next(reader, None)
+                written += [dict(zip(header, row)) for row in reader]
+        expected = [r.record for r in split if r.dataset == dataset]
+        assert len(written) == len(expected)
+        first_header = [k for k in expected[0]]
+        assert all(k in header for k in first_header)
