@@ -361,6 +361,13 @@ def metadata_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- workbook sheets ----------------------------------------------------------------
 
+def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows (workbook, sheet_name, row_no, cells) of every .xlsx workbook under ``folder``."""
+    from .sources.workbooks import read_workbooks
+
+    return read_workbooks(spark, folder)
+
+
 def sanitize_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.sheet_names(Feeds(spark, folder).sheet_rows)
 

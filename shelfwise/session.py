@@ -8,7 +8,6 @@ coalescing, and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession

@@ -134,7 +134,6 @@ def test_repartitioning_changes_nothing(spark):
     a = reports.biggest_increase(units, catalogue).collect()
     b = reports.biggest_increase(units.repartition(7), catalogue.repartition(3)).collect()
     assert sorted(a) == sorted(b)
-    assert F is not None
 
 
 def test_floor_percentile_uses_exact_fractions(spark):

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise import jobs, schemas
 from shelfwise.sources.csv import export_csv, read_csv
@@ -72,12 +71,12 @@ def test_reports_have_no_cartesian_product_or_python(spark, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    df = jobs.division_day_sales(spark, tables_dir("sf0.001"))
-    df.explain("formatted")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(activity_day), EqualTo(activity_day" in plan or "EqualTo(activity_day" in plan
+    plan = _plan(jobs.division_day_sales(spark, tables_dir("sf0.001")))
+    assert "EqualTo(activity_day,2023-06-15)" in plan
     assert "EqualTo(division,Harbour Lane)" in plan
-    assert F is not None
+    totals = _plan(jobs.division_totals(spark, tables_dir("sf0.001")))
+    assert "ReadSchema: struct<product_id:bigint,division:string>" in totals
+    assert "ReadSchema: struct<product_id:bigint,ordered_units:int>" in totals
 
 
 def test_csv_blanks_can_load_as_zero(spark, scratch_dir):
