@@ -58,14 +58,14 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the raw, staging, audit and export layers.
 
     ``shelfwise.warehouse`` in the session configuration wins; otherwise the
-    layers live in a ``shelfwise-warehouse`` folder beside the checkpoints.
+    layers live in a ``shelfwise-layers`` folder beside the checkpoints.
     """
     configured = spark.conf.get("shelfwise.warehouse", None)
     if configured:
         return configured.rstrip("/")
     base = checkpoint_dir(spark).rstrip("/")
     parent = base.rsplit("/", 1)[0] if "/" in base else base
-    return f"{parent}/shelfwise-warehouse"
+    return f"{parent}/shelfwise-layers"
 
 
 def path_join(*parts: str) -> str:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from .. import schemas
 from ..plans.sheets import quarantined_rows, sheet_split
@@ -20,6 +20,17 @@ from .common import file_stream, run_to_end, stored, write_batch
 
 BUCKETS = 64
 
+SPLIT_STORED = StructType(
+    [
+        StructField("workbook", StringType(), True),
+        StructField("sheet_name", StringType(), True),
+        StructField("row_no", IntegerType(), True),
+        StructField("record", MapType(StringType(), StringType(), True), True),
+        StructField("dataset", StringType(), True),
+        StructField("bucket", IntegerType(), True),
+    ]
+)
+
 ROWS_STORED = StructType(
     schemas.SHEET_ROWS.fields
     + [StructField("bucket", IntegerType(), True), StructField("batch_id", LongType(), True)]
@@ -46,13 +57,21 @@ def split_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
         # A replayed batch may be stored twice under one id only if its input
         # changed, which file sources rule out; equal rows are copies by promise.
         rows = touched.select(*[f.name for f in schemas.SHEET_ROWS.fields]).dropDuplicates(["workbook", "sheet_name", "row_no"])
-        # One marker row per touched bucket makes the overwrite replace the
-        # bucket even when none of its sheets remains (or is quarantined).
-        markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        # Output is one folder per dataset, split by workbook bucket.  Marker
+        # rows (no workbook) name every (dataset, bucket) folder touched now
+        # or before, so the overwrite also empties folders whose sheets have
+        # since become collisions; readers skip the markers.
         split = sheet_split(rows).withColumn("bucket", _bucket(F.col("workbook")))
-        write_batch(split.unionByName(markers, allowMissingColumns=True), split_path, ["bucket"])
+        markers = split.select("dataset", "bucket").distinct()
+        before = stored(spark, split_path, SPLIT_STORED)
+        if before is not None:
+            markers = markers.unionByName(
+                before.where(F.col("bucket").isin(buckets)).select("dataset", "bucket").distinct()
+            ).distinct()
+        write_batch(split.unionByName(markers, allowMissingColumns=True), split_path, ["dataset", "bucket"])
+        quarantine_markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
         bad = quarantined_rows(rows).withColumn("bucket", _bucket(F.col("workbook")))
-        write_batch(bad.unionByName(markers, allowMissingColumns=True), quarantine_path, ["bucket"])
+        write_batch(bad.unionByName(quarantine_markers, allowMissingColumns=True), quarantine_path, ["bucket"])
 
     stream = file_stream(spark, source, schemas.SHEET_ROWS, files_per_batch)
     query = (
@@ -68,7 +87,7 @@ def read_split(spark: SparkSession, target: str) -> DataFrame:
     path = path_join(target, "split")
     cols = ["dataset", "workbook", "sheet_name", "row_no", "record"]
     try:
-        return spark.read.parquet(path).where(F.col("workbook").isNotNull()).select(*cols)
+        return spark.read.schema(SPLIT_STORED).parquet(path).where(F.col("workbook").isNotNull()).select(*cols)
     except Exception:
         empty = sheet_split(spark.createDataFrame([], schemas.SHEET_ROWS))
         return empty.select(*cols)
