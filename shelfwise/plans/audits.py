@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.quality import count_surplus_rows, duplicate_keys, missing_condition, missing_rows, surplus_copies, value_counts
+from ..operators.quality import duplicate_keys, missing_condition, missing_rows, surplus_copies, value_counts
 
 # The key of each feed, as the audit checks it.
 FEED_KEYS = {
@@ -31,12 +31,19 @@ def quality_audit(feeds: dict[str, DataFrame]) -> DataFrame:
         parts.append(dup.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), "violations"
         ))
+    # Both rank checks come from one aggregate over the distinct rows: a
+    # row's copies and whether it misses a value depend only on its columns.
     ranks = feeds["rank_scrapes"]
-    parts.append(count_surplus_rows(ranks).select(
-        F.lit("rank_scrapes").alias("table_name"), F.lit("duplicate_row").alias("check_name"), "violations"
+    distinct = ranks.groupBy(*ranks.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = distinct.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_surplus"),
+        F.coalesce(F.sum(F.when(missing_condition(ranks), F.col("_copies"))), F.lit(0)).alias("_missing"),
+    )
+    parts.append(totals.select(
+        F.lit("rank_scrapes").alias("table_name"), F.lit("duplicate_row").alias("check_name"), F.col("_surplus").alias("violations")
     ))
-    parts.append(ranks.agg(F.count_if(missing_condition(ranks)).alias("violations")).select(
-        F.lit("rank_scrapes").alias("table_name"), F.lit("missing_value").alias("check_name"), "violations"
+    parts.append(totals.select(
+        F.lit("rank_scrapes").alias("table_name"), F.lit("missing_value").alias("check_name"), F.col("_missing").alias("violations")
     ))
     out = parts[0]
     for part in parts[1:]:
