@@ -48,16 +48,19 @@ def _clean_once(f: Feeds) -> DataFrame:
 # ---- reports over sales and the catalogue -------------------------------------------
 
 def division_day_sales(spark: SparkSession, folder: str, day: str = REPORT_DAY, division: str = REPORT_DIVISION) -> DataFrame:
+    """One division's product sales on one day, with ISBN, title and imprint."""
     f = Feeds(spark, folder)
     return reports.division_day_sales(f.unit_sales, f.product_metadata, day, division)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue list price times ordered units for every sales row."""
     f = Feeds(spark, folder)
     return reports.daily_revenue(f.unit_sales, f.product_metadata)
 
 
 def division_day_ranks(spark: SparkSession, folder: str, day: str = REPORT_DAY, division: str = REPORT_DIVISION) -> DataFrame:
+    """One division's sales on one day, repeated for every cleaned snapshot of the product's listing."""
     f = Feeds(spark, folder)
     # Cleaning is row-wise apart from the copy check, whose key includes the
     # listing, so cleaning only the wanted listings' scrapes gives the same
@@ -78,46 +81,55 @@ def division_day_ranks(spark: SparkSession, folder: str, day: str = REPORT_DAY,
 
 
 def division_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total ordered units per division over the whole period, largest first."""
     f = Feeds(spark, folder)
     return reports.division_totals(f.unit_sales, f.product_metadata)
 
 
 def biggest_increase(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISBN, the sales row with the largest rise over its previous sales row."""
     f = Feeds(spark, folder)
     return reports.biggest_increase(f.unit_sales, f.product_metadata)
 
 
 def sales_trend(spark: SparkSession, folder: str, isbn: str = TREND_ISBN) -> DataFrame:
+    """One ISBN's sales with a running total by day and a seven-row moving mean."""
     f = Feeds(spark, folder)
     return reports.sales_trend(f.unit_sales, f.product_metadata, isbn)
 
 
 def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Units up to and including each price change date versus after it, with difference and percentage."""
     f = Feeds(spark, folder)
     return reports.price_change_impact(f.price_changes, f.unit_sales)
 
 
 def top_titles_by_division(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling (ISBN, title) groups of each division."""
     f = Feeds(spark, folder)
     return sales.top_titles_by_division(f.unit_sales, f.product_metadata)
 
 
 def imprint_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per division and imprint, with the imprint's share of its division."""
     f = Feeds(spark, folder)
     return sales.imprint_totals(f.unit_sales, f.product_metadata)
 
 
 def view_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly units per page view for each division with an unambiguous catalogue division."""
     f = Feeds(spark, folder)
     return sales.view_conversion(f.unit_sales, f.glance_views, f.product_metadata)
 
 
 def effective_price_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue at the price in effect on the sales day, following price changes."""
     f = Feeds(spark, folder)
     return sales.effective_price_revenue(f.unit_sales, f.product_metadata, f.price_changes)
 
 
 def price_change_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Units in the fourteen days up to each price change versus the fourteen days after it."""
     f = Feeds(spark, folder)
     return sales.price_change_windows(f.price_changes, f.unit_sales)
 
@@ -130,67 +142,82 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_division_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per division and ISO week, with the change from the previous week."""
     f = Feeds(spark, folder)
     return sales.weekly_division_trend(f.unit_sales, f.product_metadata)
 
 
 def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: first and last sales day, reported and selling days, total units."""
     return sales.product_lifecycle(Feeds(spark, folder).unit_sales)
 
 
 def units_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales row's change from the product's previous reported row."""
     return sales.units_day_over_day(Feeds(spark, folder).unit_sales)
 
 
 def sales_trend_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total and seven-row moving mean of units for every product."""
     return sales.sales_trend_all(Feeds(spark, folder).unit_sales)
 
 
 def top_day_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's best sales day by units, ties to the earliest day."""
     return sales.top_day_per_product(Feeds(spark, folder).unit_sales)
 
 
 def calendar_week_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Units over the seven calendar days ending on each reported product-day, and their daily mean."""
     return sales.calendar_week_mean(Feeds(spark, folder).unit_sales)
 
 
 def calendar_day_increase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's largest rise in daily units over the preceding calendar day."""
     return sales.calendar_day_increase(Feeds(spark, folder).unit_sales)
 
 
 # ---- reports over rank snapshots --------------------------------------------------
 
 def top_categories_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent cleaned categories, with counts and floored mean rank."""
     return reports.top_categories(_clean(Feeds(spark, folder)))
 
 
 def top_categories_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent raw category labels, copies and blanks included."""
     return reports.top_categories(Feeds(spark, folder).rank_scrapes)
 
 
 def product_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Floored mean rank per ISBN and title over all cleaned snapshots, best first."""
     f = Feeds(spark, folder)
     return reports.product_mean_rank(f.product_metadata, f.asin_lookup, _clean(f))
 
 
 def ranks_above_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots ranked above their day's floor-90 percent cutoff, with that day's units."""
     f = Feeds(spark, folder)
     return reports.ranks_above_percentile(_clean_once(f), f.asin_lookup, f.unit_sales, f.product_metadata)
 
 
 def rank_cutoff_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's exact floor-90 percent rank cutoff over the cleaned snapshots."""
     return reports.daily_rank_cutoffs(_clean_once(Feeds(spark, folder)))
 
 
 def category_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and category: snapshots, listings, mean rank and mean review score."""
     return ranks.category_daily_summary(_clean(Feeds(spark, folder)))
 
 
 def availability_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and normalised stock message: snapshots and listings, to track stock-outs."""
     return ranks.availability_by_day(_clean(Feeds(spark, folder)))
 
 
 def snapshots_per_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of cleaned snapshots per listing."""
     return ranks.snapshots_per_listing(_clean(Feeds(spark, folder)))
 
 
@@ -201,52 +228,64 @@ def latest_listing_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_category_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose cleaned category changed, with their first and last category."""
     return ranks.listing_category_changes(_clean(Feeds(spark, folder)))
 
 
 def multi_snapshot_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing-days with more than one cleaned snapshot, with the least and greatest rank."""
     return ranks.multi_snapshot_days(_clean(Feeds(spark, folder)))
 
 
 def same_day_ranks(spark: SparkSession, folder: str, division: str = REPORT_DIVISION) -> DataFrame:
+    """Each sale of one division paired with its listing's snapshots of the same day."""
     f = Feeds(spark, folder)
     return ranks.same_day_ranks(f.unit_sales, f.product_metadata, f.asin_lookup, _clean(f), division)
 
 
 def rank_units_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the correlation of best daily rank with daily units."""
     f = Feeds(spark, folder)
     return ranks.rank_units_correlation(_clean(f), f.asin_lookup, f.unit_sales)
 
 
 def approx_daily_rank_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 90th percentile rank per day from mergeable sketches."""
     return ranks.approx_daily_rank_cutoff(_clean(Feeds(spark, folder)))
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile rank per cleaned category."""
     return ranks.approx_rank_quantiles(_clean(Feeds(spark, folder)))
 
 
 def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct listings per cleaned category and month (HyperLogLog++)."""
     return ranks.approx_distinct_listings(_clean(Feeds(spark, folder)))
 
 
 def category_fill_from_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning that fills a missing category from the listing's most frequent label."""
     return cleaning.fill_category_from_listing(Feeds(spark, folder).rank_scrapes)
 
 
 def stock_text_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw stock message with its normalised form and row count."""
     return cleaning.stock_text_normalize(Feeds(spark, folder).rank_scrapes)
 
 
 def category_recode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw category label with its standard group, null outside the mapping."""
     return cleaning.category_recode(Feeds(spark, folder).rank_scrapes)
 
 
 def region_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct region values with row counts, to confirm the column is single-valued."""
     return cleaning.region_values(Feeds(spark, folder).rank_scrapes)
 
 
 def listing_category_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (listing, raw category) pairs with their scrape counts."""
     return audits.listing_category_pairs(Feeds(spark, folder).rank_scrapes)
 
 
@@ -266,22 +305,27 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-and-product keys of the sales feed held by more than one row."""
     return audits.duplicate_keys_report(Feeds(spark, folder).unit_sales)
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus copies of equal rank scrapes, numbered 2, 3, ..."""
     return audits.duplicate_rows_report(Feeds(spark, folder).rank_scrapes)
 
 
 def missing_fields_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank scrapes with a null field or an empty string field."""
     return audits.missing_fields_report(Feeds(spark, folder).rank_scrapes)
 
 
 def restated_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-and-product keys reported with two or more different unit values."""
     return audits.restated_sales_report(Feeds(spark, folder).unit_sales)
 
 
 def orphan_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of references between feeds that point nowhere."""
     f = Feeds(spark, folder)
     return audits.orphan_keys_report(
         f.unit_sales, f.glance_views, f.price_changes, f.product_metadata, f.asin_lookup, f.rank_scrapes
@@ -289,10 +333,12 @@ def orphan_keys_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_scrape_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days inside the scrape period without any scrape."""
     return audits.missing_scrape_days(Feeds(spark, folder).rank_scrapes)
 
 
 def missing_view_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales product-days without a page-view row, with their units."""
     f = Feeds(spark, folder)
     return audits.missing_view_days(f.unit_sales, f.glance_views)
 
@@ -300,22 +346,27 @@ def missing_view_days(spark: SparkSession, folder: str) -> DataFrame:
 # ---- catalogue ----------------------------------------------------------------------
 
 def catalogue_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose catalogue rows disagree, with versions and price range."""
     return catalogue.catalogue_conflicts(Feeds(spark, folder).product_metadata)
 
 
 def division_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Division labels that differ only by case or surrounding blanks."""
     return catalogue.division_label_variants(Feeds(spark, folder).product_metadata)
 
 
 def shared_isbn_products(spark: SparkSession, folder: str) -> DataFrame:
+    """ISBNs claimed by more than one product."""
     return catalogue.shared_isbn_products(Feeds(spark, folder).product_metadata)
 
 
 def format_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per format: products and least, greatest and mean list price."""
     return catalogue.format_price_summary(Feeds(spark, folder).product_metadata)
 
 
 def listing_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Products linked, however indirectly, by a shared ISBN or listing id."""
     f = Feeds(spark, folder)
     return catalogue.listing_identity_groups(f.product_metadata, f.asin_lookup)
 
@@ -337,6 +388,7 @@ def sales_model_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def units_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Total units of the wide sales model by division and month."""
     f = Feeds(spark, folder)
     return catalogue.units_measure(catalogue.sales_model_wide(f.unit_sales, f.product_metadata, f.asin_lookup, f.price_changes))
 
@@ -344,6 +396,7 @@ def units_measure(spark: SparkSession, folder: str) -> DataFrame:
 # ---- merges -------------------------------------------------------------------------
 
 def sales_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the sales feed into the current sales table, a later restatement winning."""
     f = Feeds(spark, folder)
     target = path_join(dataset_root(spark, folder, "merge"), "unit_sales_current")
     return merge.upsert_feed(
@@ -352,6 +405,7 @@ def sales_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metadata_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold catalogue rows into the product dimension, a later row winning."""
     f = Feeds(spark, folder)
     target = path_join(dataset_root(spark, folder, "merge"), "product_dimension")
     return merge.upsert_feed(
@@ -369,6 +423,7 @@ def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sanitize_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workbook sheet's file-safe dataset name, flagging empty and colliding names."""
     return sheets.sheet_names(Feeds(spark, folder).sheet_rows)
 
 
@@ -381,14 +436,17 @@ def sheet_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_rank_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank sheets typed positionally into the raw rank schema."""
     return sheets.typed_rank_rows(Feeds(spark, folder).sheet_rows)
 
 
 def typed_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-sales sheets typed positionally into day, product and units."""
     return sheets.typed_sales_rows(Feeds(spark, folder).sheet_rows)
 
 
 def raw_layer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the six feeds out of workbook sheets into raw tables; report rows and nulled cells."""
     f = Feeds(spark, folder)
     return pipeline.load_workbook_layers(spark, f.sheet_rows, dataset_root(spark, folder, "workbooks"))
 
@@ -396,12 +454,14 @@ def raw_layer_load(spark: SparkSession, folder: str) -> DataFrame:
 # ---- whole runs ---------------------------------------------------------------------
 
 def cleaned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the seven cleaned tables as headed CSV folders and count what reads back."""
     f = Feeds(spark, folder)
     root = path_join(dataset_root(spark, folder, "cleaned_export"), "export")
     return pipeline.export_tables(spark, pipeline.staged_tables(f.all_feeds()), root)
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch run: raw, audit, staging and export layers, safely re-runnable."""
     f = Feeds(spark, folder)
     return pipeline.refresh(spark, f.all_feeds(), dataset_root(spark, folder, "refresh"))
 
@@ -415,6 +475,7 @@ def _stream_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str
 
 
 def stream_rank_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest rank scrape files as they arrive into the raw table, dropping re-sent copies."""
     from .streaming import ranks as rank_streams
 
     target, checkpoint = _stream_paths(spark, folder, "rank_ingest")
@@ -423,6 +484,7 @@ def stream_rank_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the cleaned rank table current as scrape files arrive."""
     from .streaming import ranks as rank_streams
 
     target, checkpoint = _stream_paths(spark, folder, "rank_clean")
@@ -431,6 +493,7 @@ def stream_clean_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running snapshot count and floored mean rank per cleaned category from the stream."""
     from .streaming import ranks as rank_streams
 
     target, checkpoint = _stream_paths(spark, folder, "rank_counts")
@@ -439,6 +502,7 @@ def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_rank_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly best rank per listing, windows closed by an event-time watermark."""
     from .streaming import ranks as rank_streams
 
     target, checkpoint = _stream_paths(spark, folder, "hourly_windows")
@@ -446,6 +510,7 @@ def stream_hourly_rank_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_division_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running units per division as sales files arrive, against the static catalogue."""
     from .streaming import sales as sales_streams
 
     f = Feeds(spark, folder)
@@ -456,6 +521,7 @@ def stream_division_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Split workbook rows into per-sheet datasets as new rows arrive."""
     from .streaming import sheets as sheet_streams
 
     target, checkpoint = _stream_paths(spark, folder, "sheet_split")
@@ -466,6 +532,7 @@ def stream_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # ---- model --------------------------------------------------------------------------
 
 def units_from_rank_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn daily units from best rank and page views; predict the last quarter."""
     from .plans import model
 
     f = Feeds(spark, folder)
