@@ -81,7 +81,7 @@ def fit_and_predict(
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="target", maxIter=40, maxDepth=5, stepSize=0.1, seed=7),
+            GBTRegressor(featuresCol="features", labelCol="target", maxIter=20, maxDepth=5, stepSize=0.2, seed=7),
         ]
     )
     fitted: PipelineModel = pipeline.fit(train_x)

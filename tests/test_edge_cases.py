@@ -163,3 +163,13 @@ def test_measure_slices_the_model(spark):
     by_division = {r.division: r.total_units for r in measure(model, by=["division"]).collect()}
     assert by_division == {"North": 3, "South": 4, None: 5}
     assert measure(model, where=F.col("division") == "North").collect()[0].total_units == 3
+
+
+def test_copy_numbers_span_chunks(spark, monkeypatch):
+    from shelfwise.operators import quality
+
+    monkeypatch.setattr(quality, "COPY_CHUNK", 3)
+    rows = [rank_row(ts(1), 1)] * 10 + [rank_row(ts(2), 2)] * 4 + [rank_row(ts(3), 3)]
+    out = quality.surplus_copies(frame(spark, "rank_scrapes", rows)).collect()
+    numbers = sorted((r.sales_rank, r.row_num) for r in out)
+    assert numbers == [(1, n) for n in range(2, 11)] + [(2, n) for n in range(2, 5)]
