@@ -18,7 +18,7 @@ def write_sheet_datasets(spark: SparkSession, sheet_rows: DataFrame, root: str)
     empty or colliding name go to ``root/quarantine`` with the reason.  The
     split rows are stored once as Parquet (cutting lineage before the
     per-dataset writes) and returned.  Only the list of dataset names and
-    their header columns, a handful of rows, reaches the driver.
+    their header columns, a handful of rows, reaches Spark's driver.
     """
     layers = Layers(spark, root, prefix="sheets_")
     split = layers.write("split", "sheet_rows", sheet_split(sheet_rows))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each exactly-defined query returns.
 
 Each ``<name>.sql`` reads the feeds as tables named after them.  A file may
 include another by writing ``{{ other_name }}`` where a subquery goes; the

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB results of the reference SQL."""
+"""Order-insensitive comparison of Spark results with DuckDB results of the expected-result SQL."""
 
 from __future__ import annotations
 
