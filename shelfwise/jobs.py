@@ -237,6 +237,11 @@ def multi_snapshot_days(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.multi_snapshot_days(_clean(Feeds(spark, folder)))
 
 
+def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive days on which a listing was scraped as out of stock."""
+    return ranks.stockout_spells(_clean(Feeds(spark, folder)))
+
+
 def same_day_ranks(spark: SparkSession, folder: str, division: str = REPORT_DIVISION) -> DataFrame:
     """Each sale of one division paired with its listing's snapshots of the same day."""
     f = Feeds(spark, folder)
