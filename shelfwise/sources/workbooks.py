@@ -69,9 +69,47 @@ def _serial_text(value: str) -> str:
     return when.strftime("%Y-%m-%d") if when.time() == dt.time(0) else when.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def decode_workbook(content: bytes) -> list[tuple[str, int, list[str]]]:
-    """(sheet_name, row_no, cells) of every row of every sheet; row 0 is the first row."""
-    out = []
+def _cell_text(c, shared: list[str], dated: set[int]) -> str:
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        inline = c.find("m:is", NS)
+        return _text(inline) if inline is not None else ""
+    v = c.find("m:v", NS)
+    if v is None or v.text is None:
+        return ""
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind == "n" and int(c.get("s", "0")) in dated:
+        return _serial_text(v.text)
+    return v.text
+
+
+def _sheet_rows(stream, shared: list[str], dated: set[int]):
+    """(row_no, cells) of one worksheet, parsed incrementally; each row is freed once read."""
+    row_tag = f"{{{NS['m']}}}row"
+    position = 0
+    for _, elem in ET.iterparse(stream, events=("end",)):
+        if elem.tag != row_tag:
+            continue
+        cells: dict[int, str] = {}
+        for i, c in enumerate(elem.iter(f"{{{NS['m']}}}c")):
+            col = _column_index(c.get("r")) if c.get("r") else i
+            cells[col] = _cell_text(c, shared, dated)
+        row_no = int(elem.get("r")) - 1 if elem.get("r") else position
+        width = max(cells) + 1 if cells else 0
+        yield row_no, [cells.get(i, "") for i in range(width)]
+        position += 1
+        elem.clear()
+
+
+def decode_workbook(content: bytes):
+    """(sheet_name, row_no, cells) of every row of every sheet; row 0 is the first row.
+
+    Worksheets are parsed as streams, so memory stays bounded by the shared
+    strings and one row, however large a sheet is.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         book = ET.fromstring(zf.read("xl/workbook.xml"))
         rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
@@ -84,40 +122,28 @@ def decode_workbook(content: bytes) -> list[tuple[str, int, list[str]]]:
         for sheet in book.iter(f"{{{NS['m']}}}sheet"):
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
             target = target if target.startswith("xl/") else f"xl/{target}"
-            data = ET.fromstring(zf.read(target))
-            for position, row in enumerate(data.iter(f"{{{NS['m']}}}row")):
-                cells: dict[int, str] = {}
-                for i, c in enumerate(row.iter(f"{{{NS['m']}}}c")):
-                    col = _column_index(c.get("r")) if c.get("r") else i
-                    kind = c.get("t", "n")
-                    v = c.find("m:v", NS)
-                    if kind == "inlineStr":
-                        text = _text(c.find("m:is", NS)) if c.find("m:is", NS) is not None else ""
-                    elif v is None or v.text is None:
-                        text = ""
-                    elif kind == "s":
-                        text = shared[int(v.text)]
-                    elif kind == "b":
-                        text = "TRUE" if v.text == "1" else "FALSE"
-                    elif kind == "n" and int(c.get("s", "0")) in dated:
-                        text = _serial_text(v.text)
-                    else:
-                        text = v.text
-                    cells[col] = text
-                row_no = int(row.get("r")) - 1 if row.get("r") else position
-                width = max(cells) + 1 if cells else 0
-                out.append((sheet.get("name"), row_no, [cells.get(i, "") for i in range(width)]))
-    return out
+            with zf.open(target) as stream:
+                for row_no, cells in _sheet_rows(stream, shared, dated):
+                    yield sheet.get("name"), row_no, cells
+
+
+# Rows handed back to Spark per Arrow batch.
+ROWS_PER_BATCH = 10_000
 
 
 def _decode_batches(batches, root: str):
+    columns = ["workbook", "sheet_name", "row_no", "cells"]
     for batch in batches:
         rows = []
         for path, content in zip(batch["path"], batch["content"]):
             workbook = path[len(root):].lstrip("/") if path.startswith(root) else path
             for sheet_name, row_no, cells in decode_workbook(content):
                 rows.append((workbook, sheet_name, row_no, cells))
-        yield pd.DataFrame(rows, columns=["workbook", "sheet_name", "row_no", "cells"])
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def read_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
