@@ -21,6 +21,16 @@ def tables_dir(name: str) -> str:
     return os.path.join(data_dir(), name)
 
 
+def dirty_set() -> str:
+    """The table set with nulls, repeated rows and repeated keys, or the smallest scale without it."""
+    return "odd" if os.path.isdir(tables_dir("odd")) else "sf0.001"
+
+
+def table_sets() -> list[str]:
+    """Table sets the comparisons run on: the smallest scale and the dirty set (or sf0.01)."""
+    return ["sf0.001", "odd" if os.path.isdir(tables_dir("odd")) else "sf0.01"]
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shelfwise-tests-")

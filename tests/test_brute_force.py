@@ -12,9 +12,9 @@ import pytest
 from shelfwise import jobs
 
 from .compare import multiset
-from .conftest import tables_dir
+from .conftest import table_sets, tables_dir
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = table_sets()
 
 
 def table(folder, name):

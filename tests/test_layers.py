@@ -11,7 +11,7 @@ from shelfwise import jobs, schemas
 from shelfwise.sources.csv import export_csv, read_csv
 
 from .compare import multiset
-from .conftest import tables_dir
+from .conftest import dirty_set, tables_dir
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
@@ -34,12 +34,12 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
 
 
 def test_cleaned_export_counts_what_reads_back(spark):
-    got = {r.table_name: r.rows_written for r in jobs.cleaned_export(spark, tables_dir("odd")).collect()}
-    assert len(got) == 7 and got["sales_rank"] == jobs.clean_rank_scrapes(spark, tables_dir("odd")).count()
+    got = {r.table_name: r.rows_written for r in jobs.cleaned_export(spark, tables_dir(dirty_set())).collect()}
+    assert len(got) == 7 and got["sales_rank"] == jobs.clean_rank_scrapes(spark, tables_dir(dirty_set())).count()
 
 
 def test_end_to_end_refresh_is_repeatable(spark):
-    folder = tables_dir("odd")
+    folder = tables_dir(dirty_set())
     first = multiset(jobs.end_to_end_refresh(spark, folder).collect())
     second = multiset(jobs.end_to_end_refresh(spark, folder).collect())
     assert first == second

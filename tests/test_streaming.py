@@ -16,7 +16,7 @@ from shelfwise.streaming import sheets as sheet_streams
 from shelfwise.plans.sheets import sheet_split
 
 from .compare import multiset
-from .conftest import tables_dir
+from .conftest import dirty_set, tables_dir
 
 
 def split_into_files(source: str, folder: str, parts: int, seed: int = 3) -> list[str]:
@@ -58,7 +58,7 @@ def test_rank_stream_matches_batch_cleaning_and_resumes(spark, scratch_dir):
 
 
 def test_division_totals_stream(spark, scratch_dir):
-    folder = tables_dir("odd")
+    folder = tables_dir(dirty_set())
     source = os.path.join(scratch_dir, "sales")
     split_into_files(os.path.join(folder, "unit_sales.parquet"), source, 3)
     f = Feeds(spark, folder)
@@ -76,7 +76,7 @@ def test_division_totals_stream(spark, scratch_dir):
 
 
 def test_sheet_stream_matches_batch_split(spark, scratch_dir):
-    folder = tables_dir("odd")
+    folder = tables_dir(dirty_set())
     source = os.path.join(scratch_dir, "sheets")
     split_into_files(os.path.join(folder, "sheet_rows.parquet"), source, 3)
     target, checkpoint = os.path.join(scratch_dir, "split"), os.path.join(scratch_dir, "ck")
