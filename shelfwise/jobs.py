@@ -69,7 +69,7 @@ def division_day_ranks(spark: SparkSession, folder: str, day: str = REPORT_DAY,
     # would put the busiest listing's scrapes, and then its copy check, in
     # one task.  Beyond the limit every scrape is cleaned, spread over all
     # nine columns.
-    sold = f.unit_sales.where(F.col("activity_day") == F.lit(reports._day(day))).select("product_id")
+    sold = f.unit_sales.where(F.col("activity_day") == reports.day_literal(day)).select("product_id")
     products = f.product_metadata.where(F.col("division") == F.lit(division)).select("product_id")
     listings = sold.join(products, "product_id", "left_semi").join(f.asin_lookup, "product_id").select("asin").distinct()
     if listings.count() <= BROADCAST_LISTINGS:

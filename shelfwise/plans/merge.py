@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import path_join
-from ..sources.layers import _fs, completed, path_exists
+from ..sources.layers import completed, filesystem, path_exists
 
 BUCKETS = 64
 
@@ -65,7 +65,7 @@ def input_identity(spark: SparkSession, df: DataFrame) -> str:
     """A digest of the files behind ``df`` (paths, sizes and modification times)."""
     parts = []
     for path in sorted(df.inputFiles()):
-        fs, hpath = _fs(spark, path)
+        fs, hpath = filesystem(spark, path)
         status = fs.getFileStatus(hpath)
         parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.layers import _fs, path_exists
+from ..sources.layers import filesystem, path_exists
 
 
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    fs, hpath = _fs(spark, source)
+    fs, hpath = filesystem(spark, source)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
