@@ -18,7 +18,7 @@ from ..plans.sheets import quarantined_rows, sheet_split
 from ..session import path_join
 from .common import file_stream, run_to_end, stored, write_batch
 
-BUCKETS = 64
+BUCKETS = 32
 
 SPLIT_STORED = StructType(
     [
