@@ -529,7 +529,7 @@ def stream_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Split workbook rows into per-sheet datasets as new rows arrive."""
     from .streaming import sheets as sheet_streams
 
-    target, checkpoint = _stream_paths(spark, folder, "sheet_split")
+    target, checkpoint = _stream_paths(spark, folder, "sheet_datasets")
     sheet_streams.split_stream(spark, path_join(folder, "sheet_rows.parquet"), target, checkpoint)
     return sheet_streams.read_split(spark, target)
 
