@@ -237,6 +237,12 @@ def multi_snapshot_days(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.multi_snapshot_days(_clean(Feeds(spark, folder)))
 
 
+def rank_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean best daily rank in the fourteen days up to each price change versus the fourteen after."""
+    f = Feeds(spark, folder)
+    return ranks.rank_price_elasticity(_clean(f), f.asin_lookup, f.price_changes)
+
+
 def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive days on which a listing was scraped as out of stock."""
     return ranks.stockout_spells(_clean(Feeds(spark, folder)))
