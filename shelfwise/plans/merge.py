@@ -77,6 +77,55 @@ def _read_marker(spark: SparkSession, path: str) -> str | None:
     return "".join(r.value for r in spark.read.text(path).collect())
 
 
+def _replace_partitions(spark: SparkSession, target: str, merged_of, identity: str) -> DataFrame:
+    """Stage ``merged_of(current)`` for the touched partitions, then swap those partitions in.
+
+    ``merged_of`` receives the current table (or None) and returns the new
+    rows of every partition it touches, with the partition column ``_part``.
+    The staged result is reused when a previous attempt with the same
+    ``identity`` completed staging, so a stop during the swap is repaired
+    without reading the half-replaced table.
+    """
+    current = path_join(target, "current")
+    staging = path_join(target, "staging")
+    marker = path_join(target, "staging_input")
+    if not (completed(spark, staging) and _read_marker(spark, marker) == identity):
+        existing = spark.read.parquet(current) if path_exists(spark, current) else None
+        merged_of(existing).repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(staging)
+        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    (
+        spark.read.parquet(staging)
+        .repartition("_part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_part")
+        .parquet(current)
+    )
+    return spark.read.parquet(current)
+
+
+def keep_best(
+    spark: SparkSession, target: str, candidates: DataFrame, key: str, order, partition, identity: str
+) -> DataFrame:
+    """Keep, per ``key``, the row of ``candidates`` or of the stored table that sorts first by ``order``.
+
+    ``order(df)`` gives the ordering struct (smallest wins).  Choosing the
+    best of old and new is idempotent, so replaying a batch changes nothing.
+    """
+    cols = candidates.columns
+
+    def merged_of(existing):
+        incoming = candidates.withColumn("_part", partition(candidates))
+        rows = incoming
+        if existing is not None:
+            touched = [r[0] for r in incoming.select("_part").distinct().collect()]
+            rows = existing.where(F.col("_part").isin(touched)).select(*cols, "_part").unionByName(incoming)
+        best = rows.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in cols if c != key], "_part"), order(rows)).alias("_b"))
+        return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols if c != key], F.col("_b._part").alias("_part"))
+
+    return _replace_partitions(spark, target, merged_of, identity).select(*cols)
+
+
 def upsert(
     spark: SparkSession,
     target: str,
@@ -88,28 +137,16 @@ def upsert(
 ) -> DataFrame:
     """Merge ``updates`` (one row per key) into the keyed, partitioned table at ``target``."""
     cols = [f.name for f in schema.fields]
-    current = path_join(target, "current")
-    staging = path_join(target, "staging")
-    marker = path_join(target, "staging_input")
-    if not (completed(spark, staging) and _read_marker(spark, marker) == identity):
+
+    def merged_of(existing):
         incoming = updates.select(*cols).withColumn("_part", partition(updates))
+        if existing is None:
+            return incoming
         touched = [r[0] for r in incoming.select("_part").distinct().collect()]
-        merged = incoming
-        if path_exists(spark, current):
-            existing = spark.read.parquet(current).where(F.col("_part").isin(touched))
-            kept = existing.join(incoming.select(*keys), list(keys), "left_anti")
-            merged = kept.select(*cols, "_part").unionByName(incoming)
-        merged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(staging)
-        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    staged = spark.read.parquet(staging)
-    (
-        staged.repartition("_part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_part")
-        .parquet(current)
-    )
-    return spark.read.parquet(current).select(*cols)
+        kept = existing.where(F.col("_part").isin(touched)).join(incoming.select(*keys), list(keys), "left_anti")
+        return kept.select(*cols, "_part").unionByName(incoming)
+
+    return _replace_partitions(spark, target, merged_of, identity).select(*cols)
 
 
 def upsert_feed(spark: SparkSession, target: str, feed: DataFrame, keys: Sequence[str], schema, partition) -> DataFrame:

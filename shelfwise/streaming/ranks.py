@@ -151,3 +151,34 @@ def hourly_rank_windows(spark: SparkSession, source: str, target: str, checkpoin
         ]
     )
     return spark.read.schema(schema).parquet(target)
+
+
+def latest_state_stream(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a keyed table holding each listing's newest cleaned snapshot as scrape files arrive.
+
+    Each batch is cleaned row-wise (copies cannot change which row is
+    newest), reduced to its best row per listing, and merged into the state
+    table: only the listing buckets the batch touches are rewritten, and a
+    replayed batch leaves the table as it was.
+    """
+    from ..plans.merge import bucket_partition, input_identity, keep_best
+    from ..plans.ranks import latest_listing_state, latest_order
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        cleaned = clean_rank_scrapes(batch.select(*RAW_COLUMNS))
+        identity = f"{batch_id}:{input_identity(spark, batch)}"
+        keep_best(spark, target, latest_listing_state(cleaned), "asin", latest_order, bucket_partition("asin"), identity)
+
+    stream = file_stream(spark, source, schemas.RANK_SCRAPES, files_per_batch)
+    query = (
+        stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    current = path_join(target, "current")
+    cols = [f.name for f in schemas.SALES_RANK.fields]
+    if not stored(spark, current, schemas.SALES_RANK):
+        return spark.createDataFrame([], schemas.SALES_RANK)
+    return spark.read.parquet(current).select(*cols)

@@ -111,3 +111,15 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch_dir):
     got = {(r.window_start.hour, r.best_rank) for r in out.collect()}
     # The 10:00 window closed when 15:00 arrived, so the late 10:30 rank 1 is dropped.
     assert (10, 3) in got and (10, 1) not in got
+
+
+def test_latest_state_stream_matches_batch(spark, scratch_dir):
+    from shelfwise.plans.ranks import latest_listing_state
+
+    folder = tables_dir(dirty_set())
+    source = os.path.join(scratch_dir, "incoming")
+    split_into_files(os.path.join(folder, "rank_scrapes.parquet"), source, 3)
+    target, checkpoint = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck")
+    got = rank_streams.latest_state_stream(spark, source, target, checkpoint, files_per_batch=1).collect()
+    expected = latest_listing_state(cleaning.clean_rank_scrapes(Feeds(spark, folder).rank_scrapes)).collect()
+    assert multiset(got) == multiset(expected)
