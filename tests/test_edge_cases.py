@@ -119,6 +119,8 @@ def test_divisions_compared_exactly(spark):
     units = frame(spark, "unit_sales", [(d(1), 1, 3), (d(1), 2, 4), (d(1), 9, 100)])
     got = {r.division: r.total_ordered_units for r in reports.division_totals(units, catalogue).collect()}
     assert got == {"North": 3, "north": 4}
+    folded = reports.division_totals(units, catalogue, collation="UNICODE_CI_AI").collect()
+    assert [(r.division.lower(), r.total_ordered_units) for r in folded] == [("north", 7)]
 
 
 def test_restatements_and_keys(spark):
