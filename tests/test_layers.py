@@ -96,3 +96,13 @@ def test_declared_tables_start_empty(spark, scratch_dir):
     layers.create_table("raw", "glance_views", schemas.GLANCE_VIEWS)
     table = spark.table("declared_raw.glance_views")
     assert table.count() == 0 and table.schema == schemas.GLANCE_VIEWS
+
+
+def test_csv_columns_load_by_position(scratch_dir, spark):
+    # Made-up export whose header names differ from the schema's and whose integers are written as floats.
+    path = os.path.join(scratch_dir, "glance")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("day,product,views\n2023-02-01,500000.0,185.0\n2023-02-02,,abc\n")
+    rows = read_csv(spark, path, schemas.GLANCE_VIEWS).collect()
+    assert multiset(rows) == multiset([(dt.date(2023, 2, 1), 500000, 185), (dt.date(2023, 2, 2), None, None)])
