@@ -106,3 +106,12 @@ def test_csv_columns_load_by_position(scratch_dir, spark):
         fh.write("day,product,views\n2023-02-01,500000.0,185.0\n2023-02-02,,abc\n")
     rows = read_csv(spark, path, schemas.GLANCE_VIEWS).collect()
     assert multiset(rows) == multiset([(dt.date(2023, 2, 1), 500000, 185), (dt.date(2023, 2, 2), None, None)])
+
+
+def test_copy_check_of_pruned_scrapes_spreads_over_all_columns(spark):
+    # The busiest listing must not land whole in one task: the copy check has
+    # to shuffle on all nine columns, not reuse a shuffle by listing.
+    df = jobs.division_day_ranks(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "hashpartitioning(timestamp" in plan
