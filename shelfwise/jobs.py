@@ -9,8 +9,6 @@ and return a read of what they wrote.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from . import schemas
 from .plans import audits, catalogue, cleaning, merge, pipeline, ranks, reports, sales, sheets
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
-from .sources.layers import Layers, dataset_root
+from .sources.layers import Layers, completed, dataset_root
 
 # Parameters of the standing reports.
 REPORT_DAY = "2023-06-15"
@@ -40,8 +38,13 @@ def _clean_once(f: Feeds) -> DataFrame:
     otherwise repeat the copy check's shuffle of the whole scrape table,
     since filters pushed into each read keep Spark from reusing the shuffle.
     """
-    folder = path_join(checkpoint_dir(f.spark), f"shelfwise-sales-rank-{uuid.uuid4().hex}")
-    _clean(f).write.parquet(folder)
+    # Keyed by the input files (paths, sizes, modification times): the same
+    # input reuses its stored table, and a stored table is never rewritten
+    # while a reader may still hold it.
+    digest = merge.input_identity(f.spark, f.rank_scrapes)[:20]
+    folder = path_join(checkpoint_dir(f.spark), f"shelfwise-sales-rank-{digest}")
+    if not completed(f.spark, folder):
+        _clean(f).write.mode("overwrite").parquet(folder)
     return f.spark.read.schema(schemas.SALES_RANK).parquet(folder)
 
 
