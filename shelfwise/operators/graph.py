@@ -1,22 +1,26 @@
 """Connected components of an undirected graph as iterated Spark joins.
 
-Each round hooks every node to the smallest label among itself and its
-neighbours, then short-cuts labels (a node takes its label's label), which
-halves path lengths, so long chains converge in few rounds.  The label table
-is checkpointed to the session's shared checkpoint folder after every round,
-keeping lineage and plans small and letting a lost executor recompute only
+The alternating star method: a "large star" step links every neighbour of a
+node that is larger than the node to the smallest node around it, a "small
+star" step does the same with the smaller neighbours.  The edge set turns into
+stars whose centres are the smallest nodes of their components.  The number of
+rounds grows with the logarithm of the longest chain, whatever the order of
+its nodes, so the loop needs no limit; it ends when a round changes nothing.
+
+The edges are checkpointed to the session's shared checkpoint folder after
+every round, which keeps plans small and lets a lost executor recompute only
 the last round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Edges linking every member of a key group to the group's smallest member.
@@ -28,31 +32,48 @@ def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
     return members.join(hubs, "_key").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    centres = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("centre"))
+    linked = both.where(F.col("dst") > F.col("src")).join(centres, "src")
+    return linked.select(F.col("dst").alias("src"), F.col("centre").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    centres = edges.groupBy("src").agg(F.min("dst").alias("centre"))
+    linked = edges.join(centres, "src").where(F.col("dst") != F.col("centre"))
+    neighbours = linked.select(F.col("dst").alias("src"), F.col("centre").alias("dst"))
+    return neighbours.unionByName(centres.select("src", F.col("centre").alias("dst"))).distinct()
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, on_round: Callable[[int], None] | None = None
+) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Returns ``node`` and ``component``.
+    direction, repeats and self-links allowed).  Returns ``node`` and
+    ``component``.  ``on_round`` is called with the number of each round.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component")
-        )
-        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
-        parent = hooked.select(F.col("node").alias("component"), F.col("component").alias("_grand"))
-        jumped = hooked.join(parent, "component", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_grand"), F.col("component"))).alias("component")
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    checkpoint_dir(nodes.sparkSession)
+    stars = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    # Equal sets of edges have equal counts and sums of hashes.
+    digest = [F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))]
+    before, rounds = stars.agg(*digest).first(), 0
+    while before[0]:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        after, rounds = stars.agg(*digest).first(), rounds + 1
+        if on_round:
+            on_round(rounds)
+        if after == before:
+            break
+        before = after
+    labels = nodes.select("node").distinct().join(stars.withColumnRenamed("src", "node"), "node", "left")
+    return labels.select("node", F.coalesce("dst", "node").alias("component"))

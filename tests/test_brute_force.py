@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -58,14 +59,23 @@ def test_listing_identity_groups_match_union_find(spark, folder):
     assert multiset(got) == multiset(expected)
 
 
-def test_connected_components_on_a_long_chain(spark):
+@pytest.mark.parametrize("order", ["ascending", "descending", "random"])
+def test_connected_components_on_long_chains(spark, order):
+    """Chains of 1,000 nodes end within a few rounds, in whatever order their nodes are linked."""
     from shelfwise.operators.graph import connected_components
 
-    n = 300
-    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
-    edges = spark.createDataFrame([(i + 1, i) for i in range(0, n - 1, 1) if i != 149], "src long, dst long")
-    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
-    assert all(got[i] == (0 if i < 150 else 150) for i in range(n))
+    n = 1000
+    chain = {
+        "ascending": list(range(n)),
+        "descending": [0, *range(n - 1, 0, -1)],
+        "random": random.Random(3).sample(range(n), n),
+    }[order]
+    nodes = spark.range(n + 2).toDF("node")
+    edges = spark.createDataFrame([*zip(chain, chain[1:], strict=False), (n + 1, n + 1)], "src long, dst long")
+    rounds = []
+    got = {r.node: r.component for r in connected_components(nodes, edges, rounds.append).collect()}
+    assert got == {i: 0 if i < n else i for i in range(n + 2)}
+    assert len(rounds) <= 15
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
