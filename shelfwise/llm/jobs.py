@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import path_join
-from . import exact_dedup, secrets, sharding, simhash
+from . import exact_dedup, packing, quality, secrets, sharding, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,20 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.document_components(read_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Defect counts and verdict of every document, by a line labelling learned from the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    model = quality.learn_lines(documents, read_table(spark, folder, "labels"))
+    return quality.quality_report(documents, model)
+
+
+def word_vocabulary() -> str:
+    """Vocabulary file for packing, in the folder that TOKENIZER_DIR names in every Python process."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4,096 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), word_vocabulary())

@@ -131,32 +131,41 @@ def redact(text: str, spans: list[tuple[int, int, str]], mark: str = "[{}]") ->
     return "".join([*out, text[end:]])
 
 
-def scan_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", redacted: bool = False) -> DataFrame:
+def scan_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets of every row: ``key`` and ``secrets``, an array of (start, end, kind) in code points.
 
-    With ``redacted``, a column of the text without its secrets follows (null
-    stays null).  A missing or empty text has no secrets.  Every row is returned.
+    A missing or empty text has no secrets.  Every row is returned.
     """
-    fields = f"`{key}` {df.schema[key].dataType.simpleString()}, secrets array<struct<start:int,end:int,kind:string>>"
-    fields += ", redacted string" * redacted
+    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         for rows, texts in text_slices(batches, text):
-            texts = [t.decode() for t in texts]
-            found = [find_secrets(t) for t in texts]
-            spans = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in x] for x in found]
-            columns = {key: rows.column(key), "secrets": pa.array(spans, spans_type)}
-            if redacted:
-                missing = rows.column(text).is_null().to_pylist()
-                columns["redacted"] = pa.array(
-                    [None if m else redact(t, s) for t, s, m in zip(texts, found, missing, strict=True)], pa.string()
-                )
-            yield pa.RecordBatch.from_pydict(columns)
+            spans = [[dict(zip(("start", "end", "kind"), s, strict=True)) for s in find_secrets(t.decode())] for t in texts]
+            yield pa.RecordBatch.from_pydict({key: rows.column(key), "secrets": pa.array(spans, spans_type)})
 
+    fields = f"`{key}` {df.schema[key].dataType.simpleString()}, secrets array<struct<start:int,end:int,kind:string>>"
     return df.select(key, text).mapInArrow(scan, fields)
 
 
+def redact_texts(df: DataFrame, text: str = "text", chars: str = "n_chars") -> DataFrame:
+    """All rows and columns of ``df``, with the secrets in ``text`` replaced by their kinds in brackets.
+
+    A missing text stays missing.  A column ``chars``, where there is one, follows the new length of changed texts.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches, text):
+            found = {i: redact(t, spans) for i, t in enumerate(t.decode() for t in texts) if (spans := find_secrets(t))}
+            for name, value in ((text, found), (chars, {i: len(t) for i, t in found.items()})):
+                if found and name in rows.schema.names:
+                    at = rows.schema.get_field_index(name)
+                    values = [value.get(i, x) for i, x in enumerate(rows.column(name).to_pylist())]
+                    rows = rows.set_column(at, rows.schema.field(at), pa.array(values, rows.schema.field(at).type))
+            yield rows
+
+    return df.mapInArrow(clean, df.schema)
+
+
 def document_secrets(documents: DataFrame) -> DataFrame:
     """Counts and places of the secrets in every document, for audits that must not copy the secrets themselves."""
     found = scan_secrets(documents)

@@ -8,7 +8,7 @@ import json
 import random
 import re
 
-from shelfwise.llm.secrets import document_secrets, find_secrets, redact, scan_secrets
+from shelfwise.llm.secrets import document_secrets, find_secrets, redact, redact_texts
 from tests.llm.rows import documents, odd_texts
 
 # All keys, tokens and passwords here are made up for the tests.
@@ -72,5 +72,6 @@ def test_patterns_and_digests_match_their_rules(spark):
 def test_redaction_removes_every_secret_and_nothing_else(spark):
     text = f"é before password: hunter2hunter2 middle {TOKEN} after"
     assert redact(text, find_secrets(text)) == "é before [assign] middle [signed_token] after"
-    rows = scan_secrets(documents(spark, [None, "", text]), redacted=True).collect()
-    assert {r.doc_id: r.redacted for r in rows} == {0: None, 1: "", 2: "é before [assign] middle [signed_token] after"}
+    rows = redact_texts(documents(spark, [None, "", text, "plain"])).collect()
+    clean = "é before [assign] middle [signed_token] after"
+    assert {r.doc_id: (r.text, r.n_chars, r.lang) for r in rows} == {0: (None, None, "en"), 1: ("", 0, "en"), 2: (clean, len(clean), "en"), 3: ("plain", 5, "en")}
