@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import path_join
-from . import exact_dedup, packing, quality, secrets, sharding, simhash
+from . import exact_dedup, ngrams, packing, quality, secrets, sharding, simhash, substrings, warc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,18 @@ def word_vocabulary() -> str:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4,096 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), word_vocabulary())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document before and after passages of earlier documents are removed."""
+    return substrings.document_repeats(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of word pairs."""
+    return ngrams.document_scores(read_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's archive record, read back after writing and normalising the archives."""
+    return warc.archive_pages(read_table(spark, folder, "pages"))
