@@ -8,8 +8,8 @@ the same symbols the same names without exchanging a dictionary.  Whether two
 symbols meet at some place depends only on the few words around it.  Equal
 passages therefore have equal symbols inside, wherever they stand.
 
-Of the places where high-level symbols meet, the smallest name in each window's
-inside marks the window.  Only these anchors are shuffled, about one in twenty
+Of the places where high-level symbols meet, the one inside a window whose
+surroundings have the smallest fingerprint marks the window.  Only these anchors are shuffled, about one in twenty
 words.  Where documents share an anchor, equal surroundings settle all its
 windows at once; what is left, the ends of repeated passages, is compared window
 by window.
@@ -38,32 +38,23 @@ _FIRST, _SECOND = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left * _FIRST + (right ^ (right >> np.uint64(29))) * _SECOND)
-
-
-def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Words at which two high-level symbols of a text meet, and the names of these pairs."""
+def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUNDS) -> np.ndarray:
+    """Words at which two high-level symbols of a text meet."""
     starts = np.arange(len(names))
-    if len(names) < 2:
-        return starts[:0], names[:0]
-    # Runs: a word that stands exactly twice in a row.
-    same = np.concatenate([[False], (names[1:] == names[:-1]) & (texts[1:] == texts[:-1]), [False]])
-    joined = same[1:-1] & ~same[:-2] & ~same[2:]
-    pairs = np.zeros(0, np.uint64)
     for number in range(rounds + 1):
+        together = texts[1:] == texts[:-1]
         if number:
             half = (mix(names + np.uint64(number)) & np.uint64(1)).astype(bool)
-            joined = half[:-1] & ~half[1:] & (texts[1:] == texts[:-1])
-        pairs = _pair_names(names[:-1], names[1:])
-        left = np.append(joined, False)
-        names = np.where(left, np.append(pairs, _NONE), names)
-        stays = np.concatenate([[True], ~joined])
-        # The last round's pairs that did not become one symbol name the places between symbols.
-        apart = np.flatnonzero(~joined & (texts[1:] == texts[:-1]))
-        places, pairs = starts[apart + 1], pairs[apart]
+            joined = half[:-1] & ~half[1:] & together
+        else:  # a word that stands exactly twice in a row
+            same = np.concatenate([[False], (names[1:] == names[:-1]) & together, [False]])
+            joined = same[1:-1] & ~same[:-2] & ~same[2:]
+        pairs = mix(names[:-1] * _FIRST + (names[1:] ^ (names[1:] >> np.uint64(29))) * _SECOND)
+        names[:-1] = np.where(joined, pairs, names[:-1])
+        stays = np.ones(len(names), bool)
+        stays[1:] = ~joined
         names, starts, texts = names[stays], starts[stays], texts[stays]
-    return places, np.minimum(pairs, _NONE - np.uint64(1))
+    return starts[1:][texts[1:] == texts[:-1]]
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc, empty: int) -> np.ndarray:
@@ -80,11 +71,12 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     """Anchors of the texts' windows: word, first window, end of the last window, and hashes of near and wide surroundings."""
     counts = np.diff(firsts)
     texts = np.repeat(np.arange(len(counts)), counts)
-    places, names = meeting_places(hashes, texts)
+    places = meeting_places(hashes.copy(), texts)
+    places = places[(places - REACH >= firsts[texts[places]]) & (places + REACH <= firsts[1:][texts[places]])]
     rank = np.full(len(hashes), _NONE, np.uint64)
-    rank[places] = names
+    rank[places] = np.minimum(span_hashes(hashes, places - REACH, places + REACH), _NONE - np.uint64(1))
     inside = window - 2 * REACH + 1
-    # The smallest name inside each window; 0 where no window starts.
+    # The smallest fingerprint inside each window; 0 where no window starts.
     least = np.zeros(len(hashes), np.uint64)
     shifted = _sliding(rank, inside, np.minimum, int(_NONE))[REACH:]
     least[: len(shifted)] = shifted
@@ -96,9 +88,8 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     text = texts[at]
     low = np.maximum(at - (window - REACH), firsts[text])
     high = np.minimum(at + window - REACH, firsts[1:][text])
-    near = span_hashes(hashes, at - REACH, at + REACH)
     wide = mix(span_hashes(hashes, low, high) + (at - low).astype(np.uint64) * _FIRST)
-    return at, low, high, near, wide
+    return at, low, high, rank[at], wide
 
 
 def _anchor_rows(key: str, text: str, window: int):
@@ -152,13 +143,14 @@ def _window_rows(text: str, window: int):
     return run
 
 
-def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """Spans of words (``doc``, ``low``, ``high``, end exclusive) whose windows all start in an earlier document too."""
+def repeated_spans(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Spans of words (``doc``, ``low``, ``high``, end exclusive) whose windows all start in an earlier document too.
+
+    ``texts`` has the columns ``doc``, never null, and ``text``.
+    """
     if window < 3 * REACH:
         raise ValueError(f"windows must have {3 * REACH} words at least")
-    spark = df.sparkSession
-    kind = df.schema[key].dataType.simpleString()
-    texts = df.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    spark, kind = texts.sparkSession, texts.schema["doc"].dataType.simpleString()
     store = path_join(checkpoint_dir(spark), f"anchors-{uuid.uuid4().hex}")
     anchors = texts.mapInArrow(_anchor_rows("doc", "text", window), f"doc {kind}, low int, high int, near bigint, wide bigint")
     anchors.write.parquet(store)
@@ -174,7 +166,6 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     open_spans = common.join(contexts.join(several, "near", "left_semi"), ["near", "wide"]).where("doc = first")
     by_doc = open_spans.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     windows = texts.join(by_doc, "doc").mapInArrow(_window_rows("text", window), f"doc {kind}, low int, hash bigint")
-    windows = windows.checkpoint()
     firsts = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("_last")).where("first < _last")
     later = windows.join(firsts, "hash").where("doc > first").select("doc", "low", (F.col("low") + window).alias("high"))
     return settled.unionByName(later)
@@ -189,8 +180,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     words.  Rows without a key keep all their words.  Keys name documents: rows
     that repeat a key lose words at the same places.
     """
-    found = repeated_spans(df, key, text, window)
-    spans = found.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    every = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    # The windows at the ends of passages are read from the same shuffled texts as the words that stay.
+    texts = every.where("doc is not null")
+    spans = repeated_spans(texts, window).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    marked = texts.join(spans, "doc", "left")
+    without_key = every.where("doc is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
@@ -205,9 +200,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
             columns = {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.string())}
             yield pa.RecordBatch.from_pydict({key: rows.column("doc"), **columns})
 
-    texts = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     fields = f"`{key}` {df.schema[key].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text string"
-    return texts.join(spans, "doc", "left").mapInArrow(cut, fields)
+    return marked.unionByName(without_key).mapInArrow(cut, fields)
 
 
 def document_repeats(documents: DataFrame) -> DataFrame:
