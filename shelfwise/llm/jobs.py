@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import path_join
-from . import exact_dedup, ngrams, packing, quality, secrets, sharding, simhash, substrings, warc
+from . import exact_dedup, ngrams, packing, pieces, quality, secrets, sharding, simhash, substrings, warc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,9 +41,19 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(documents, model)
 
 
+def vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names in every Python process."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary() -> str:
-    """Vocabulary file for packing, in the folder that TOKENIZER_DIR names in every Python process."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """Vocabulary file for packing."""
+    return vocabulary("word_bpe_49k.json")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and whether they decode to its text."""
+    return pieces.document_pieces(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
