@@ -151,19 +151,18 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     if window < 3 * REACH:
         raise ValueError(f"windows must have {3 * REACH} words at least")
     spark, kind = texts.sparkSession, texts.schema["doc"].dataType.simpleString()
-    store = path_join(checkpoint_dir(spark), f"anchors-{uuid.uuid4().hex}")
     anchors = texts.mapInArrow(_anchor_rows("doc", "text", window), f"doc {kind}, low int, high int, near bigint, wide bigint")
-    anchors.write.parquet(store)
-    anchors = spark.read.parquet(store)
-
-    shared = anchors.groupBy("near").agg(F.min("doc").alias("_least"), F.max("doc").alias("_most")).where("_least < _most")
-    common = anchors.join(shared.select("near"), "near", "left_semi").checkpoint()
-    contexts = common.groupBy("near", "wide").agg(F.min("doc").alias("first"))
-    settled = common.join(contexts, ["near", "wide"]).where("doc > first").select("doc", "low", "high")
+    # The wide surroundings hold the near ones, so their hash alone tells contexts apart.
+    store = path_join(checkpoint_dir(spark), f"contexts-{uuid.uuid4().hex}")
+    anchors.groupBy("wide").agg(F.min("near").alias("near"), F.min("doc").alias("first")).write.parquet(store)
+    contexts = spark.read.parquet(store)
+    places = anchors.select("wide", "doc", "low", "high")
+    settled = places.join(contexts.select("wide", "first"), "wide").where("doc > first").select("doc", "low", "high")
 
     # Several surroundings share an anchor: the first document of each has its windows compared.
     several = contexts.groupBy("near").agg(F.count("*").alias("_n")).where("_n > 1").select("near")
-    open_spans = common.join(contexts.join(several, "near", "left_semi"), ["near", "wide"]).where("doc = first")
+    unsettled = contexts.join(several, "near", "left_semi").select("wide", "first")
+    open_spans = places.join(unsettled, "wide").where("doc = first")
     by_doc = open_spans.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     windows = texts.join(by_doc, "doc").mapInArrow(_window_rows("text", window), f"doc {kind}, low int, hash bigint")
     firsts = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("_last")).where("first < _last")
