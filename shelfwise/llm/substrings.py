@@ -89,7 +89,10 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     low = np.maximum(at - (window - REACH), firsts[text])
     high = np.minimum(at + window - REACH, firsts[1:][text])
     wide = mix(span_hashes(hashes, low, high) + (at - low).astype(np.uint64) * _FIRST)
-    return at, low, high, rank[at], wide
+    # Neighbours with the same surroundings stand in a run of equal words: one row says the same of all.
+    starts = np.flatnonzero(np.concatenate([[True], (wide[1:] != wide[:-1]) | (text[1:] != text[:-1])])[: len(at)])
+    ends = np.append(starts[1:], len(at)) - 1
+    return at[starts], low[starts], high[ends] if len(at) else high, rank[at[starts]], wide[starts]
 
 
 def _anchor_rows(key: str, text: str, window: int):
@@ -144,7 +147,7 @@ def _window_rows(text: str, window: int):
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Spans of words (``doc``, ``low``, ``high``, end exclusive) whose windows all start in an earlier document too.
+    """Arrays of ``spans`` of words (``low``, ``high``, end exclusive) by ``doc`` whose windows all start in an earlier document too.
 
     ``texts`` has the columns ``doc``, never null, and ``text``.
     """
@@ -153,21 +156,26 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spark, kind = texts.sparkSession, texts.schema["doc"].dataType.simpleString()
     anchors = texts.mapInArrow(_anchor_rows("doc", "text", window), f"doc {kind}, low int, high int, near bigint, wide bigint")
     # The wide surroundings hold the near ones, so their hash alone tells contexts apart.
-    store = path_join(checkpoint_dir(spark), f"contexts-{uuid.uuid4().hex}")
-    anchors.groupBy("wide").agg(F.min("near").alias("near"), F.min("doc").alias("first")).write.parquet(store)
-    contexts = spark.read.parquet(store)
-    places = anchors.select("wide", "doc", "low", "high")
-    settled = places.join(contexts.select("wide", "first"), "wide").where("doc > first").select("doc", "low", "high")
-
-    # Several surroundings share an anchor: the first document of each has its windows compared.
-    several = contexts.groupBy("near").agg(F.count("*").alias("_n")).where("_n > 1").select("near")
-    unsettled = contexts.join(several, "near", "left_semi").select("wide", "first")
-    open_spans = places.join(unsettled, "wide").where("doc = first")
-    by_doc = open_spans.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    folder = path_join(checkpoint_dir(spark), f"repeats-{uuid.uuid4().hex}")
+    stored = {name: path_join(folder, name) for name in ("contexts", "marks")}
+    found = anchors.groupBy("wide").agg(F.min("near").alias("near"), F.min("doc").alias("first"), F.max("doc").alias("last"))
+    found.write.parquet(stored["contexts"])
+    contexts = spark.read.parquet(stored["contexts"])
+    # Where several surroundings share an anchor, the first document of each has its windows compared.
+    several = contexts.groupBy("near").agg(F.count("*").alias("_n")).where("_n > 1").select("near", F.lit(True).alias("open"))
+    told = contexts.join(several, "near", "left").where("open or first < last").select("wide", "first", F.coalesce("open", F.lit(False)).alias("open"))
+    settled = F.col("doc") > F.col("first")
+    marks = anchors.select("wide", "doc", "low", "high").join(told, "wide").where(settled | F.col("open"))
+    marks = marks.groupBy("doc").agg(F.collect_list(F.struct("low", "high", settled.alias("settled"))).alias("spans"))
+    marks.write.parquet(stored["marks"])
+    marks = spark.read.parquet(stored["marks"])
+    by_doc = marks.select("doc", F.filter("spans", lambda s: ~s["settled"]).alias("spans")).where(F.size("spans") > 0)
     windows = texts.join(by_doc, "doc").mapInArrow(_window_rows("text", window), f"doc {kind}, low int, hash bigint")
     firsts = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("_last")).where("first < _last")
     later = windows.join(firsts, "hash").where("doc > first").select("doc", "low", (F.col("low") + window).alias("high"))
-    return settled.unionByName(later)
+    later = later.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = F.transform(F.filter("spans", lambda s: s["settled"]), lambda s: F.struct(s["low"].alias("low"), s["high"].alias("high")))
+    return marks.select("doc", spans.alias("spans")).unionByName(later)
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -182,7 +190,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     every = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     # The windows at the ends of passages are read from the same shuffled texts as the words that stay.
     texts = every.where("doc is not null")
-    spans = repeated_spans(texts, window).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = repeated_spans(texts, window).groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     marked = texts.join(spans, "doc", "left")
     without_key = every.where("doc is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
 

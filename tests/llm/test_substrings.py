@@ -60,7 +60,7 @@ def test_every_window_has_an_anchor_inside(vocabulary):
     at, low, high, _, _ = find_anchors(found.hashes(), found.firsts)
     covered = np.zeros(len(found.starts), bool)
     for a, b, q in zip(low, high, at, strict=True):
-        assert b - a >= 50 and q - a >= REACH and b - q >= REACH
+        assert b - a >= 50 and REACH <= q - a and REACH <= b - q
         covered[a : b - 49] = True
     for a, b in zip(found.firsts, found.firsts[1:], strict=False):
         assert covered[a : max(a, b - 49)].all()
