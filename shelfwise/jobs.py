@@ -23,9 +23,6 @@ REPORT_DAY = "2023-06-15"
 REPORT_DIVISION = "Harbour Lane"
 TREND_ISBN = "9790000000506"
 
-# Largest set of listing ids broadcast to prune scrapes before cleaning (about 20 MB).
-BROADCAST_LISTINGS = 1_000_000
-
 
 def _clean(f: Feeds) -> DataFrame:
     return cleaning.clean_rank_scrapes(f.rank_scrapes)
@@ -66,19 +63,14 @@ def division_day_ranks(spark: SparkSession, folder: str, day: str = REPORT_DAY,
     """One division's sales on one day, repeated for every cleaned snapshot of the product's listing."""
     f = Feeds(spark, folder)
     # Cleaning is row-wise apart from the copy check, whose key includes the
-    # listing, so cleaning only the wanted listings' scrapes gives the same
-    # rows as cleaning everything and filtering afterwards.  The wanted set
-    # is broadcast only after its size is checked: a shuffle by listing
-    # would put the busiest listing's scrapes, and then its copy check, in
-    # one task.  Beyond the limit every scrape is cleaned, spread over all
-    # nine columns.
+    # listing, so cleaning only the wanted listings' scrapes gives the same rows
+    # as cleaning everything.  Spread over all columns, the busiest listing's
+    # copy check does not fall to one task.
     sold = f.unit_sales.where(F.col("activity_day") == reports.day_literal(day)).select("product_id")
     products = f.product_metadata.where(F.col("division") == F.lit(division)).select("product_id")
-    listings = sold.join(products, "product_id", "left_semi").join(f.asin_lookup, "product_id").select("asin").distinct()
-    if listings.count() <= BROADCAST_LISTINGS:
-        scrapes = f.rank_scrapes.join(F.broadcast(listings), "asin", "left_semi")
-    else:
-        scrapes = f.rank_scrapes
+    listings = sold.join(products, "product_id", "left_semi").join(f.asin_lookup, "product_id").select("asin")
+    scrapes = f.rank_scrapes.join(listings, "asin", "left_semi")
+    scrapes = scrapes.repartition(*f.rank_scrapes.columns)
     wanted = cleaning.clean_rank_scrapes(scrapes)
     return reports.division_day_ranks(f.unit_sales, f.product_metadata, f.asin_lookup, wanted, day, division)
 

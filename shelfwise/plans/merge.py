@@ -24,14 +24,13 @@ starts over.  Merging the same input again gives the same table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import path_join
-from ..sources.layers import completed, filesystem, path_exists
+from ..sources.layers import completed, input_identity, path_exists, read_marker, write_marker
 
 BUCKETS = 64
 
@@ -61,46 +60,40 @@ def bucket_partition(key: str):
     return part
 
 
-def input_identity(spark: SparkSession, df: DataFrame) -> str:
-    """A digest of the files behind ``df`` (paths, sizes and modification times)."""
-    parts = []
-    for path in sorted(df.inputFiles()):
-        fs, hpath = filesystem(spark, path)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
-
-
-def _read_marker(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    return "".join(r.value for r in spark.read.text(path).collect())
-
-
 def _replace_partitions(spark: SparkSession, target: str, merged_of, identity: str) -> DataFrame:
     """Stage ``merged_of(current)`` for the touched partitions, then swap those partitions in.
 
     ``merged_of`` receives the current table (or None) and returns the new
     rows of every partition it touches, with the partition column ``_part``.
-    The staged result is reused when a previous attempt with the same
-    ``identity`` completed staging, so a stop during the swap is repaired
-    without reading the half-replaced table.
+    A swap that an earlier run left unfinished is completed first, whatever the
+    new input is, so no half-replaced table is ever read.
     """
     current = path_join(target, "current")
     staging = path_join(target, "staging")
-    marker = path_join(target, "staging_input")
-    if not (completed(spark, staging) and _read_marker(spark, marker) == identity):
+    swapped = path_join(target, "swapped_input")
+
+    def swap(staged: str) -> None:
+        (
+            spark.read.parquet(staging)
+            .drop("_input")
+            .hint("rebalance", "_part")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_part")
+            .parquet(current)
+        )
+        write_marker(spark, swapped, staged)
+
+    # The staged rows name their input, so rows and name cannot come apart.
+    first = spark.read.parquet(staging).select("_input").first() if completed(spark, staging) else None
+    staged = first[0] if first else None
+    if staged is not None and staged != read_marker(spark, swapped):
+        swap(staged)  # an earlier run stopped before or during its swap
+    if staged != identity:
         existing = spark.read.parquet(current) if path_exists(spark, current) else None
-        merged_of(existing).repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(staging)
-        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    (
-        spark.read.parquet(staging)
-        .repartition("_part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_part")
-        .parquet(current)
-    )
+        merged = merged_of(existing).withColumn("_input", F.lit(identity)).hint("rebalance", "_part")
+        merged.write.mode("overwrite").partitionBy("_part").parquet(staging)
+        swap(identity)
     return spark.read.parquet(current)
 
 

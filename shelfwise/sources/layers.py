@@ -45,6 +45,26 @@ def completed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path_join(path, "_SUCCESS"))
 
 
+def input_identity(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the files behind ``df`` (paths, sizes and modification times)."""
+    parts = []
+    for path in sorted(df.inputFiles()):
+        fs, hpath = filesystem(spark, path)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    if not path_exists(spark, path):
+        return None
+    return "".join(r.value for r in spark.read.text(path).collect())
+
+
+def write_marker(spark: SparkSession, path: str, value: str) -> None:
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 class Layers:
     """Named layers under ``root``; ``prefix`` keeps the catalog names of job families apart."""
 
@@ -82,18 +102,22 @@ class Layers:
         return self.read(layer, table)
 
     def write_once(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Write ``layer.table`` unless an earlier run completed it; return the stored table."""
-        if completed(self.spark, self.path(layer, table)):
+        """Write ``layer.table`` unless an earlier run completed it from the same input files; return the stored table."""
+        path = self.path(layer, table)
+        marker, identity = f"{path}.input", input_identity(self.spark, df)
+        if completed(self.spark, path) and read_marker(self.spark, marker) == identity:
             self.register(layer, table)
             return self.read(layer, table)
-        return self.write(layer, table, df)
+        stored = self.write(layer, table, df)
+        write_marker(self.spark, marker, identity)
+        return stored
 
     def register(self, layer: str, table: str) -> None:
+        """Point the catalog's table at this root's folder, also if it named another root's before."""
         self.create(layer)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.database(layer)}`.`{table}` USING parquet "
-            f"LOCATION '{self.path(layer, table)}'"
-        )
+        name = f"`{self.database(layer)}`.`{table}`"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files of a table with a location stay
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))

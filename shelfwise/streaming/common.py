@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.layers import filesystem, path_exists
 
@@ -27,12 +26,11 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
 def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (a replayed batch overwrites itself).
 
-    Rows are first hash-partitioned on the partition columns, so each output
-    partition is written by one task as one file instead of one small file
-    per task.
+    Rows are first rebalanced by the partition columns: small partitions become
+    one file each, and a large one is split over several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

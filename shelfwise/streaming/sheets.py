@@ -86,8 +86,7 @@ def split_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
 def read_split(spark: SparkSession, target: str) -> DataFrame:
     path = path_join(target, "split")
     cols = ["dataset", "workbook", "sheet_name", "row_no", "record"]
-    try:
-        return spark.read.schema(SPLIT_STORED).parquet(path).where(F.col("workbook").isNotNull()).select(*cols)
-    except Exception:
-        empty = sheet_split(spark.createDataFrame([], schemas.SHEET_ROWS))
-        return empty.select(*cols)
+    rows = stored(spark, path, SPLIT_STORED)
+    if rows is None:
+        return sheet_split(spark.createDataFrame([], schemas.SHEET_ROWS)).select(*cols)
+    return rows.where(F.col("workbook").isNotNull()).select(*cols)

@@ -6,9 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise import jobs, schemas
 from shelfwise.sources.csv import export_csv, read_csv
+from shelfwise.sources.layers import Layers
 
 from .compare import multiset
 from .conftest import dirty_set, tables_dir
@@ -115,3 +118,31 @@ def test_copy_check_of_pruned_scrapes_spreads_over_all_columns(spark):
     df.collect()
     plan = _plan(df)
     assert "hashpartitioning(timestamp" in plan
+
+
+def test_layers_follow_new_input_and_the_catalog_follows_the_root(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    one, two = (Layers(spark, os.path.join(scratch_dir, name), prefix="renewed_") for name in ("one", "two"))
+    for total in (5, 5, 9):
+        if not os.path.isdir(folder) or spark.read.parquet(folder).count() != total:
+            have = spark.read.parquet(folder).count() if os.path.isdir(folder) else 0
+            spark.range(have, total).write.mode("append").parquet(folder)
+        assert one.write_once("raw", "ids", spark.read.parquet(folder)).count() == total
+        assert spark.table("renewed_raw.ids").count() == total
+    two.write_once("raw", "ids", spark.range(3).repartition(1))
+    assert spark.table("renewed_raw.ids").count() == 3
+    one.write_once("raw", "ids", spark.read.parquet(folder))
+    assert spark.table("renewed_raw.ids").count() == 9
+
+
+def test_a_merge_stopped_before_its_swap_loses_no_row(spark, scratch_dir, monkeypatch):
+    from shelfwise.plans import merge
+
+    target, fields = os.path.join(scratch_dir, "table"), T.StructType().add("k", "long").add("v", "long")
+    put = lambda rows, name: merge.upsert(spark, target, spark.createDataFrame(rows, fields), ["k"], fields, lambda df: F.col("k") % 2, name)
+    put([(1, 1), (2, 1), (3, 1)], "first")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "write_marker", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            put([(3, 2), (5, 2)], "second")
+    assert sorted(map(tuple, put([(2, 3)], "third").collect())) == [(1, 1), (2, 3), (3, 2), (5, 2)]
