@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import audits, catalogue, cleaning, merge, pipeline, ranks, reports, sales, sheets
+from .plans import audits, catalogue, cleaning, inbox, merge, pipeline, ranks, reports, sales, sheets
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
+from .sources.inbox import decode_files
 from .sources.layers import Layers, completed, dataset_root
 
 # Parameters of the standing reports.
@@ -428,6 +429,23 @@ def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_workbooks(spark, folder)
 
 
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows of every readable workbook among the landing folder's files (``inbox_files``)."""
+    decoded = decode_files(Feeds(spark, folder).inbox_files, "xlsx")
+    return decoded.where("problem is null").drop("problem")
+
+
+def workbook_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing folder's new workbooks into the raw tables; report rows and nulled cells per workbook."""
+    return inbox.load_files(spark, Feeds(spark, folder).inbox_files, "xlsx", dataset_root(spark, folder, "inbox"))
+
+
+def csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing folder's new CSV feeds into the same raw tables; report rows and nulled cells per file."""
+    loaded = inbox.load_files(spark, Feeds(spark, folder).inbox_files, "csv", dataset_root(spark, folder, "inbox"))
+    return loaded.withColumnRenamed("workbook", "path")
+
+
 def sanitize_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each workbook sheet's file-safe dataset name, flagging empty and colliding names."""
     return sheets.sheet_names(Feeds(spark, folder).sheet_rows)

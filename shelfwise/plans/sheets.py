@@ -84,53 +84,62 @@ def dataset_columns(split: DataFrame) -> DataFrame:
     return keys.groupBy("dataset", "column").agg(F.min("_pos").alias("position"))
 
 
-def typed_rows(sheet_rows: DataFrame, names: list[str], schema, keep=("workbook", "row_no")) -> DataFrame:
-    """Data rows of well-named sheets whose lower-cased dataset name is in ``names``, typed by position.
+def routed_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Data rows of the well-named sheets that feed a raw table, with that table's name as ``target_table``."""
+    target = F.lit(None).cast("string")
+    for table, names in SHEET_TARGETS.items():
+        target = F.when(F.lower("safe_name").isin(names), table).otherwise(target)
+    ok = _ok_sheets(sheet_rows).select("workbook", "sheet_name", target.alias("target_table"))
+    data = sheet_rows.where(F.col("row_no") >= 1)
+    return data.join(ok.where("target_table is not null"), ["workbook", "sheet_name"])
+
+
+def type_cells(rows: DataFrame, schema, keep=()) -> DataFrame:
+    """Type each row's cells by position into the schema's columns.
 
-    Cells map to the schema's columns in order, headers ignored; missing
-    cells are null; integers accept decimal text rounded half away from zero;
-    empty or unparseable text gives null; strings are kept exactly.
+    Headers play no part; missing cells are null; integers accept decimal text
+    rounded half away from zero; empty or unparseable text gives null; strings
+    are kept exactly.
     """
-    ok = _ok_sheets(sheet_rows).where(F.lower("safe_name").isin(names)).select("workbook", "sheet_name")
-    data = sheet_rows.where(F.col("row_no") >= 1).join(ok, ["workbook", "sheet_name"])
     typed = [
         typed_from_text(F.try_element_at(F.col("cells"), F.lit(i + 1)), field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
     ]
-    return data.select(*keep, *typed)
+    return rows.select(*keep, *typed)
+
+
+def typed_rows(sheet_rows: DataFrame, table: str, keep=("workbook", "row_no")) -> DataFrame:
+    """The rows that feed one raw table, typed."""
+    return type_cells(routed_rows(sheet_rows).where(F.col("target_table") == table), schemas.LAYER_TABLES[table], keep)
 
 
 def typed_rank_rows(sheet_rows: DataFrame) -> DataFrame:
     """Rank sheets typed into the raw rank schema, keyed by (workbook, row_no)."""
-    return typed_rows(sheet_rows, SHEET_TARGETS["sales_rank"], schemas.RANK_SCRAPES)
+    return typed_rows(sheet_rows, "sales_rank")
 
 
 def typed_sales_rows(sheet_rows: DataFrame) -> DataFrame:
     """Unit-sales sheets typed into (activity_day, product_id, ordered_units)."""
-    return typed_rows(sheet_rows, SHEET_TARGETS["sales"], schemas.UNIT_SALES, keep=("workbook", "sheet_name", "row_no"))
+    return typed_rows(sheet_rows, "sales", keep=("workbook", "sheet_name", "row_no"))
 
 
-def bad_cell_count(sheet_rows: DataFrame, names: list[str], schema) -> DataFrame:
-    """Per workbook: rows loaded into one table and non-empty typed cells that became null."""
-    ok = _ok_sheets(sheet_rows).where(F.lower("safe_name").isin(names)).select("workbook", "sheet_name")
-    data = sheet_rows.where(F.col("row_no") >= 1).join(ok, ["workbook", "sheet_name"])
-    bad = F.lit(0)
+def _lost_cells(schema) -> F.Column:
+    """Number of a row's non-empty cells that become null when typed."""
+    lost = F.lit(0).cast("long")
     for i, field in enumerate(schema.fields):
         if isinstance(field.dataType, StringType):
             continue
         cell = F.try_element_at(F.col("cells"), F.lit(i + 1))
-        lost = cell.isNotNull() & (cell != "") & typed_from_text(cell, field.dataType).isNull()
-        bad = bad + lost.cast("long")
-    return data.groupBy("workbook").agg(F.count(F.lit(1)).alias("rows_loaded"), F.sum(bad).cast("long").alias("bad_cells"))
-
-
-def load_report(sheet_rows: DataFrame) -> DataFrame:
-    """(target_table, workbook, rows_loaded, bad_cells) over the six raw tables."""
-    parts = []
-    for table, names in SHEET_TARGETS.items():
-        part = bad_cell_count(sheet_rows, names, schemas.LAYER_TABLES[table])
-        parts.append(part.select(F.lit(table).alias("target_table"), "workbook", "rows_loaded", "bad_cells"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        null = cell.isNotNull() & (cell != "") & typed_from_text(cell, field.dataType).isNull()
+        lost = lost + null.cast("long")
+    return lost
+
+
+def load_report(routed: DataFrame) -> DataFrame:
+    """(target_table, workbook, rows_loaded, bad_cells) over the output of ``routed_rows``."""
+    lost = F.lit(None).cast("long")
+    for table in SHEET_TARGETS:
+        lost = F.when(F.col("target_table") == table, _lost_cells(schemas.LAYER_TABLES[table])).otherwise(lost)
+    return routed.groupBy("target_table", "workbook").agg(
+        F.count(F.lit(1)).alias("rows_loaded"), F.sum(lost).alias("bad_cells")
+    )

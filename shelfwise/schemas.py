@@ -7,6 +7,7 @@ ISBN-10 values may end in ``X``) and scrape times carry no time zone.
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DateType,
     DoubleType,
     IntegerType,
@@ -87,6 +88,9 @@ SHEET_ROWS = _struct(
     ("cells", ArrayType(StringType(), True)),
 )
 
+# Files of a landing folder with their bytes.
+INBOX_FILES = _struct(("path", StringType()), ("content", BinaryType()))
+
 # Feed name -> schema, as the feeds are stored.
 FEEDS = {
     "product_metadata": PRODUCT_METADATA,
@@ -96,6 +100,7 @@ FEEDS = {
     "glance_views": GLANCE_VIEWS,
     "rank_scrapes": RANK_SCRAPES,
     "sheet_rows": SHEET_ROWS,
+    "inbox_files": INBOX_FILES,
 }
 
 # Names of the tables as the workbook sheets and the layers call them, with

@@ -57,6 +57,10 @@ class Feeds:
     def sheet_rows(self) -> DataFrame:
         return self.read("sheet_rows")
 
+    @cached_property
+    def inbox_files(self) -> DataFrame:
+        return self.read("inbox_files")
+
     def all_feeds(self) -> dict[str, DataFrame]:
         names = ["product_metadata", "asin_lookup", "price_changes", "unit_sales", "glance_views", "rank_scrapes"]
         return {name: getattr(self, name) for name in names}

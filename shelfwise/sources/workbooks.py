@@ -29,6 +29,7 @@ NS = {
 
 # Built-in number formats that show a date, a time or both.
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+DAY_FORMAT_IDS = {14, 15, 16, 17}
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 
 
@@ -44,32 +45,29 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _date_styles(zf: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date."""
+def _date_styles(zf: zipfile.ZipFile) -> dict[int, bool]:
+    """Cell styles whose number format shows a date, by index: true where it also shows a time."""
     try:
         root = ET.fromstring(zf.read("xl/styles.xml"))
     except KeyError:
-        return set()
-    custom = {}
+        return {}
+    timed = {fid: fid not in DAY_FORMAT_IDS for fid in DATE_FORMAT_IDS}
     for fmt in root.iter(f"{{{NS['m']}}}numFmt"):
         code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "").lower())
-        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code))
-    dated = set()
+        if re.search(r"[dmyhs]", code):
+            timed[int(fmt.get("numFmtId"))] = bool(re.search(r"[hs]", code))
     xfs = root.find("m:cellXfs", NS)
-    for i, xf in enumerate(xfs if xfs is not None else []):
-        fid = int(xf.get("numFmtId", "0"))
-        if fid in DATE_FORMAT_IDS or custom.get(fid, False):
-            dated.add(i)
-    return dated
+    formats = [int(xf.get("numFmtId", "0")) for xf in (xfs if xfs is not None else [])]
+    return {i: timed[fid] for i, fid in enumerate(formats) if fid in timed}
 
 
-def _serial_text(value: str) -> str:
+def _serial_text(value: str, timed: bool) -> str:
     when = EXCEL_EPOCH + dt.timedelta(days=float(value))
     when = when.replace(microsecond=0) if when.microsecond < 500_000 else when.replace(microsecond=0) + dt.timedelta(seconds=1)
-    return when.strftime("%Y-%m-%d") if when.time() == dt.time(0) else when.strftime("%Y-%m-%d %H:%M:%S")
+    return when.strftime("%Y-%m-%d %H:%M:%S" if timed else "%Y-%m-%d")
 
 
-def _cell_text(c, shared: list[str], dated: set[int]) -> str:
+def _cell_text(c, shared: list[str], dated: dict[int, bool]) -> str:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         inline = c.find("m:is", NS)
@@ -81,12 +79,13 @@ def _cell_text(c, shared: list[str], dated: set[int]) -> str:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
-    if kind == "n" and int(c.get("s", "0")) in dated:
-        return _serial_text(v.text)
+    style = int(c.get("s", "0"))
+    if kind == "n" and style in dated:
+        return _serial_text(v.text, dated[style])
     return v.text
 
 
-def _sheet_rows(stream, shared: list[str], dated: set[int]):
+def _sheet_rows(stream, shared: list[str], dated: dict[int, bool]):
     """(row_no, cells) of one worksheet, parsed incrementally; each row is freed once read."""
     row_tag = f"{{{NS['m']}}}row"
     position = 0
