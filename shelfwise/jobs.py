@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import audits, catalogue, cleaning, inbox, merge, pipeline, ranks, reports, sales, sheets
+from .plans import audits, catalogue, cleaning, inbox, marts, merge, pipeline, ranks, reports, sales, sheets
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
 from .sources.inbox import decode_files
@@ -26,15 +26,10 @@ TREND_ISBN = "9790000000506"
 
 
 def _clean(f: Feeds) -> DataFrame:
-    return cleaning.clean_rank_scrapes(f.rank_scrapes)
+    """The cleaned rank table, stored once per input as Parquet in the shared checkpoint folder.
 
-
-def _clean_once(f: Feeds) -> DataFrame:
-    """The cleaned rank table, stored once as Parquet in the shared checkpoint folder.
-
-    For reports that read the cleaned table several times: each read would
-    otherwise repeat the copy check's shuffle of the whole scrape table,
-    since filters pushed into each read keep Spark from reusing the shuffle.
+    Every report on cleaned ranks reads it, so the copy check, which shuffles
+    the whole scrape table, runs once and not in each report.
     """
     # Keyed by the input files (paths, sizes, modification times): the same
     # input reuses its stored table, and a stored table is never rewritten
@@ -42,10 +37,15 @@ def _clean_once(f: Feeds) -> DataFrame:
     digest = merge.input_identity(f.spark, f.rank_scrapes)[:20]
     folder = path_join(checkpoint_dir(f.spark), f"shelfwise-sales-rank-{digest}")
     if not completed(f.spark, folder):
-        _clean(f).write.mode("overwrite").parquet(folder)
+        cleaning.clean_rank_scrapes(f.rank_scrapes).write.mode("overwrite").parquet(folder)
     return f.spark.read.schema(schemas.SALES_RANK).parquet(folder)
 
 
+def _current_sales(f: Feeds) -> DataFrame:
+    """One row per day and product: the last one reported."""
+    return merge.last_per_key(merge.with_storage_order(f.unit_sales), ["activity_day", "product_id"])
+
+
 # ---- reports over sales and the catalogue -------------------------------------------
 
 def division_day_sales(spark: SparkSession, folder: str, day: str = REPORT_DAY, division: str = REPORT_DIVISION) -> DataFrame:
@@ -194,12 +194,12 @@ def product_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
 def ranks_above_percentile(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots ranked above their day's floor-90 percent cutoff, with that day's units."""
     f = Feeds(spark, folder)
-    return reports.ranks_above_percentile(_clean_once(f), f.asin_lookup, f.unit_sales, f.product_metadata)
+    return reports.ranks_above_percentile(_clean(f), f.asin_lookup, f.unit_sales, f.product_metadata)
 
 
 def rank_cutoff_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's exact floor-90 percent rank cutoff over the cleaned snapshots."""
-    return reports.daily_rank_cutoffs(_clean_once(Feeds(spark, folder)))
+    return reports.daily_rank_cutoffs(_clean(Feeds(spark, folder)))
 
 
 def category_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +299,7 @@ def listing_category_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def clean_rank_scrapes(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned rank table, always cleaned from raw, written to the staging layer."""
     layers = Layers(spark, dataset_root(spark, folder, "clean"), prefix="clean_")
-    return layers.write("staging", "sales_rank", _clean(Feeds(spark, folder)))
+    return layers.write("staging", "sales_rank", cleaning.clean_rank_scrapes(Feeds(spark, folder).rank_scrapes))
 
 
 # ---- audits -------------------------------------------------------------------------
@@ -490,6 +490,42 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.refresh(spark, f.all_feeds(), dataset_root(spark, folder, "refresh"))
 
 
+def product_day_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's fact table: units, revenue, page views and best rank of every product and day."""
+    f = Feeds(spark, folder)
+    mart = marts.product_day_mart(
+        _current_sales(f), f.glance_views, _clean(f), f.asin_lookup, f.product_metadata, f.price_changes
+    )
+    return Layers(spark, dataset_root(spark, folder, "mart"), prefix="mart_").write("mart", "product_day", mart)
+
+
+def stockout_lost_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each product lost on the days it was out of stock, against its mean of the 28 days before."""
+    f = Feeds(spark, folder)
+    return marts.stockout_lost_units(_clean(f), f.asin_lookup, _current_sales(f))
+
+
+def business_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the eleven standing reports as tables, from one cleaned rank table; return their row counts."""
+    f = Feeds(spark, folder)
+    units, products, listings, cleaned = f.unit_sales, f.product_metadata, f.asin_lookup, _clean(f)
+    tables = {
+        "division_day_sales": reports.division_day_sales(units, products, REPORT_DAY, REPORT_DIVISION),
+        "daily_revenue": reports.daily_revenue(units, products),
+        "division_day_ranks": reports.division_day_ranks(units, products, listings, cleaned, REPORT_DAY, REPORT_DIVISION),
+        "division_totals": reports.division_totals(units, products),
+        "top_categories_clean": reports.top_categories(cleaned),
+        "top_categories_raw": reports.top_categories(f.rank_scrapes),
+        "product_mean_rank": reports.product_mean_rank(products, listings, cleaned),
+        "biggest_increase": reports.biggest_increase(units, products),
+        "sales_trend": reports.sales_trend(units, products, TREND_ISBN),
+        "ranks_above_percentile": reports.ranks_above_percentile(cleaned, listings, units, products),
+        "price_change_impact": reports.price_change_impact(f.price_changes, units),
+    }
+    layers = Layers(spark, dataset_root(spark, folder, "reports"), prefix="business_")
+    return pipeline.row_counts({name: layers.write("reports", name, df) for name, df in tables.items()}, "report", "rows")
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -563,3 +599,10 @@ def units_from_rank_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.fit_and_predict(
         spark, _clean(f), f.asin_lookup, f.unit_sales, f.glance_views, dataset_root(spark, folder, "models")
     )
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every product's daily units for the month after the sales history, saving the model and its errors."""
+    from .plans import forecast
+
+    return forecast.fit_and_forecast(spark, Feeds(spark, folder).unit_sales, dataset_root(spark, folder, "forecast"))

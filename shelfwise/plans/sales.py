@@ -193,23 +193,27 @@ def single_price_products(product_metadata: DataFrame) -> DataFrame:
     return grouped.where(F.col("_prices") + F.col("_null") == 1).select("product_id", "price")
 
 
-def effective_price_revenue(unit_sales: DataFrame, product_metadata: DataFrame, price_changes: DataFrame) -> DataFrame:
-    """Daily revenue at the price in effect on the sales day.
+def with_price(rows: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """Replace the catalogue ``price`` of each (product_id, activity_day) row by the price in effect that day.
 
-    The price on day d is the price_to of the latest change dated before d,
-    else the catalogue price.  Each product's few changes are gathered into a
-    sorted array (bounded by the change log of one product) and joined once
-    per product, so each sales row picks its price without a range join.
+    The price on day d is the price_to of the latest change dated before d, if
+    there is one.  Each product's few changes are gathered into a sorted array
+    (bounded by the change log of one product) and joined once per product, so
+    each row picks its price without a range join.
     """
-    catalogue = single_price_products(product_metadata)
     changes = _distinct_changes(price_changes).groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct("change_date", "price_to"))).alias("_changes")
     )
-    joined = unit_sales.join(catalogue, "product_id").join(changes, "product_id", "left")
+    joined = rows.join(changes, "product_id", "left")
     earlier = F.filter(F.col("_changes"), lambda c: c["change_date"] < F.col("activity_day"))
-    latest = F.element_at(earlier, -1)
-    price = F.when(F.size(earlier) > 0, latest["price_to"]).otherwise(F.col("price"))
-    out = joined.select("activity_day", "product_id", "ordered_units", price.alias("price"))
+    latest = F.try_element_at(earlier, F.lit(-1))
+    return joined.withColumn("price", F.when(F.size(earlier) > 0, latest["price_to"]).otherwise(F.col("price"))).drop("_changes")
+
+
+def effective_price_revenue(unit_sales: DataFrame, product_metadata: DataFrame, price_changes: DataFrame) -> DataFrame:
+    """Daily revenue at the price in effect on the sales day, for products with one catalogue price."""
+    priced = with_price(unit_sales.join(single_price_products(product_metadata), "product_id"), price_changes)
+    out = priced.select("activity_day", "product_id", "ordered_units", "price")
     return out.withColumn("revenue", F.col("price") * F.col("ordered_units"))
 
 
@@ -226,6 +230,7 @@ __all__ = [
     "price_change_windows",
     "price_history",
     "single_price_products",
+    "with_price",
     "effective_price_revenue",
     "weekly_division_trend",
     "product_lifecycle",
