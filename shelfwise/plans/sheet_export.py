@@ -16,15 +16,17 @@ def write_sheet_datasets(spark: SparkSession, sheet_rows: DataFrame, root: str)
 
     Each dataset's columns follow its sheets' header order.  Sheets with an
     empty or colliding name go to ``root/quarantine`` with the reason.  The
-    split rows are stored once as Parquet (cutting lineage before the
-    per-dataset writes) and returned.  Only the list of dataset names and
-    their header columns, a handful of rows, reaches Spark's driver.
+    split rows are stored once as Parquet and returned; they are sorted by
+    dataset, so that each export skips the other datasets' row groups.  Only the
+    list of dataset names and their header columns, a handful of rows, reaches
+    Spark's driver.
     """
     layers = Layers(spark, root, prefix="sheets_")
-    split = layers.write("split", "sheet_rows", sheet_split(sheet_rows))
+    rows = sheet_split(sheet_rows).hint("rebalance", "dataset")
+    split = layers.write("split", "sheet_rows", rows.sortWithinPartitions("dataset", "workbook", "sheet_name", "row_no"))
     layers.write("split", "quarantine", quarantined_rows(sheet_rows))
     columns: dict[str, list[tuple[int, str]]] = {}
-    for row in dataset_columns(split).collect():
+    for row in dataset_columns(sheet_rows).collect():
         columns.setdefault(row["dataset"], []).append((row["position"], row["column"]))
     for dataset, cols in sorted(columns.items()):
         ordered = [name for _, name in sorted(cols)]

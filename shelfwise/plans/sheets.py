@@ -78,10 +78,11 @@ def quarantined_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.join(bad, ["workbook", "sheet_name"])
 
 
-def dataset_columns(split: DataFrame) -> DataFrame:
-    """Column order of each dataset: header names by their first position across its sheets."""
-    keys = split.select("dataset", F.posexplode(F.map_keys("record")).alias("_pos", "column"))
-    return keys.groupBy("dataset", "column").agg(F.min("_pos").alias("position"))
+def dataset_columns(sheet_rows: DataFrame) -> DataFrame:
+    """Columns of each dataset, those of sheets without data rows included: names by first position across its sheets."""
+    headers = sheet_rows.where(F.col("row_no") == 0).join(_ok_sheets(sheet_rows), ["workbook", "sheet_name"])
+    cells = headers.select(F.col("safe_name").alias("dataset"), F.posexplode("cells").alias("_pos", "column"))
+    return cells.where("column is not null").groupBy("dataset", "column").agg(F.min("_pos").alias("position"))
 
 
 def routed_rows(sheet_rows: DataFrame) -> DataFrame:

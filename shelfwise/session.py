@@ -77,12 +77,4 @@ def path_join(*parts: str) -> str:
     return out
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "checkpoint_dir", "warehouse_root", "path_join", "is_local_path", "local_os_path"]
+__all__ = ["build_session", "checkpoint_dir", "warehouse_root", "path_join"]

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.layers import filesystem, path_exists
 
 
+# Input bytes of one batch where the caller sets no number of files; a backlog is read in several batches.
+BYTES_PER_BATCH = 64 * 2**30
+
+
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (never inferred).
 
@@ -16,6 +20,8 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_BATCH))
     fs, hpath = filesystem(spark, source)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         folder, name = source.rstrip("/").rsplit("/", 1)

@@ -146,3 +146,21 @@ def test_a_merge_stopped_before_its_swap_loses_no_row(spark, scratch_dir, monkey
         with pytest.raises(KeyboardInterrupt):
             put([(3, 2), (5, 2)], "second")
     assert sorted(map(tuple, put([(2, 3)], "third").collect())) == [(1, 1), (2, 3), (3, 2), (5, 2)]
+
+
+def test_sheets_export_their_values_in_header_order_also_without_data_rows(spark, scratch_dir):
+    from shelfwise.plans.sheet_export import write_sheet_datasets
+
+    # Made-up sheets: one with data, one with a header only.
+    rows = [
+        ("w.xlsx", "Unit Sales", 0, ["units", "day"]), ("w.xlsx", "Unit Sales", 1, ["7", 'a "b", c']),
+        ("w.xlsx", "Unit Sales", 2, ["8"]), ("w.xlsx", "Empty", 0, ["z", "a"]),
+    ]
+    write_sheet_datasets(spark, spark.createDataFrame(rows, schemas.SHEET_ROWS), scratch_dir)
+
+    def exported(name):
+        folder = os.path.join(scratch_dir, "datasets", name)
+        return "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
+
+    assert exported("UnitSales") == 'units,day\n7,"a ""b"", c"\n8,\n'
+    assert exported("Empty") == "z,a\n"
