@@ -10,14 +10,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, packing, quality, secrets, simhash
 from shelfwise.session import checkpoint_dir, path_join
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents but those with the ids in ``dropped``; documents without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each document as one column, beside a ``row`` that differs wherever ids or texts do.
+
+    Ids alone may repeat or be missing.  Documents without an id come last in order.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.select(row.alias("row"), F.struct("*").alias("document"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents but those whose ``row`` is in ``dropped``; of several with equal ids and texts, one stays."""
+    return rows.dropDuplicates(["row"]).join(dropped.select("row"), "row", "left_anti").select("document.*")
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,12 +38,16 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    rows = _identified(docs)
+    copies = exact_dedup.exact_duplicates(rows.select("row", "document.text"), "row")
+    return _without(rows, copies.where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate component."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first document, by id, of each near-duplicate component."""
+    rows = _identified(docs)
+    members = simhash.near_duplicates(rows.select("row", "document.text"), "row")
+    return _without(rows, members.where("row != component_id"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
