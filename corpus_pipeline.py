@@ -21,7 +21,10 @@ def _identified(docs: DataFrame) -> DataFrame:
 
     Ids alone may repeat or be missing.  Documents without an id come last in order.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    # All parts can be null, as in what Python tasks return; else a join of the two would shuffle the texts again.
+    no_id = F.when(F.col("doc_id").isNull(), True).alias("no_id")
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    row = F.struct(no_id, "doc_id", text_hash)
     return docs.select(row.alias("row"), F.struct("*").alias("document"))
 
 
