@@ -9,6 +9,8 @@ and return a read of what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from .plans import audits, catalogue, cleaning, inbox, marts, merge, pipeline, r
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
 from .sources.inbox import decode_files
-from .sources.layers import Layers, completed, dataset_root
+from .sources.layers import Layers, completed, dataset_root, input_identity
 
 # Parameters of the standing reports.
 REPORT_DAY = "2023-06-15"
@@ -25,20 +27,26 @@ REPORT_DIVISION = "Harbour Lane"
 TREND_ISBN = "9790000000506"
 
 
-def _clean(f: Feeds) -> DataFrame:
-    """The cleaned rank table, stored once per input as Parquet in the shared checkpoint folder.
-
-    Every report on cleaned ranks reads it, so the copy check, which shuffles
-    the whole scrape table, runs once and not in each report.
-    """
+def _stored(f: Feeds, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build(rank scrapes)``, stored once per input as Parquet in the shared checkpoint folder."""
     # Keyed by the input files (paths, sizes, modification times): the same
     # input reuses its stored table, and a stored table is never rewritten
     # while a reader may still hold it.
-    digest = merge.input_identity(f.spark, f.rank_scrapes)[:20]
-    folder = path_join(checkpoint_dir(f.spark), f"shelfwise-sales-rank-{digest}")
+    digest = input_identity(f.spark, f.rank_scrapes)[:20]
+    folder = path_join(checkpoint_dir(f.spark), f"shelfwise-{name}-{digest}")
+    table = build(f.rank_scrapes)
     if not completed(f.spark, folder):
-        cleaning.clean_rank_scrapes(f.rank_scrapes).write.mode("overwrite").parquet(folder)
-    return f.spark.read.schema(schemas.SALES_RANK).parquet(folder)
+        table.write.mode("overwrite").parquet(folder)
+    return f.spark.read.schema(table.schema).parquet(folder)
+
+
+def _clean(f: Feeds) -> DataFrame:
+    """The cleaned rank table.
+
+    Every report on cleaned ranks reads the stored one, so the copy check, which
+    shuffles the whole scrape table, runs once and not in each report.
+    """
+    return _stored(f, "sales-rank", cleaning.clean_rank_scrapes)
 
 
 def _current_sales(f: Feeds) -> DataFrame:
@@ -273,7 +281,7 @@ def approx_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_fill_from_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning that fills a missing category from the listing's most frequent label."""
-    return cleaning.fill_category_from_listing(Feeds(spark, folder).rank_scrapes)
+    return cleaning.fill_category_from_listing(_stored(Feeds(spark, folder), "unique-scrapes", cleaning.drop_copies))
 
 
 def stock_text_normalize(spark: SparkSession, folder: str) -> DataFrame:

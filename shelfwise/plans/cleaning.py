@@ -29,9 +29,12 @@ def _missing_category():
     return F.col("category").isNull() | (F.col("category") == "")
 
 
-def _deduplicated(raw: DataFrame) -> DataFrame:
-    # Copies are judged on all nine raw columns, before any text is changed,
-    # so rows that differ only by a trailing period both survive.
+def drop_copies(raw: DataFrame) -> DataFrame:
+    """The raw scrapes without exact copies.
+
+    Copies are judged on all nine raw columns, before any text is changed, so
+    rows that differ only by a trailing period both survive.
+    """
     return raw.withColumnRenamed("stockmessage", "stock_message").dropDuplicates()
 
 
@@ -54,25 +57,24 @@ def clean_rank_scrapes(raw: DataFrame) -> DataFrame:
     other labels becoming null with the row kept.  One shuffle (the copy
     check); everything else is fused into the scan's code-generated stage.
     """
-    return _finish(_deduplicated(raw).where(~_missing_category()))
+    return _finish(drop_copies(raw).where(~_missing_category()))
 
 
-def fill_category_from_listing(raw: DataFrame) -> DataFrame:
+def fill_category_from_listing(unique: DataFrame) -> DataFrame:
     """Cleaning that fills a missing category instead of deleting the row.
 
     A row with a null or empty category takes the most frequent non-empty raw
-    label among rows of the same listing in the de-duplicated table (ties to
-    the smallest label in binary order); rows whose listing has no label are
-    deleted.  The label counts are a partial aggregate per (listing, label),
+    label among rows of the same listing (ties to the smallest label in binary
+    order); rows whose listing has no label are deleted.  ``unique`` comes from
+    ``drop_copies``; it is read three times, so store it first.  The label counts are a partial aggregate per (listing, label),
     so a listing holding many rows does not load one task.
     """
-    dedup = _deduplicated(raw)
-    labelled = dedup.where(~_missing_category())
+    labelled = unique.where(~_missing_category())
     counts = labelled.groupBy("asin", "category").agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy("asin").agg(
         F.min_by("category", F.struct(-F.col("_n"), F.col("category"))).alias("_fill")
     )
-    missing = dedup.where(_missing_category()).join(best, "asin").withColumn("category", F.col("_fill")).drop("_fill")
+    missing = unique.where(_missing_category()).join(best, "asin").withColumn("category", F.col("_fill")).drop("_fill")
     return _finish(labelled.unionByName(missing))
 
 
@@ -98,6 +100,7 @@ def region_values(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLEAN_COLUMNS",
+    "drop_copies",
     "clean_rank_scrapes",
     "fill_category_from_listing",
     "stock_text_normalize",

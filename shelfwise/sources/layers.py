@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +49,17 @@ def completed(spark: SparkSession, path: str) -> bool:
 
 def input_identity(spark: SparkSession, df: DataFrame) -> str:
     """A digest of the files behind ``df`` (paths, sizes and modification times)."""
+    folders: dict[str, set[str]] = defaultdict(set)
+    for path in df.inputFiles():  # percent-encoded
+        folder, name = unquote(path).rsplit("/", 1)
+        folders[folder].add(name)
     parts = []
-    for path in sorted(df.inputFiles()):
-        fs, hpath = filesystem(spark, path)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+    for folder, names in folders.items():
+        fs, hpath = filesystem(spark, folder)
+        for status in fs.listStatus(hpath):
+            if (name := status.getPath().getName()) in names:
+                parts.append(f"{folder}/{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

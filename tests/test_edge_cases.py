@@ -34,7 +34,7 @@ def test_blank_and_unknown_categories(spark):
         (3, None, "In stock"),
         (4, "Lifestyle/Family", "Unknown"),
     ]
-    filled = cleaning.fill_category_from_listing(frame(spark, "rank_scrapes", rows)).orderBy("sales_rank").collect()
+    filled = cleaning.fill_category_from_listing(cleaning.drop_copies(frame(spark, "rank_scrapes", rows))).orderBy("sales_rank").collect()
     assert [r.sales_rank for r in filled] == [1, 2, 3, 4]
     # Both labels occur once; the smaller one in binary order fills the blanks.
     assert filled[0].category == "Lifestyle/Family"

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from shelfwise import jobs, schemas
 from shelfwise.sources.csv import export_csv, read_csv
-from shelfwise.sources.layers import Layers
+from shelfwise.sources.layers import Layers, input_identity
 
 from .compare import multiset
 from .conftest import dirty_set, tables_dir
@@ -93,7 +93,7 @@ def test_csv_blanks_can_load_as_zero(spark, scratch_dir):
 
 
 def test_declared_tables_start_empty(spark, scratch_dir):
-    from shelfwise.sources.layers import Layers
+    from shelfwise.sources.layers import Layers, input_identity
 
     layers = Layers(spark, os.path.join(scratch_dir, "wh"), prefix="declared_")
     layers.create_table("raw", "glance_views", schemas.GLANCE_VIEWS)
@@ -164,3 +164,12 @@ def test_sheets_export_their_values_in_header_order_also_without_data_rows(spark
 
     assert exported("UnitSales") == 'units,day\n7,"a ""b"", c"\n8,\n'
     assert exported("Empty") == "z,a\n"
+
+
+def test_input_identity_follows_the_files_also_below_odd_folder_names(spark, scratch_dir):
+    path = f"{scratch_dir}/a folder+100%"
+    spark.range(3).write.parquet(path)
+    before = input_identity(spark, spark.read.parquet(path))
+    assert before == input_identity(spark, spark.read.parquet(path))
+    spark.range(3).write.mode("append").parquet(path)
+    assert before != input_identity(spark, spark.read.parquet(path))
