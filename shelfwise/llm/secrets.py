@@ -26,8 +26,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Runs that may hold an encoded key or token.
+#: Runs that may hold an encoded key.
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32}[A-Za-z0-9+/_.-]*={0,2}")
+#: The middle part of what may be a signed token: encoded text between two dots, with more after it.
+MIDDLE = re.compile(r"\.([A-Za-z0-9+/_-]++)(?=\.[A-Za-z0-9_-])")
+_SIGNATURE = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"[A-Za-z0-9+/_-]+")
+_DIGITS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
+_JSON = json.JSONDecoder()
 #: Private keys wrapped in lines between their marks.
 WRAPPED = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
@@ -76,16 +81,38 @@ def is_private_key(data: bytes) -> bool:
     return rsa or wrapped or curve
 
 
-def is_signed_token(text: str) -> bool:
-    """Whether the text is three base64url parts of which the first two are JSON objects, naming an algorithm."""
-    parts = text.split(".")
-    if len(parts) != 3 or not parts[0].startswith("ey"):
-        return False
-    try:
-        header, body = (json.loads(decode_base64(part) or b"") for part in parts[:2])
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
+def header_start(run: str) -> int | None:
+    """Where in a run of base64 digits a JSON object starts that names an algorithm and ends with the run, or None."""
+    for shift in range(4):
+        # Latin-1 keeps the places of the bytes; JSON's own signs are ASCII.
+        data = (decode_base64(run[shift:]) or b"").decode("latin-1")
+        at = data.find("{")
+        while at >= 0:
+            if at % 3 == 0:  # only there does a byte start with a digit
+                try:
+                    header, end = _JSON.raw_decode(data, at)
+                except (ValueError, RecursionError):
+                    header, end = None, at
+                if isinstance(header, dict) and isinstance(header.get("alg"), str) and not data[end:].strip():
+                    return shift + at // 3 * 4
+            at = data.find("{", at + 1)
+    return None
+
+
+def signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of signed tokens: three encoded parts of which the first two are JSON objects, the first naming an algorithm."""
+    for m in MIDDLE.finditer(text):
+        try:
+            body = json.loads(decode_base64(m[1]) or b"")
+        except (ValueError, RecursionError):
+            continue
+        start = m.start()
+        while start and text[start - 1] in _DIGITS:
+            start -= 1
+        if isinstance(body, dict) and (at := header_start(text[start : m.start()])) is not None:
+            # A slash ends the signature, unless the token is written in the alphabet that has it.
+            plain = any(c in "+/" for c in text[start + at : m.end()])
+            yield start + at, _SIGNATURE[plain].match(text, m.end() + 1).end()
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -98,8 +125,6 @@ def decode_base64(text: str) -> bytes | None:
 
 def confirm(text: str) -> str | None:
     """Kind of secret that an encoded run turns out to be, or None."""
-    if "." in text:
-        return "signed_token" if is_signed_token(text.rstrip(".=")) else None
     if len(text) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", text) and is_private_key(bytes.fromhex(text)):
         return "private_key"
     # A DER sequence and OpenSSH's magic begin with these letters.
@@ -112,6 +137,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+    found += [(*span, "signed_token") for span in signed_tokens(text)]
     for m in ENCODED.finditer(text):
         if kind := confirm(m[0]):
             found.append((m.start(), m.end(), kind))

@@ -48,6 +48,16 @@ def test_encoded_keys_are_confirmed_by_their_structure():
     assert kinds(base64.b64encode(random.Random(1).randbytes(300)).decode()) == []
 
 
+def test_tokens_are_found_whatever_their_header_and_surroundings():
+    body, signature = part({"sub": "someone"}), "Ab3_" * 8
+    for header in ({"alg": "HS256"}, {"alg": "none"}, {"alg": "RS256", "jwk": {"alg": "x"}}):
+        token = f"{part(header)}.{body}.{signature}"
+        for before, after in (("Bearer ", ""), ("https://example.io/v/", "/next"), ("monkey.key_", ". Next"), ("a.b.", "=")):
+            assert find_secrets(before + token + after) == [(len(before), len(before) + len(token), "signed_token")]
+    assert kinds(f"{part({'typ': 'JWT'})}.{body}.{signature}") == []
+    assert kinds(f"{part({'alg': 'HS256'})}.{signature}.{body}") == []
+
+
 def plain(text: str) -> list[tuple[int, int, str]]:
     keyword = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
     rules = [("assign", keyword + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
