@@ -1,10 +1,10 @@
 """Secrets in documents: patterns, then structural confirmation of encoded keys and tokens.
 
 Assignments to secret-like names, cloud access keys and long hexadecimal runs
-are found by pattern.  Beside them, every long base64 or hexadecimal run is
-decoded and parsed: it counts as a secret only if its structure holds, which is
-a private key whose nested lengths add up, or a signed token with a readable
-header.  Random text in these alphabets is not reported.
+are found by pattern.  Beside them, base64 and hexadecimal runs are decoded and
+parsed: what starts anywhere in them counts as a secret only if its structure
+holds, which is a private key whose nested lengths add up, or a signed token with
+a readable header.  Random text in these alphabets is not reported.
 """
 
 from __future__ import annotations
@@ -27,43 +27,52 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Runs that may hold an encoded key.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32}[A-Za-z0-9+/_.-]*={0,2}")
+ENCODED = re.compile(r"([A-Za-z0-9+/_-]{32,})={0,2}")
+_HEX_RUN = re.compile(r"[0-9a-fA-F]{32,}")
 #: The middle part of what may be a signed token: encoded text between two dots, with more after it.
 MIDDLE = re.compile(r"\.([A-Za-z0-9+/_-]++)(?=\.[A-Za-z0-9_-])")
 _SIGNATURE = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"[A-Za-z0-9+/_-]+")
 _DIGITS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
 _JSON = json.JSONDecoder()
-#: Private keys wrapped in lines between their marks.
-WRAPPED = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+#: Private keys wrapped in lines between their marks; in JSON and source code, line breaks and slashes are escaped.
+WRAPPED = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nrt/\s])++)-----END \1PRIVATE KEY-----")
+_BREAK = re.compile(r"\\+[nrt]?|\s")
+#: Where a private key may start: a DER sequence of a one-byte integer and a number, bytes or a sequence, or OpenSSH's magic.
+_KEY_START = re.compile(rb"\x30(?=(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01.[\x02\x04\x30])|o(?=penssh-key-v1\0)", re.DOTALL)
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 
 MIN_ASSIGNED, MIN_ACCESS = 8, 16
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 
 
-def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
+def der_item(data: bytes | memoryview, at: int) -> tuple[int, int, int] | None:
+    """Tag of the DER value at a place, and start and end of its contents, or None."""
+    if at + 2 > len(data):
+        return None
+    tag, size, at = data[at], data[at + 1], at + 2
+    if size & 0x80:
+        width = size & 0x7F
+        size = int.from_bytes(data[at : at + width], "big")
+        if not 1 <= width <= 4 or size < 0x80:
+            return None
+        at += width
+    return (tag, at, at + size) if at + size <= len(data) else None
+
+
+def der_items(data: bytes | memoryview) -> list[tuple[int, bytes | memoryview]] | None:
     """Tags and contents of DER values that fill ``data`` exactly, or None."""
     items, at = [], 0
     while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size & 0x80:
-            width = size & 0x7F
-            size = int.from_bytes(data[at : at + width], "big")
-            if not 1 <= width <= 4 or size < 0x80:
-                return None
-            at += width
-        if at + size > len(data):
+        if not (item := der_item(data, at)):
             return None
-        items.append((tag, data[at : at + size]))
-        at += size
+        tag, start, at = item
+        items.append((tag, data[start:at]))
     return items
 
 
-def is_private_key(data: bytes) -> bool:
+def is_private_key(data: bytes | memoryview) -> bool:
     """Whether the bytes are a private key: PKCS#1, PKCS#8 or SEC 1 in DER, or OpenSSH's format."""
-    if data.startswith(magic := b"openssh-key-v1\0"):
+    if data[: len(magic := b"openssh-key-v1\0")] == magic:
         at = len(magic)
         for _ in range(3):  # cipher, key derivation and its options, each after its length
             at += 4 + int.from_bytes(data[at : at + 4], "big")
@@ -123,13 +132,39 @@ def decode_base64(text: str) -> bytes | None:
         return None
 
 
-def confirm(text: str) -> str | None:
-    """Kind of secret that an encoded run turns out to be, or None."""
-    if len(text) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", text) and is_private_key(bytes.fromhex(text)):
-        return "private_key"
-    # A DER sequence and OpenSSH's magic begin with these letters.
-    data = decode_base64(text) if text[0] in "Mb" else None
-    return "private_key" if data and is_private_key(data) else None
+def key_spans(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in the bytes; OpenSSH's format is taken to go on to their end."""
+    view = memoryview(data)
+    for m in _KEY_START.finditer(data):
+        item = der_item(data, m.start()) if data[m.start()] == _SEQUENCE else (0, 0, len(data))
+        if item and is_private_key(view[m.start() : item[2]]):
+            yield m.start(), item[2]
+
+
+def encoded_keys(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in a run of base64 or hexadecimal digits, at whichever digit it starts."""
+    for shift in range(4):
+        whole = len(run) - ((len(run) - shift) % 4 == 1)  # a single last digit holds no byte
+        for start, end in key_spans(decode_base64(run[shift:whole]) or b""):
+            if start % 3 == 0:  # only there does a byte start with a digit
+                yield shift + start // 3 * 4, shift - (-end * 4 // 3)
+    for m in _HEX_RUN.finditer(run):
+        for first in (m.start(), m.start() + 1):
+            for start, end in key_spans(bytes.fromhex(run[first : m.end() - (m.end() - first) % 2])):
+                yield first + 2 * start, first + 2 * end
+
+
+def private_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of the private keys, by start; a key inside another's encoding is part of it."""
+    found = [m.span() for m in WRAPPED.finditer(text) if is_private_key(decode_base64(_BREAK.sub("", m[2])) or b"")]
+    for m in ENCODED.finditer(text):
+        # Padding belongs to a key that ends with the run.
+        found += [(m.start() + a, m.end() if b == len(m[1]) else m.start() + b) for a, b in encoded_keys(m[1])]
+    outer: list[tuple[int, int]] = []
+    for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
+        if not outer or start >= outer[-1][1]:
+            outer.append((start, end))
+    return outer
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -138,12 +173,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     found += [(*span, "signed_token") for span in signed_tokens(text)]
-    for m in ENCODED.finditer(text):
-        if kind := confirm(m[0]):
-            found.append((m.start(), m.end(), kind))
-    for m in WRAPPED.finditer(text):
-        if is_private_key(decode_base64(m[2]) or b""):
-            found.append((m.start(), m.end(), "private_key"))
+    found += [(*span, "private_key") for span in private_keys(text)]
     return sorted(set(found), key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 

@@ -58,6 +58,27 @@ def test_tokens_are_found_whatever_their_header_and_surroundings():
     assert kinds(f"{part({'alg': 'HS256'})}.{signature}.{body}") == []
 
 
+def test_keys_are_found_wherever_they_start_in_a_run():
+    openssh = b"openssh-key-v1\0" + b"\0\0\0\4none" * 2 + b"\0\0\0\0" + b"\0\0\0\1" + bytes(range(90))
+    for key in (RSA, WRAPPED, openssh):
+        text = base64.b64encode(key).decode().rstrip("=")
+        for before in ("", "/", "io/v/", "https://example.io/keys/", "KEY-----"):
+            for after in ("", ".", ". Next", "...", " end"):
+                (start, end, kind), = find_secrets(before + text + after)
+                assert (before + text + after)[start:end].endswith(text) and kind == "private_key"
+        if key != openssh:
+            assert find_secrets(f"a/{text}/b") == [(2, 2 + len(text), "private_key")]
+            assert "private_key" in kinds(f"ab0{key.hex()}f")
+
+
+def test_keys_with_escaped_line_breaks_are_found():
+    text = base64.b64encode(WRAPPED).decode()
+    lines = "\n".join(["-----BEGIN PRIVATE KEY-----", *(text[i : i + 64] for i in range(0, len(text), 64)), "-----END PRIVATE KEY-----", ""])
+    for value in (lines, lines.replace("\n", "\r\n"), json.dumps(lines)[1:-1], json.dumps(lines)[1:-1].replace("/", "\\/")):
+        stored = json.dumps({"type": "service_account", "private_key": value})
+        assert re.fullmatch(r'\{"type": "service_account", "private_key": "\[private_key\][\\rn]*"\}', redact(stored, find_secrets(stored)))
+
+
 def plain(text: str) -> list[tuple[int, int, str]]:
     keyword = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
     rules = [("assign", keyword + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
