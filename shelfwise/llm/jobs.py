@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document under a model of word pairs."""
+    """Log10 probability of every document under a model of sequences of up to three words."""
     return ngrams.document_scores(read_table(spark, folder, "documents"))
 
 

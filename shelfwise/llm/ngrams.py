@@ -1,9 +1,10 @@
-"""Language-model scores: an interpolated modified Kneser-Ney model of word pairs.
+"""Language-model scores: an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts the pairs of neighbouring words.  Tasks combine their own counts
-first, so a very common pair travels once a task, in packed arrays of word hashes.
-The counts are shared out by their first word, merged, and written as arrays
-sorted by hash to the cluster's shared folder.  Workers memory-map these files
+Spark counts the sequences of ``order`` neighbouring words.  Tasks combine their own
+counts first, so a very common sequence travels once a task, in packed arrays of word
+hashes.  The counts are shared out by the last word but one, which all shorter
+sequences with the same end have too, so one merge yields the counts of every
+length.  They are written as arrays sorted by hash to the cluster's shared folder.  Workers memory-map these files
 and look up the words they score; only the list of files passes the driver.
 """
 
@@ -25,7 +26,9 @@ from .words import mix, split_words, text_slices
 
 #: Stand before the first word and after the last; no word's hash is as small.
 BEGIN, END = np.uint64(1), np.uint64(2)
-#: Tokens whose pairs a task holds before it sends them on.
+#: Words in the longest sequences that are counted.
+ORDER = 3
+#: Tokens whose sequences a task holds before it sends them on.
 HELD_TOKENS = 3_000_000
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _BLOBS = "part int, first binary, second binary, seen binary"
@@ -42,6 +45,24 @@ def token_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return before, tokens, bounds
 
 
+def contexts_of(before: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` - 1 tokens before each token, the nearest in the first row; beyond a text's start stands BEGIN."""
+    rows = [before]
+    while len(rows) < order - 1:
+        further = np.concatenate([[BEGIN], rows[-1][:-1]])
+        further[bounds[:-1]] = BEGIN
+        rows.append(further)
+    return np.stack(rows)
+
+
+def context_hashes(contexts: np.ndarray) -> np.ndarray:
+    """Hashes of the nearest token, the nearest two and so on; the first is the token itself."""
+    rows = [contexts[0]]
+    for further in contexts[1:]:
+        rows.append(pair_hash(rows[-1], further))
+    return np.stack(rows)
+
+
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _PAIR + second)
 
@@ -56,12 +77,21 @@ def _sum_equal(keys: tuple[np.ndarray, ...], values: list[np.ndarray]) -> tuple[
     return tuple(k[at] for k in keys), [np.add.reduceat(v[order], at) if len(at) else v for v in values]
 
 
+def _pack(array: np.ndarray) -> bytes:
+    data = array.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
 def _blobs(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[list[bytes | int]]:
-    """The rows of ``columns`` by part, packed."""
+    """The rows of ``columns`` by part, packed; the last axis of a column counts its rows."""
     order = np.argsort(part, kind="stable")
     bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
     for a, b in zip(bounds, bounds[1:], strict=False):
-        yield [int(part[order[a]]), *(c[order[a:b]].tobytes() for c in columns)]
+        yield [int(part[order[a]]), *(_pack(c[..., order[a:b]]) for c in columns)]
 
 
 def _batch(rows: list[list], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -73,20 +103,20 @@ def _parts(words: np.ndarray, parts: int) -> np.ndarray:
     return (mix(words) % np.uint64(parts)).astype(np.int32)
 
 
-def _count_pairs(text: str, parts: int):
+def _count_sequences(text: str, parts: int, order: int):
     names, types = ["part", "first", "second", "seen"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
     def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        first, second = (np.concatenate(x) for x in zip(*held, strict=True))
-        (first, second), (seen,) = _sum_equal((first, second), [np.ones(len(first), np.uint32)])
-        for row in _blobs(_parts(first, parts), [first, second, seen.astype(np.uint32)]):
+        contexts, tokens = (np.concatenate(x, axis=-1) for x in zip(*held, strict=True))
+        (near, tokens, *far), (seen,) = _sum_equal((contexts[0], tokens, *contexts[1:]), [np.ones(len(tokens), np.uint32)])
+        for row in _blobs(_parts(near, parts), [np.stack([near, *far]), tokens, seen.astype(np.uint32)]):
             yield _batch([row], names, types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for _, texts in text_slices(batches, text):
-            before, tokens, _ = token_pairs(texts)
-            held.append((before, tokens))
+            before, tokens, bounds = token_pairs(texts)
+            held.append((contexts_of(before, bounds, order), tokens))
             size += len(tokens)
             if size >= HELD_TOKENS:
                 yield from flush(held)
@@ -98,7 +128,7 @@ def _count_pairs(text: str, parts: int):
 
 
 def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in column.to_pylist()])
+    return np.concatenate([_unpack(x, kind) for x in column.to_pylist()])
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -109,23 +139,41 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 _FILES = "part int, file string, sizes array<bigint>, levels array<bigint>, total bigint"
 
 
-def _write_pairs(folder: str, parts: int):
-    """Merge the pairs of a part's first words and write them; the rows returned count each second word's pairs."""
+def _write_sequences(folder: str, parts: int, order: int):
+    """Merge the sequences of a part and write the counts of every length from pairs on.
+
+    Of shorter sequences it counts how many tokens they follow.  The rows returned do so for single words.
+    """
     names = ["part", "first", "second", "seen", "own", "file", "sizes", "levels", "total"]
     longs = pa.list_(pa.int64())
     types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.string(), longs, longs, pa.int64()]
 
     def run(table: pa.Table) -> pa.Table:
-        keys = _join(table["first"], np.uint64), _join(table["second"], np.uint64)
-        (first, second), (seen,) = _sum_equal(keys, [_join(table["seen"], np.uint32).astype(np.int64)])
-        at = np.flatnonzero(np.diff(first, prepend=first[0] + np.uint64(1)))
-        follow = [np.add.reduceat(x, at) for x in (seen, seen == 1, seen == 2, seen > 2)]
-        hashes = pair_hash(first, second)
-        order = np.argsort(hashes)
-        arrays = [hashes[order], first[at], *(x.astype(np.int64) for x in follow), seen[order].astype(np.uint32)]
-        file = write_arrays(folder, arrays)
-        own = [table["part"][0].as_py(), file, [len(hashes), len(at)], _levels(seen).tolist(), int(seen.sum())]
-        (words,), (firsts, times) = _sum_equal((second,), [np.ones(len(second), np.int64), seen])
+        contexts = np.concatenate([_unpack(x, np.uint64).reshape(order - 1, -1) for x in table["first"].to_pylist()], axis=1)
+        hashes, tokens = context_hashes(contexts), _join(table["second"], np.uint64)
+        del contexts
+        seen = _join(table["seen"], np.uint32).astype(np.int64)
+        total = int(seen.sum())
+        (words,), (times,) = _sum_equal((tokens,), [seen])
+        # Arrays of 8-byte numbers come first in the file, so that all stay aligned.
+        wide, narrow, sizes, levels = [], [], [], []
+        while len(hashes):
+            by = np.lexsort((tokens, hashes[-1]))
+            hashes, tokens, seen = hashes[:, by], tokens[by], seen[by]
+            at = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (hashes[-1, 1:] != hashes[-1, :-1])]))
+            hashes, tokens, seen = hashes[:, at], tokens[at], np.add.reduceat(seen, at)
+            context = hashes[-1]
+            at = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+            all_seen, *follow = (np.add.reduceat(x, at, dtype=np.int64) for x in (seen, seen == 1, seen == 2, seen > 2))
+            own = pair_hash(context, tokens)
+            by = np.argsort(own)
+            wide += [own[by], context[at], all_seen]
+            narrow += [seen[by].astype(np.uint32), *(x.astype(np.uint32) for x in follow)]
+            sizes += [len(own), len(at)]
+            levels += _levels(seen).tolist()
+            hashes, seen = hashes[:-1], np.ones(len(tokens), np.int64)
+        _, (firsts,) = _sum_equal((tokens,), [seen])
+        own = [table["part"][0].as_py(), write_arrays(folder, wide + narrow), sizes, levels, total]
         rows = [[*row, *own] for row in _blobs(_parts(words, parts), [words, firsts, times])]
         return pa.Table.from_batches([_batch(rows, names, types)])
 
@@ -165,22 +213,33 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
-class PairModel:
-    """The model's files and totals.  Workers map the files when they first score a text."""
+class SequenceModel:
+    """The model's files and totals.  Workers map the files when they first score a text.
+
+    Lengths go from the longest sequences down to pairs, in the files and in ``levels``.
+    """
 
+    order: int
     parts: int
-    pair_files: dict[int, tuple[str, list[int]]]
+    files: dict[int, tuple[str, list[int]]]
     word_files: dict[int, tuple[str, list[int]]]
-    pair_levels: np.ndarray
+    levels: np.ndarray
     word_levels: np.ndarray
     tokens: int
     pairs: int
     words: int
 
     @cached_property
-    def _pairs(self) -> dict[int, list[np.ndarray]]:
-        shape = lambda n, m: [("u8", n), ("u8", m), *[("i8", m)] * 4, ("u4", n)]
-        return {part: map_arrays(file, shape(*sizes)) for part, (file, sizes) in self.pair_files.items()}
+    def _sequences(self) -> dict[int, list[list[np.ndarray]]]:
+        """By part and length: hashes of sequences and of contexts, the contexts' totals, and the narrow counts of both."""
+        found = {}
+        for part, (file, sizes) in self.files.items():
+            lengths = list(zip(sizes[::2], sizes[1::2], strict=True))
+            wide = [x for (own, n) in lengths for x in (("u8", own), ("u8", n), ("i8", n))]
+            narrow = [x for (own, n) in lengths for x in (("u4", own), *[("u4", n)] * 3)]
+            arrays = map_arrays(file, wide + narrow)
+            found[part] = [arrays[3 * i : 3 * i + 3] + arrays[len(wide) + 4 * i :][:4] for i in range(len(lengths))]
+        return found
 
     @cached_property
     def _words(self) -> dict[int, list[np.ndarray]]:
@@ -209,61 +268,70 @@ class PairModel:
         return firsts, times
 
     def log10(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each token after the one before it, and the token's own count."""
+        """Log10 probability of each token after those before it (see contexts_of), and the token's own count."""
         words, word = np.unique(tokens, return_inverse=True)
         firsts, times = self.word_counts(words)
         less = discounts(self.word_levels)
         rest = self.word_levels[:2] @ less[1:3] + (self.words - self.word_levels[:2].sum()) * less[3]
-        lower = (firsts - less[np.minimum(firsts, 3)] + rest / (self.words + 1)) / max(self.pairs, 1)
-        lower = lower[word] if self.pairs else np.ones(len(tokens))
-        less = discounts(self.pair_levels)
-
-        hashes, one, pair = np.unique(pair_hash(before, tokens), return_index=True, return_inverse=True)
-        contexts, context = np.unique(before, return_inverse=True)
-        seen, follow = np.zeros(len(hashes), np.int64), np.zeros((4, len(contexts)), np.int64)
-        for part, at in self._by_part(before[one]):
-            if part in self._pairs:
-                place, there = _find(self._pairs[part][0], hashes[at])
-                seen[at[there]] = self._pairs[part][-1][place[there]]
-        for part, at in self._by_part(contexts):
-            if part in self._pairs:
-                _, keys, *values, _ = self._pairs[part]
+        chance = (firsts - less[np.minimum(firsts, 3)] + rest / (self.words + 1)) / max(self.pairs, 1)
+        chance = chance[word] if self.pairs else np.ones(len(tokens))
+        for length, hashes in enumerate(context_hashes(before), 2):
+            chance = self._longer(self.order - length, hashes, before[0], tokens, chance)
+        return np.log10(chance), times[word]
+
+    def _longer(self, level: int, hashes: np.ndarray, near: np.ndarray, tokens: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of each token after its context of some length, from that after the context one shorter."""
+        less = discounts(self.levels[level])
+        own, one, place_own = np.unique(pair_hash(hashes, tokens), return_index=True, return_inverse=True)
+        contexts, first, context = np.unique(hashes, return_index=True, return_inverse=True)
+        seen, follow = np.zeros(len(own), np.int64), np.zeros((4, len(contexts)), np.int64)
+        for part, at in self._by_part(near[one]):
+            if part in self._sequences:
+                keys, _, _, counts, *_ = self._sequences[part][level]
+                place, there = _find(keys, own[at])
+                seen[at[there]] = counts[place[there]]
+        for part, at in self._by_part(near[first]):
+            if part in self._sequences:
+                _, keys, total, _, *values = self._sequences[part][level]
                 place, there = _find(keys, contexts[at])
-                for out, value in zip(follow, values, strict=True):
+                for out, value in zip(follow, [total, *values], strict=True):
                     out[at[there]] = value[place[there]]
         total = np.maximum(follow[0], 1)[context]
         share = np.where(follow[0] > 0, less[1:] @ follow[1:], 1)[context] / total
-        seen = seen[pair]
-        return np.log10((seen - less[np.minimum(seen, 3)]) / total + share * lower), times[word]
+        seen = seen[place_own]
+        return (seen - less[np.minimum(seen, 3)]) / total + share * lower
 
 
-def fit_pairs(df: DataFrame, text: str = "text", parts: int | None = None) -> PairModel:
-    """Count all texts of ``df`` into a model; a missing text is empty, so it counts as an end only.
+def fit_model(df: DataFrame, text: str = "text", parts: int | None = None, order: int = ORDER) -> SequenceModel:
+    """Count all texts of ``df`` into a model of sequences of up to ``order`` words; a missing text counts as an end only.
 
     ``parts`` files hold the counts; by default there are as many as the input has partitions.
     """
+    if order < 2:
+        raise ValueError("sequences must have two words at least")
     spark = df.sparkSession
     parts = parts or max(4, df.rdd.getNumPartitions())
-    folder = path_join(checkpoint_dir(spark), f"pairs-{uuid.uuid4().hex}")
-    counted = df.select(text).mapInArrow(_count_pairs(text, parts), _BLOBS)
-    merge, fields = _write_pairs(folder, parts)
+    folder = path_join(checkpoint_dir(spark), f"sequences-{uuid.uuid4().hex}")
+    counted = df.select(text).mapInArrow(_count_sequences(text, parts, order), _BLOBS)
+    merge, fields = _write_sequences(folder, parts, order)
     merged = counted.groupBy("part").applyInArrow(merge, fields).checkpoint()
-    pair_files = merged.select("own", "file", "sizes", "levels", "total").distinct().collect()
+    files = merged.select("own", "file", "sizes", "levels", "total").distinct().collect()
     words = merged.select("part", "first", "second", "seen").groupBy("part").applyInArrow(_write_words(folder), _FILES).collect()
-    levels = lambda rows: np.sum([r.levels for r in rows], axis=0, dtype=np.int64) if rows else np.zeros(4, np.int64)
-    return PairModel(
+    levels = lambda rows, lengths: np.sum([r.levels for r in rows] or [[0] * 4 * lengths], axis=0, dtype=np.int64)
+    return SequenceModel(
+        order,
         parts,
-        {r.own: (r.file, r.sizes) for r in pair_files},
+        {r.own: (r.file, r.sizes) for r in files},
         {r.part: (r.file, r.sizes) for r in words},
-        levels(pair_files),
-        levels(words),
-        sum(r.total for r in pair_files),
+        levels(files, order - 1).reshape(order - 1, 4),
+        levels(words, 1),
+        sum(r.total for r in files),
         sum(r.total for r in words),
         sum(r.sizes[0] for r in words),
     )
 
 
-def score_texts(df: DataFrame, model: PairModel, key: str = "doc_id", text: str = "text", smoothing: float = 0.1) -> DataFrame:
+def score_texts(df: DataFrame, model: SequenceModel, key: str = "doc_id", text: str = "text", smoothing: float = 0.1) -> DataFrame:
     """Log10 probability of every row's text, end included, under the model and under single words' smoothed shares.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens in the model), ``base_score`` and ``score``.
@@ -273,7 +341,7 @@ def score_texts(df: DataFrame, model: PairModel, key: str = "doc_id", text: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, text):
             before, tokens, bounds = token_pairs(texts)
-            logs, times = model.log10(before, tokens)
+            logs, times = model.log10(contexts_of(before, bounds, model.order), tokens)
             base = np.log10((times + smoothing) / (model.tokens + smoothing * (model.words + 1)))
             sums = lambda x, bounds=bounds: np.add.reduceat(x, bounds[:-1])
             columns = {"n_tokens": np.diff(bounds), "n_known": sums((times > 0).astype(np.int64)), "base_score": sums(base), "score": sums(logs)}
@@ -290,7 +358,7 @@ def held_out(key: str = "doc_id") -> Column:
 
 def document_scores(documents: DataFrame) -> DataFrame:
     """Scores of all documents, learned from those that aren't held out."""
-    model = fit_pairs(documents.where(~held_out()))
+    model = fit_model(documents.where(~held_out()))
     scored = score_texts(documents, model)
     return scored.select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"

@@ -1,4 +1,4 @@
-"""The pair model against the published formulas, its sum, and held-out texts."""
+"""The model against the published formulas, its sum, and held-out texts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.llm.ngrams import document_scores, fit_pairs, score_texts, token_pairs
+from shelfwise.llm.ngrams import document_scores, fit_model, score_texts, token_pairs
 from tests.conftest import tables_dir
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -19,51 +19,64 @@ def tokens(text: str | None) -> list[str]:
     return [*(w.decode() for w in lower.encode().split()), "</s>"]
 
 
-def slow_model(texts: list[str | None]):
-    """Probability of a word after another, straight from the formulas."""
-    pairs = Counter(p for t in texts for p in zip(["<s>", *tokens(t)], tokens(t), strict=False))
-    firsts = Counter(w for _, w in pairs)
+def slow_model(texts: list[str | None], order: int):
+    """Probability of a word after others, straight from the formulas."""
+    padded = [["<s>"] * (order - 1) + tokens(t) for t in texts]
+    counts = {order: Counter(tuple(t[i - order + 1 : i + 1]) for t in padded for i in range(order - 1, len(t)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
 
-    def less(counts):
+    def discount(counts):
         n = [0, *(sum(c == k for c in counts) for k in (1, 2, 3, 4))]
         if not all(n[1:]):
             return [0, 0.5, 0.5, 0.5]
         y = n[1] / (n[1] + 2 * n[2])
         return [0, *(min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k) for k in (1, 2, 3))]
 
-    high, low = less(pairs.values()), less(firsts.values())
+    less = {n: discount(c.values()) for n, c in counts.items()}
     follow = defaultdict(list)
-    for (a, _), c in pairs.items():
-        follow[a].append(c)
-    rest = sum(low[min(c, 3)] for c in firsts.values()) / len(pairs)
-
-    def probability(a: str, b: str) -> float:
-        c = firsts[b]
-        lower = (c - low[min(c, 3)]) / len(pairs) + rest / (len(firsts) + 1)
-        if a not in follow:
+    for n in range(2, order + 1):
+        for g, c in counts[n].items():
+            follow[g[:-1]].append(c)
+    words, pairs = counts[1], sum(counts[1].values())
+    rest = sum(less[1][min(c, 3)] for c in words.values()) / pairs
+
+    def probability(before: tuple[str, ...], word: str) -> float:
+        n, c = len(before) + 1, counts[len(before) + 1][*before, word]
+        if n == 1:
+            return (c - less[1][min(c, 3)]) / pairs + rest / (len(words) + 1)
+        lower = probability(before[1:], word)
+        if before not in follow:
             return lower
-        c, total = pairs[a, b], sum(follow[a])
-        return (c - high[min(c, 3)]) / total + sum(high[min(x, 3)] for x in follow[a]) / total * lower
+        total = sum(follow[before])
+        return (c - less[n][min(c, 3)]) / total + sum(less[n][min(x, 3)] for x in follow[before]) / total * lower
 
-    return probability, firsts
+    return probability, [w for w, in words]
 
 
-@pytest.mark.parametrize("vocabulary", [3, 60])
-def test_scores_match_the_formulas(spark, vocabulary):
+@pytest.mark.parametrize(("vocabulary", "order"), [(3, 2), (60, 2), (3, 3), (60, 3), (12, 4)])
+def test_scores_match_the_formulas(spark, vocabulary, order):
     learned = [prose(n, n, vocabulary) for n in range(60)] + [None, "", "A b", "a B"]
-    probability, words = slow_model(learned)
-    model = fit_pairs(documents(spark, learned))
+    probability, words = slow_model(learned, order)
+    model = fit_model(documents(spark, learned), order=order)
     texts = [t for t in odd_texts() if t is None or len(t) < 10_000] + learned[:20] + ["unknown w1 w2 unknown"]
     got = {r.doc_id: r for r in score_texts(documents(spark, texts), model).collect()}
     count = Counter(w for t in learned for w in tokens(t))
     total = sum(count.values())
     for i, text in enumerate(texts):
         own = tokens(text)
-        assert got[i].score == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(["<s>", *own], own, strict=False)))
+        padded = ["<s>"] * (order - 1) + own
+        assert got[i].score == pytest.approx(sum(math.log10(probability(tuple(padded[k : k + order - 1]), w)) for k, w in enumerate(own)))
         assert got[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in own))
         assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(w in count for w in own))
     for a in ("<s>", "w1", "never seen"):
-        assert sum(probability(a, b) for b in [*words, "unknown"]) == pytest.approx(1)
+        assert sum(probability((a,) * (order - 1), b) for b in [*words, "unknown"]) == pytest.approx(1)
+
+
+def test_scores_depend_on_more_than_the_word_before(spark):
+    learned = ["a x c", "b x d"] * 20
+    scored = {r.doc_id: r.score for r in score_texts(documents(spark, ["a x c", "a x d"]), fit_model(documents(spark, learned))).collect()}
+    assert scored[0] > scored[1] + 0.5
 
 
 def test_held_out_texts_score_better_than_by_single_words(spark):
@@ -75,7 +88,7 @@ def test_held_out_texts_score_better_than_by_single_words(spark):
 def test_an_empty_table_and_a_model_of_nothing(spark):
     none = documents(spark, ["x"]).limit(0)
     assert document_scores(none).count() == 0
-    rows = score_texts(documents(spark, ["a b", None]), fit_pairs(none)).collect()
+    rows = score_texts(documents(spark, ["a b", None]), fit_model(none)).collect()
     assert all(np.isfinite(r.score) and r.n_known == 0 for r in rows)
 
 
