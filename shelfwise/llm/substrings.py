@@ -8,9 +8,10 @@ the same symbols the same names without exchanging a dictionary.  Whether two
 symbols meet at some place depends only on the few words around it.  Equal
 passages therefore have equal symbols inside, wherever they stand.
 
-Of the places where high-level symbols meet, the one inside a window whose
-surroundings have the smallest fingerprint marks the window.  Only these anchors are shuffled, about one in twenty
-words.  Where documents share an anchor, equal surroundings settle all its
+Where two high-level symbols meet, their names name the place, and the smallest
+such name inside a window marks the window.  Only these anchors are shuffled,
+about one in twenty words.  Where documents share an anchor, by its symbols and
+the words near it, equal surroundings settle all its
 windows at once; what is left, the ends of repeated passages, is compared window
 by window.
 """
@@ -38,8 +39,8 @@ _FIRST, _SECOND = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUNDS) -> np.ndarray:
-    """Words at which two high-level symbols of a text meet."""
+def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Words at which two high-level symbols of a text meet, and the names of these pairs of symbols."""
     starts = np.arange(len(names))
     for number in range(rounds + 1):
         together = texts[1:] == texts[:-1]
@@ -50,11 +51,14 @@ def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUN
             same = np.concatenate([[False], (names[1:] == names[:-1]) & together, [False]])
             joined = same[1:-1] & ~same[:-2] & ~same[2:]
         pairs = mix(names[:-1] * _FIRST + (names[1:] ^ (names[1:] >> np.uint64(29))) * _SECOND)
+        # The last round's pairs that did not become one symbol name the places between symbols.
+        apart = ~joined & together
+        places, meeting = starts[1:][apart], pairs[apart]
         names[:-1] = np.where(joined, pairs, names[:-1])
         stays = np.ones(len(names), bool)
         stays[1:] = ~joined
         names, starts, texts = names[stays], starts[stays], texts[stays]
-    return starts[1:][texts[1:] == texts[:-1]]
+    return places, meeting
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc, empty: int) -> np.ndarray:
@@ -71,12 +75,12 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     """Anchors of the texts' windows: word, first window, end of the last window, and hashes of near and wide surroundings."""
     counts = np.diff(firsts)
     texts = np.repeat(np.arange(len(counts)), counts)
-    places = meeting_places(hashes.copy(), texts)
-    places = places[(places - REACH >= firsts[texts[places]]) & (places + REACH <= firsts[1:][texts[places]])]
+    places, names = meeting_places(hashes.copy(), texts)
+    within = (places - REACH >= firsts[texts[places]]) & (places + REACH <= firsts[1:][texts[places]])
     rank = np.full(len(hashes), _NONE, np.uint64)
-    rank[places] = np.minimum(span_hashes(hashes, places - REACH, places + REACH), _NONE - np.uint64(1))
+    rank[places[within]] = np.minimum(names[within], _NONE - np.uint64(1))
     inside = window - 2 * REACH + 1
-    # The smallest fingerprint inside each window; 0 where no window starts.
+    # The smallest name inside each window; 0 where no window starts.
     least = np.zeros(len(hashes), np.uint64)
     shifted = _sliding(rank, inside, np.minimum, int(_NONE))[REACH:]
     least[: len(shifted)] = shifted
@@ -92,7 +96,9 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     # Neighbours with the same surroundings stand in a run of equal words: one row says the same of all.
     starts = np.flatnonzero(np.concatenate([[True], (wide[1:] != wide[:-1]) | (text[1:] != text[:-1])])[: len(at)])
     ends = np.append(starts[1:], len(at)) - 1
-    return at[starts], low[starts], high[ends] if len(at) else high, rank[at[starts]], wide[starts]
+    # Symbols may be as short as a word each, so the words around them are part of what documents share.
+    near = mix(rank[at] + span_hashes(hashes, at - REACH, at + REACH) * _SECOND)
+    return at[starts], low[starts], high[ends] if len(at) else high, near[starts], wide[starts]
 
 
 def _anchor_rows(key: str, text: str, window: int):

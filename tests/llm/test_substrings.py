@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfwise.llm.substrings import REACH, document_repeats, find_anchors
+from shelfwise.llm.substrings import REACH, document_repeats, find_anchors, meeting_places
 from shelfwise.llm.words import split_words
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -64,3 +64,15 @@ def test_every_window_has_an_anchor_inside(vocabulary):
         covered[a : b - 49] = True
     for a, b in zip(found.firsts, found.firsts[1:], strict=False):
         assert covered[a : max(a, b - 49)].all()
+
+
+def test_equal_passages_meet_under_the_same_symbol_names():
+    rng = np.random.default_rng(5)
+    words = lambda n: rng.integers(1, 1 << 63, n).astype(np.uint64)
+    passage, found = words(200), []
+    for before in (31, 64):
+        names = np.concatenate([words(before), passage, words(40)])
+        places, meeting = meeting_places(names, np.zeros(len(names), int))
+        inside = (places >= before + REACH) & (places <= before + 200 - REACH)
+        found.append(list(zip(places[inside] - before, meeting[inside], strict=True)))
+    assert found[0] == found[1] and len(set(found[0])) > 50
