@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import path_join
-from . import exact_dedup, ngrams, packing, pieces, quality, secrets, sharding, simhash, substrings, warc
+from . import exact_dedup, negatives, ngrams, packing, pieces, quality, secrets, sharding, simhash, spelling, substrings, warc, winnowing
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's archive record, read back after writing and normalising the archives."""
     return warc.archive_pages(read_table(spark, folder, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, before and after the next document's start replaces its second half."""
+    return winnowing.compare_neighbours(read_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual spelling of every word that all documents together use at least three times."""
+    return spelling.document_variants(read_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the five best positives of every hundredth embedding."""
+    return negatives.embedding_negatives(read_table(spark, folder, "embeddings"))

@@ -61,7 +61,7 @@ def meeting_places(names: np.ndarray, texts: np.ndarray, rounds: int = PAIR_ROUN
     return places, meeting
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc, empty: int) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, best: np.ufunc, empty: int) -> np.ndarray:
     """best(values[i : i + width]) for every i; ``empty`` stands beyond the end."""
     out = np.concatenate([values, np.full(width, empty, values.dtype)])
     size = 1
@@ -82,12 +82,12 @@ def find_anchors(hashes: np.ndarray, firsts: np.ndarray, window: int = WINDOW_WO
     inside = window - 2 * REACH + 1
     # The smallest name inside each window; 0 where no window starts.
     least = np.zeros(len(hashes), np.uint64)
-    shifted = _sliding(rank, inside, np.minimum, int(_NONE))[REACH:]
+    shifted = sliding(rank, inside, np.minimum, int(_NONE))[REACH:]
     least[: len(shifted)] = shifted
     least[np.arange(len(hashes)) + window > firsts[1:][texts]] = 0
     # An anchor is the smallest of some window that starts up to window - REACH words before it.
     behind = np.concatenate([np.zeros(window - REACH, np.uint64), least])
-    chosen = (_sliding(behind, inside, np.maximum, 0)[: len(hashes)] == rank) & (rank != _NONE)
+    chosen = (sliding(behind, inside, np.maximum, 0)[: len(hashes)] == rank) & (rank != _NONE)
     at = np.flatnonzero(chosen)
     text = texts[at]
     low = np.maximum(at - (window - REACH), firsts[text])
