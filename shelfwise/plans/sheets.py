@@ -124,7 +124,7 @@ def typed_sales_rows(sheet_rows: DataFrame) -> DataFrame:
     return typed_rows(sheet_rows, "sales", keep=("workbook", "sheet_name", "row_no"))
 
 
-def _lost_cells(schema) -> F.Column:
+def lost_cells(schema) -> F.Column:
     """Number of a row's non-empty cells that become null when typed."""
     lost = F.lit(0).cast("long")
     for i, field in enumerate(schema.fields):
@@ -140,7 +140,7 @@ def load_report(routed: DataFrame) -> DataFrame:
     """(target_table, workbook, rows_loaded, bad_cells) over the output of ``routed_rows``."""
     lost = F.lit(None).cast("long")
     for table in SHEET_TARGETS:
-        lost = F.when(F.col("target_table") == table, _lost_cells(schemas.LAYER_TABLES[table])).otherwise(lost)
+        lost = F.when(F.col("target_table") == table, lost_cells(schemas.LAYER_TABLES[table])).otherwise(lost)
     return routed.groupBy("target_table", "workbook").agg(
         F.count(F.lit(1)).alias("rows_loaded"), F.sum(lost).alias("bad_cells")
     )

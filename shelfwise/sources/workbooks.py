@@ -30,11 +30,13 @@ NS = {
 # Built-in number formats that show a date, a time or both.
 DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 DAY_FORMAT_IDS = {14, 15, 16, 17}
-EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+# Day 0 of a workbook's dates: most count from 1900, some from 1904.
+EPOCH_1900, EPOCH_1904 = dt.datetime(1899, 12, 30), dt.datetime(1904, 1, 1)
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """The text of a string and its formatted runs, without the phonetic guides beside them."""
+    return "".join(t.text or "" for t in [*node.findall("m:t", NS), *node.findall("m:r/m:t", NS)])
 
 
 def _column_index(ref: str) -> int:
@@ -61,13 +63,13 @@ def _date_styles(zf: zipfile.ZipFile) -> dict[int, bool]:
     return {i: timed[fid] for i, fid in enumerate(formats) if fid in timed}
 
 
-def _serial_text(value: str, timed: bool) -> str:
-    when = EXCEL_EPOCH + dt.timedelta(days=float(value))
+def _serial_text(value: str, timed: bool, epoch: dt.datetime) -> str:
+    when = epoch + dt.timedelta(days=float(value))
     when = when.replace(microsecond=0) if when.microsecond < 500_000 else when.replace(microsecond=0) + dt.timedelta(seconds=1)
     return when.strftime("%Y-%m-%d %H:%M:%S" if timed else "%Y-%m-%d")
 
 
-def _cell_text(c, shared: list[str], dated: dict[int, bool]) -> str:
+def _cell_text(c, shared: list[str], dated: dict[int, bool], epoch: dt.datetime) -> str:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         inline = c.find("m:is", NS)
@@ -81,11 +83,11 @@ def _cell_text(c, shared: list[str], dated: dict[int, bool]) -> str:
         return "TRUE" if v.text == "1" else "FALSE"
     style = int(c.get("s", "0"))
     if kind == "n" and style in dated:
-        return _serial_text(v.text, dated[style])
+        return _serial_text(v.text, dated[style], epoch)
     return v.text
 
 
-def _sheet_rows(stream, shared: list[str], dated: dict[int, bool]):
+def _sheet_rows(stream, shared: list[str], dated: dict[int, bool], epoch: dt.datetime):
     """(row_no, cells) of one worksheet, parsed incrementally; each row is freed once read."""
     row_tag = f"{{{NS['m']}}}row"
     position = 0
@@ -95,7 +97,7 @@ def _sheet_rows(stream, shared: list[str], dated: dict[int, bool]):
         cells: dict[int, str] = {}
         for i, c in enumerate(elem.iter(f"{{{NS['m']}}}c")):
             col = _column_index(c.get("r")) if c.get("r") else i
-            cells[col] = _cell_text(c, shared, dated)
+            cells[col] = _cell_text(c, shared, dated, epoch)
         row_no = int(elem.get("r")) - 1 if elem.get("r") else position
         width = max(cells) + 1 if cells else 0
         yield row_no, [cells.get(i, "") for i in range(width)]
@@ -118,11 +120,14 @@ def decode_workbook(content: bytes):
         except KeyError:
             shared = []
         dated = _date_styles(zf)
+        settings = book.find("m:workbookPr", NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        epoch = EPOCH_1904 if from_1904 else EPOCH_1900
         for sheet in book.iter(f"{{{NS['m']}}}sheet"):
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
             target = target if target.startswith("xl/") else f"xl/{target}"
             with zf.open(target) as stream:
-                for row_no, cells in _sheet_rows(stream, shared, dated):
+                for row_no, cells in _sheet_rows(stream, shared, dated, epoch):
                     yield sheet.get("name"), row_no, cells
 
 

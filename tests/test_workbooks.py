@@ -70,3 +70,17 @@ def test_read_workbooks_keeps_relative_paths(spark, scratch_dir):
     rows = read_workbooks(spark, os.path.join(scratch_dir, "inbox")).collect()
     assert {r.workbook for r in rows} == {"week07/export.xlsx"}
     assert len(rows) == 5 and rows[0].cells == ["activity_day", "product_id", "ordered_units"]
+
+
+def test_dates_from_1904_and_phonetic_guides(scratch_dir):
+    path, other = (os.path.join(scratch_dir, n) for n in ("book.xlsx", "other.xlsx"))
+    build(path)
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(other, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            text = text.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+            text = text.replace("<si><t>n/a</t></si>", '<si><t>東京</t><rPh sb="0" eb="2"><t>トウキョウ</t></rPh></si>')
+            new.writestr(name, text)
+    rows = {row_no: cells for sheet, row_no, cells in decode_workbook(open(other, "rb").read()) if sheet == "Sales"}
+    assert rows[1][0] == "2027-02-16" and rows[3][0] == "2027-02-16 12:00:00"
+    assert rows[0][2] == "ordered_units" and rows[2][2] == "東京"
