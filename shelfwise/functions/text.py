@@ -77,8 +77,8 @@ def category_group(raw_label: Column) -> Column:
 def normalise_stock_text(col: Column) -> Column:
     """Trim spaces at both ends, then every trailing period; null or empty becomes 'Unknown'.
 
-    A space exposed by removing the periods stays, and normalising twice gives
-    the same text as normalising once.
+    A space exposed by removing the periods stays, so ``In stock .`` becomes
+    ``In stock `` with a space at its end.
     """
     stripped = F.rtrim(F.trim(col), F.lit("."))
     return F.when(stripped.isNull() | (stripped == ""), F.lit(UNKNOWN_STOCK)).otherwise(stripped)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import audits, catalogue, cleaning, inbox, marts, merge, pipeline, ranks, reports, sales, sheets
+from .plans import audits, catalogue, cleaning, cube, deliveries, inbox, labels, marts, merge, pipeline, ranks, reports, sales, sheets
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
 from .sources.inbox import decode_files
@@ -454,6 +454,30 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.withColumnRenamed("workbook", "path")
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store units and distinct products for every combination of division, imprint, format and month, and return them."""
+    f = Feeds(spark, folder)
+    path = path_join(dataset_root(spark, folder, "cube"), "totals")
+    cube.write_cube(catalogue.sales_model_wide(f.unit_sales, f.product_metadata, f.asin_lookup, f.price_changes), path)
+    return cube.read_cube(spark, path)
+
+
+def sales_asof_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the latest known rank, category and stock message of its product's listings."""
+    f = Feeds(spark, folder)
+    return marts.sales_asof_snapshot(f.unit_sales, f.asin_lookup, _clean(f))
+
+
+def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Known labels for the scraped category labels that the mapping misses."""
+    return labels.category_suggestions(Feeds(spark, folder).rank_scrapes)
+
+
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the raw tables and the cleaned ranks up to date with the landing folder's new deliveries; report each delivery."""
+    return deliveries.refresh(spark, Feeds(spark, folder).inbox_files, dataset_root(spark, folder, "deliveries"))
+
+
 def sanitize_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each workbook sheet's file-safe dataset name, flagging empty and colliding names."""
     return sheets.sheet_names(Feeds(spark, folder).sheet_rows)

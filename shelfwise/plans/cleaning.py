@@ -29,6 +29,11 @@ def _missing_category():
     return F.col("category").isNull() | (F.col("category") == "")
 
 
+def has_category():
+    """Whether cleaning keeps a raw row."""
+    return ~_missing_category()
+
+
 def drop_copies(raw: DataFrame) -> DataFrame:
     """The raw scrapes without exact copies.
 
@@ -38,11 +43,16 @@ def drop_copies(raw: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("stockmessage", "stock_message").dropDuplicates()
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def clean_distinct(raw: DataFrame, keep=()) -> DataFrame:
+    """Clean raw scrapes that have no exact copies, row by row; ``keep`` names further columns to keep."""
+    return _finish(raw.withColumnRenamed("stockmessage", "stock_message").where(has_category()), keep)
+
+
+def _finish(df: DataFrame, keep=()) -> DataFrame:
     return (
         df.withColumn("stock_message", normalise_stock_text(F.col("stock_message")))
         .withColumn("category", recode_category(replace_category_text(F.col("category"))))
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *keep)
     )
 
 

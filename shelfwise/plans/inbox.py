@@ -29,7 +29,7 @@ def _finished(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FILES).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], FILES)
 
 
-def _quarantine(decoded: DataFrame, rows: DataFrame, routed: DataFrame) -> DataFrame:
+def quarantine(decoded: DataFrame, rows: DataFrame, routed: DataFrame) -> DataFrame:
     """Damaged files, and sheets that feed no table, with the reason."""
     damaged = decoded.where("problem is not null").select("workbook", "sheet_name", F.col("problem").alias("reason"))
     reason = F.when(F.col("status") == "ok", "no such table").otherwise(F.concat("status", F.lit(" name")))
@@ -63,7 +63,7 @@ def load_files(spark: SparkSession, files: DataFrame, kind: str, root: str) -> D
         routed = store(routed_rows(rows).hint("rebalance", "target_table"), "routed")
         for table, schema in schemas.LAYER_TABLES.items():
             store(type_cells(routed.where(F.col("target_table") == table), schema), "raw", table)
-        store(_quarantine(decoded, rows, routed), "quarantine")
+        store(quarantine(decoded, rows, routed), "quarantine")
         store(load_report(routed), "report")
         store(new.coalesce(1), "files")  # one file, so the delivery counts as a whole or not at all
     if not path_exists(spark, path_join(root, "report")):

@@ -51,14 +51,6 @@ def stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path)
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
@@ -66,4 +58,4 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-__all__ = ["file_stream", "write_batch", "stored", "null_safe_equal", "run_to_end"]
+__all__ = ["file_stream", "write_batch", "stored", "run_to_end"]

@@ -9,13 +9,15 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Da
 from .. import schemas
 from ..functions.numeric import floored_mean
 from ..functions.time import instant_as_ntz, ntz_as_instant
+from ..operators.quality import row_hashes
 from ..plans.cleaning import clean_rank_scrapes
 from ..session import path_join
-from .common import file_stream, null_safe_equal, run_to_end, stored, write_batch
+from .common import file_stream, run_to_end, stored, write_batch
 
 RAW_COLUMNS = [f.name for f in schemas.RANK_SCRAPES.fields]
 PARTS = [StructField("scrape_day", DateType(), True), StructField("batch_id", LongType(), True)]
-RAW_STORED = StructType(schemas.RANK_SCRAPES.fields + PARTS)
+HASHES = ["row_hash", "row_hash_2"]
+RAW_STORED = StructType(schemas.RANK_SCRAPES.fields + [StructField(name, LongType(), True) for name in HASHES] + PARTS)
 CLEAN_STORED = StructType(schemas.SALES_RANK.fields + PARTS)
 COUNTS_STORED = StructType(
     [
@@ -31,18 +33,18 @@ COUNTS_STORED = StructType(
 def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, raw_path: str) -> DataFrame:
     """Rows of a micro-batch not seen before: distinct within the batch and absent from earlier batches.
 
-    Only stored rows of the batch's own scrape days and of earlier batch ids
-    are read, so a replayed batch does not see itself and the lookup is
+    Of the stored rows, only the hashes of the batch's own scrape days and of earlier
+    batch ids are read, so a replayed batch does not see itself and the lookup is
     bounded by the days a batch touches.
     """
-    fresh = batch.select(*RAW_COLUMNS).dropDuplicates().withColumn("scrape_day", F.to_date("timestamp"))
+    hashes = [h.alias(name) for h, name in zip(row_hashes(RAW_COLUMNS), HASHES, strict=True)]
+    fresh = batch.select(*RAW_COLUMNS).dropDuplicates().select("*", *hashes, F.to_date("timestamp").alias("scrape_day"))
     earlier = stored(spark, raw_path, RAW_STORED)
     if earlier is None:
         return fresh
     days = [r[0] for r in fresh.select("scrape_day").distinct().collect()]
-    seen = earlier.where(F.col("scrape_day").isin(days) & (F.col("batch_id") < batch_id)).select(*RAW_COLUMNS)
-    seen = seen.alias("seen")
-    return fresh.alias("fresh").join(seen, null_safe_equal(fresh.alias("fresh"), seen, RAW_COLUMNS), "left_anti")
+    seen = earlier.where(F.col("scrape_day").isin(days) & (F.col("batch_id") < batch_id)).select(*HASHES)
+    return fresh.join(seen, HASHES, "left_anti")
 
 
 def ingest_ranks(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import defaultdict
 
 import pytest
 
 from shelfwise import jobs
+from shelfwise.plans.cleaning import clean_rank_scrapes
+from shelfwise.plans.cube import slice_totals
+from shelfwise.plans.marts import sales_asof_snapshot
 
 from .conftest import dirty_set, tables_dir
-from .rows import d, frame
+from .rows import d, frame, rank_row, ts
 
 
 def test_written_reports_hold_what_the_single_reports_return(spark):
@@ -36,3 +41,35 @@ def test_rises_of_products_without_an_isbn_run_over_days(spark):
     sold = [(d(day), n, 100 if (day, n) == (3, 1) else n % 3) for day in (1, 2, 3) for n in range(1, 41)]
     best = jobs.reports.biggest_increase(frame(spark, "unit_sales", sold), products).collect()
     assert [tuple(r) for r in best] == [(d(3), None, 99)]
+
+
+def test_stored_totals_answer_any_slice(spark):
+    folder = tables_dir(dirty_set())
+    cube_rows = jobs.sales_cube(spark, folder).collect()
+    keys = [(r.grouped_by, r.division, r.imprint, r.format, r.month) for r in cube_rows]
+    assert len(set(keys)) == len(keys) and len({r.grouped_by for r in cube_rows}) == 16
+    sales = [r for r in jobs.sales_model_wide(spark, folder).collect()]
+    units = sum(r.ordered_units or 0 for r in sales)
+    for level in {r.grouped_by for r in cube_rows}:
+        assert sum(r.total_units or 0 for r in cube_rows if r.grouped_by == level) == units
+    path = os.path.join(jobs.dataset_root(spark, folder, "cube"), "totals")
+    months = [dt.date(2023, m, 1) for m in (2, 3, 7)]
+    wanted = {"month": months, "division": ["Harbour Lane", None]}
+    got = {r.format: (r.total_units, r.products) for r in slice_totals(spark, path, ["format"], wanted).collect()}
+    groups = defaultdict(list)
+    for r in sales:
+        if r.activity_day.replace(day=1) in months and r.division in ("Harbour Lane", None):
+            groups[r.format].append(r)
+    assert got.keys() == groups.keys() and len(groups) > 2
+    for name, rows in groups.items():
+        assert got[name][0] == sum(r.ordered_units or 0 for r in rows)
+        assert got[name][1] == pytest.approx(len({r.product_id for r in rows}), rel=0.05)
+
+
+def test_a_null_snapshot_value_is_not_filled_from_an_older_one(spark):
+    ranks = frame(spark, "rank_scrapes", [rank_row(ts(1), 5), rank_row(ts(3), None, stock=None), rank_row(ts(3, 9), 1), rank_row(ts(9), 2, asin="B2")])
+    sales = frame(spark, "unit_sales", [(d(n), p, 1) for n, p in ((1, 7), (2, 7), (5, 7), (5, 7), (20, 7), (20, 8))] + [(d(31, 1), 7, 1)])
+    lookup = frame(spark, "asin_lookup", [(7, "B000000001"), (7, "B000000001"), (7, "B2")])
+    found = sales_asof_snapshot(sales, lookup, clean_rank_scrapes(ranks)).orderBy("product_id", "activity_day").collect()
+    assert [(r.sales_rank, r.asin, r.age_days) for r in found] == [
+        (None, None, None), (5, "B000000001", 0), (5, "B000000001", 1), (None, "B000000001", 2), (None, "B000000001", 2), (2, "B2", 11), (None, None, None)]
