@@ -3,6 +3,7 @@
 Texts are equal when they are identical without ASCII white space.  Only small
 columns are shuffled; the texts stay where they are scanned.  Counts combine
 before the shuffle, so a group that holds a third of all rows is no hot key.
+They are stored first, so that all steps together read the texts once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 #: Characters of the normalised text that the second step compares.
 PREFIX_CHARS = 256
 
@@ -31,6 +34,7 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     with it.  A missing key is larger than any other, and is kept only if its group
     has no other key.
     """
+    checkpoint_dir(df.sparkSession)
     plain = without_space(F.col(text))
     rows = df.select(
         F.col(key).alias("_key"),
@@ -38,7 +42,7 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.length(plain).alias("_length"),
         F.xxhash64(F.substring(plain, 1, PREFIX_CHARS)).alias("_prefix"),
         F.sha2(plain, 256).alias("_hash"),
-    )
+    ).checkpoint()
     repeated = F.count("*") > 1
     lengths = rows.groupBy("_length").agg(repeated.alias("_more")).where("_more")
     same_length = rows.join(lengths, "_length", "left_semi")
