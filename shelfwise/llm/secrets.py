@@ -29,6 +29,11 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Runs that may hold an encoded key.
 ENCODED = re.compile(r"([A-Za-z0-9+/_-]{32,})={0,2}")
 _HEX_RUN = re.compile(r"[0-9a-fA-F]{32,}")
+#: Encoded keys that are spread out: over lines of 48 digits or more, or as pairs of hexadecimal digits between colons.
+SPREAD = (
+    re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{48,}+\r?\n[\x20\t]*)+[A-Za-z0-9+/_-]+"),
+    re.compile(r"(?<![0-9a-fA-F:])[0-9a-fA-F]{2}(?::\s{0,99}[0-9a-fA-F]{2}){31,}"),
+)
 #: The middle part of what may be a signed token: encoded text between two dots, with more after it.
 MIDDLE = re.compile(r"\.([A-Za-z0-9+/_-]++)(?=\.[A-Za-z0-9_-])")
 _SIGNATURE = re.compile(r"[A-Za-z0-9_-]+"), re.compile(r"[A-Za-z0-9+/_-]+")
@@ -85,9 +90,10 @@ def is_private_key(data: bytes | memoryview) -> bool:
     if tags[:1] != [_INTEGER] or len(parts[0][1]) != 1:
         return False
     rsa = len(tags) >= 9 and tags[:9] == [_INTEGER] * 9
+    dsa = tags == [_INTEGER] * 6 and parts[0][1] == b"\0" and all(len(number) >= 16 for _, number in parts[1:])
     wrapped = tags[1:3] == [_SEQUENCE, _OCTETS] and bool(der_items(parts[1][1]))
     curve = tags[1:2] == [_OCTETS] and len(parts[0][1]) == 1 and parts[0][1] == b"\1" and len(parts[1][1]) >= 20
-    return rsa or wrapped or curve
+    return rsa or dsa or wrapped or curve
 
 
 def header_start(run: str) -> int | None:
@@ -141,16 +147,24 @@ def key_spans(data: bytes) -> Iterator[tuple[int, int]]:
             yield m.start(), item[2]
 
 
+def inner_keys(data: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in decoded bytes, also of those encoded once more in what decodes to text."""
+    yield from key_spans(data)
+    if data.isascii() or b"PRIVATE KEY-----" in data:
+        yield from private_keys(data.decode("latin-1"))
+
+
 def encoded_keys(run: str) -> Iterator[tuple[int, int]]:
     """Start and end of every private key in a run of base64 or hexadecimal digits, at whichever digit it starts."""
     for shift in range(4):
         whole = len(run) - ((len(run) - shift) % 4 == 1)  # a single last digit holds no byte
-        for start, end in key_spans(decode_base64(run[shift:whole]) or b""):
-            if start % 3 == 0:  # only there does a byte start with a digit
-                yield shift + start // 3 * 4, shift - (-end * 4 // 3)
+        data = decode_base64(run[shift:whole]) or b""
+        for start, end in inner_keys(data):
+            if start % 3 == 0 or data[start] == ord("-"):  # only at every third byte does a digit start one; marks may share it
+                yield shift + start * 4 // 3, shift - (-end * 4 // 3)
     for m in _HEX_RUN.finditer(run):
         for first in (m.start(), m.start() + 1):
-            for start, end in key_spans(bytes.fromhex(run[first : m.end() - (m.end() - first) % 2])):
+            for start, end in inner_keys(bytes.fromhex(run[first : m.end() - (m.end() - first) % 2])):
                 yield first + 2 * start, first + 2 * end
 
 
@@ -160,6 +174,10 @@ def private_keys(text: str) -> list[tuple[int, int]]:
     for m in ENCODED.finditer(text):
         # Padding belongs to a key that ends with the run.
         found += [(m.start() + a, m.end() if b == len(m[1]) else m.start() + b) for a, b in encoded_keys(m[1])]
+    for pattern in SPREAD:
+        for m in pattern.finditer(text):
+            places = [i for i in range(*m.span()) if text[i] != ":" and not text[i].isspace()]
+            found += [(places[a], places[b - 1] + 1) for a, b in encoded_keys("".join(text[i] for i in places))]
     outer: list[tuple[int, int]] = []
     for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
         if not outer or start >= outer[-1][1]:

@@ -106,3 +106,20 @@ def test_redaction_removes_every_secret_and_nothing_else(spark):
     rows = redact_texts(documents(spark, [None, "", text, "plain"])).collect()
     clean = "é before [assign] middle [signed_token] after"
     assert {r.doc_id: (r.text, r.n_chars, r.lang) for r in rows} == {0: (None, None, "en"), 1: ("", 0, "en"), 2: (clean, len(clean), "en"), 3: ("plain", 5, "en")}
+
+
+def test_keys_are_found_in_whatever_encodes_them():
+    dsa = der(0x30, b"\x02\x01\x00" + b"".join(number(i, 40) for i in range(5)))
+    for key in (RSA, WRAPPED, dsa):
+        text = base64.b64encode(key).decode()
+        lines = "\n".join(text[i : i + 64] for i in range(0, len(text), 64))
+        marked = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+        twice = base64.b64encode(marked.encode()).decode()
+        colons = key.hex(":")
+        for found in (marked.strip(), twice, base64.b64encode(twice.encode()).decode(), marked.strip().encode().hex(), lines, colons, colons.upper()):
+            spans = [(a, b) for a, b, kind in find_secrets(f"data {found} end") if kind == "private_key"]
+            # The last digits may stand for the line break after the marks, or be padding.
+            assert len(spans) == 1 and spans[0][0] == 5 and 0 <= 5 + len(found) - spans[0][1] <= 6, (found[:60], spans)
+    noise = random.Random(8)
+    for text in (base64.b64encode(noise.randbytes(900)).decode(), noise.randbytes(300).hex(":"), base64.b64encode(b"plain words, " * 30).decode()):
+        assert kinds(text) == kinds("\n".join(text[i : i + 64] for i in range(0, len(text), 64))) == []
