@@ -89,7 +89,7 @@ def measure(texts: list[bytes]) -> Lines:
     starts, ends = starts[full], ends[full]
     line_words = np.concatenate([first_words[:-1][full], [len(hashes)]])
     line_text = np.searchsorted(found.text_starts, starts, side="right") - 1
-    later, _ = _again(span_hashes(data.astype(np.uint64), starts, ends) ^ salt[line_text])
+    later, _ = _again(found.hashes_of(starts, ends) ^ salt[line_text])
 
     counts = {
         "n_words": found.counts,

@@ -15,9 +15,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Bytes of text that a task handles at once.
 SLICE_BYTES = 2 << 20
+#: From this length on, parts of texts are hashed one by one: long texts can be made up to have equal rolling hashes.
+LONG_BYTES = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -52,7 +55,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of values[start:end] for each pair of a start and an end; equal spans have equal hashes."""
+    """Hash of values[start:end] for each pair of a start and an end; equal spans have equal hashes.
+
+    Spans must be short (see LONG_BYTES), or different ones made up for it get equal hashes.
+    """
     ups, downs = powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * ups[:-1], out=sums[1:])
@@ -82,7 +88,14 @@ class Words:
         return np.frombuffer(self.buffer, np.uint8)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_LETTERS[self.bytes()], self.starts, self.ends)
+        return self.hashes_of(self.starts, self.ends)
+
+    def hashes_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of parts of the buffer."""
+        hashes = span_hashes(_LETTERS[self.bytes()], starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_BYTES):
+            hashes[i] = xxhash.xxh64_intdigest(self.buffer[starts[i] : ends[i]])
+        return hashes
 
 
 def split_words(texts: list[bytes]) -> Words:
