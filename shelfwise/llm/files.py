@@ -32,18 +32,19 @@ def fresh_path(folder: str, kind: str) -> str:
     return f"{folder.rstrip('/')}/{uuid.uuid4().hex}.{kind}"
 
 
-def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
-    """Write arrays of 8-byte and 4-byte numbers one after the other; returns the file's URI."""
+def write_arrays(folder: str, arrays: list[np.ndarray]) -> tuple[str, list[str]]:
+    """Write arrays one after the other, each at a multiple of 8 bytes; returns the file's URI, and type and size of each."""
     uri = fresh_path(folder, "arrays")
     system, path = locate(uri)
     with system.open_output_stream(path) as out:
         for array in arrays:
             out.write(pa.py_buffer(np.ascontiguousarray(array)))
-    return uri
+            out.write(bytes(-array.nbytes % 8))
+    return uri, [f"{array.dtype.str}:{len(array)}" for array in arrays]
 
 
-def map_arrays(uri: str, parts: list[tuple[str, int]]) -> list[np.ndarray]:
-    """Memory-map arrays of the given types and sizes.
+def map_arrays(uri: str, layout: list[str]) -> list[np.ndarray]:
+    """Memory-map the arrays of a file, given their types and sizes.
 
     A file of a local or mounted folder is mapped where it is.  Others are first
     copied to the worker's disk, where the copy vanishes with the mapping.
@@ -57,9 +58,12 @@ def map_arrays(uri: str, parts: list[tuple[str, int]]) -> list[np.ndarray]:
                 out.write(block)
         path = own
     found, at = [], 0
-    for kind, size in parts:
-        found.append(np.memmap(path, kind, "r", at, (size,)) if size else np.zeros(0, kind))
-        at += size * np.dtype(kind).itemsize
+    whole = np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
+    for part in layout:
+        kind, size = part.split(":")
+        end = at + int(size) * np.dtype(kind).itemsize
+        found.append(whole[at:end].view(kind))
+        at = end + -end % 8
     if own:
         os.unlink(own)
     return found

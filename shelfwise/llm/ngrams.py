@@ -1,18 +1,22 @@
 """Language-model scores: an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts the sequences of ``order`` neighbouring words.  Tasks combine their own
-counts first, so a very common sequence travels once a task, in packed arrays of word
-hashes.  The counts are shared out by the last word but one, which all shorter
-sequences with the same end have too, so one merge yields the counts of every
-length.  They are written as arrays sorted by hash to the cluster's shared folder.  Workers memory-map these files
-and look up the words they score; only the list of files passes the driver.
+Spark counts the words first and numbers them, frequent ones low, so that sequences of
+numbers travel in a few bytes.  Tasks then combine their own counts of sequences of
+``order`` words, which are shared out by the last word but one.  All shorter
+sequences with the same end have that word too, so one merge yields the counts of every
+length.  A word that is much more frequent than others has its sequences spread over several parts.
+
+The counts are written as arrays sorted by hash to the cluster's shared folder.
+Workers memory-map these files and look up the words they score; only the list of
+files passes the driver.  A table keeps 32 bits of each hash beside its place in the
+order, so of a thousand million lookups about four take one sequence for another.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -24,173 +28,299 @@ from ..session import checkpoint_dir, path_join
 from .files import map_arrays, write_arrays
 from .words import mix, split_words, text_slices
 
-#: Stand before the first word and after the last; no word's hash is as small.
-BEGIN, END = np.uint64(1), np.uint64(2)
+#: Hash of the end of a text, which counts as a word; no other word's hash is as small.
+END = np.uint64(2)
+#: Numbers that are no word's: what stands before a text, and a word that the model doesn't have.
+BEGIN, UNKNOWN = np.uint64(0), np.uint64((1 << 64) - 1)
 #: Words in the longest sequences that are counted.
 ORDER = 3
-#: Tokens whose sequences a task holds before it sends them on.
+#: Tokens that a task holds before it sends their counts on.
 HELD_TOKENS = 3_000_000
+#: Most files of a model; a part's memory grows with the corpus beyond as many input partitions.
+MOST_PARTS = 1_000
+#: Frequent words that each part of the vocabulary names.
+NAMED = 50
+#: A count of this or more doesn't fit in its byte.
+_WIDE = 255
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
-_BLOBS = "part int, first binary, second binary, seen binary"
 
 
-def token_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the lower-cased texts (words, then an end) with the token before it, and the texts' bounds."""
+def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of the lower-cased texts (words, then an end), and the texts' bounds in them."""
     found = split_words([t.lower() for t in texts])
     hashes = np.maximum(found.hashes(), np.uint64(3))
-    tokens = np.insert(hashes, found.firsts[1:], END)
-    bounds = found.firsts + np.arange(len(texts) + 1)
-    before = np.concatenate([[BEGIN], tokens[:-1]])
-    before[bounds[:-1]] = BEGIN
-    return before, tokens, bounds
+    return np.insert(hashes, found.firsts[1:], END), found.firsts + np.arange(len(texts) + 1)
 
 
-def contexts_of(before: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
+def contexts_of(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     """The ``order`` - 1 tokens before each token, the nearest in the first row; beyond a text's start stands BEGIN."""
-    rows = [before]
-    while len(rows) < order - 1:
+    rows = [tokens]
+    while len(rows) < order:
         further = np.concatenate([[BEGIN], rows[-1][:-1]])
         further[bounds[:-1]] = BEGIN
         rows.append(further)
-    return np.stack(rows)
+    return np.stack(rows[1:])
+
+
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * _PAIR + second)
 
 
 def context_hashes(contexts: np.ndarray) -> np.ndarray:
-    """Hashes of the nearest token, the nearest two and so on; the first is the token itself."""
-    rows = [contexts[0]]
+    """Hashes of the nearest token, the nearest two and so on."""
+    rows = [mix(contexts[0])]
     for further in contexts[1:]:
         rows.append(pair_hash(rows[-1], further))
     return np.stack(rows)
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _PAIR + second)
-
-
-def _sum_equal(keys: tuple[np.ndarray, ...], values: list[np.ndarray]) -> tuple[tuple[np.ndarray, ...], list[np.ndarray]]:
-    """Distinct keys in order, and the values' sums for each."""
+def _sum_equal(keys: list[np.ndarray], values: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct keys in order, and the values' sum for each."""
     order = np.lexsort(keys[::-1])
-    keys = tuple(k[order] for k in keys)
+    keys = [k[order] for k in keys]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
     at = np.flatnonzero(new)
-    return tuple(k[at] for k in keys), [np.add.reduceat(v[order], at) if len(at) else v for v in values]
+    return [k[at] for k in keys], np.add.reduceat(values[order], at) if len(at) else values
 
 
-def _pack(array: np.ndarray) -> bytes:
-    data = array.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers by their first bytes, then their second ones and so on: small numbers take little room."""
+    data = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+def _unpack(data: bytes) -> np.ndarray:
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _blobs(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[list[bytes | int]]:
-    """The rows of ``columns`` by part, packed; the last axis of a column counts its rows."""
+_BLOBS = "part int, columns array<binary>"
+
+
+def _blobs(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row for each part with its share of the columns, packed.  The first column must ascend."""
     order = np.argsort(part, kind="stable")
     bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
     for a, b in zip(bounds, bounds[1:], strict=False):
-        yield [int(part[order[a]]), *(_pack(c[..., order[a:b]]) for c in columns)]
-
-
-def _batch(rows: list[list], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    columns = zip(*rows, strict=True) if rows else [[] for _ in names]
-    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], names=names)
+        first, *others = (c[order[a:b]] for c in columns)
+        data = [_pack(np.diff(first, prepend=first.dtype.type(0))), *map(_pack, others)]
+        yield pa.RecordBatch.from_arrays([pa.array([part[order[a]]], pa.int32()), pa.array([data], pa.list_(pa.binary()))], names=["part", "columns"])
+
+
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    """The columns that several rows of blobs hold."""
+    rows = [[_unpack(c) for c in row] for row in table["columns"].to_pylist() if row]
+    return [np.concatenate([np.cumsum(c, dtype=np.uint64) if not n else c for c in column]) for n, column in enumerate(zip(*rows, strict=True))]
+
+
+def _held(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and bounds of many texts at a time."""
+    tokens, sizes, held = [], [], 0
+    for _, texts in text_slices(batches, text):
+        found, bounds = text_tokens(texts)
+        tokens.append(found)
+        sizes.append(np.diff(bounds))
+        held += len(found)
+        if held >= HELD_TOKENS:
+            yield np.concatenate(tokens), np.cumsum(np.concatenate([[0], *sizes]))
+            tokens, sizes, held = [], [], 0
+    if tokens:
+        yield np.concatenate(tokens), np.cumsum(np.concatenate([[0], *sizes]))
+
+
+def _narrow(counts: np.ndarray) -> list[np.ndarray]:
+    """Counts in a byte each, then the places and values of those that don't fit."""
+    wide = np.flatnonzero(counts >= _WIDE)
+    return [np.minimum(counts, _WIDE).astype(np.uint8), wide.astype(np.uint64), counts[wide].astype(np.uint64)]
+
+
+def _counts(narrow: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    small, places, values = narrow
+    found = small[at].astype(np.int64)
+    wide = np.flatnonzero(found == _WIDE)
+    found[wide] = values[np.searchsorted(places, at[wide].astype(np.uint64))]
+    return found
+
+
+def _table(hashes: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """Distinct hashes with their counts: where each range of hashes starts, 32 bits of each hash, and the counts."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    bits = max(1, len(hashes).bit_length() - 3)
+    starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    rest = (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    return [starts.astype(np.uint64), rest, *(x for c in counts for x in _narrow(c[order]))]
+
+
+def _find(table: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of hashes in a table, and whether they are there."""
+    starts, rest = table[:2]
+    bits = (len(starts) - 1).bit_length() - 1
+    area, own = (wanted >> np.uint64(64 - bits)).astype(np.int64), (wanted << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    low, end = starts[area].astype(np.int64), starts[area + 1].astype(np.int64)
+    high = end
+    if not len(rest):
+        return low, np.zeros(len(wanted), bool)
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = (low + high) // 2
+        less = (low < high) & (rest[np.minimum(middle, len(rest) - 1)] < own)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    place = np.minimum(low, len(rest) - 1)
+    return place, (low < end) & (rest[place] == own)
+
+
+def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(part, kind="stable")
+    bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+    for a, b in zip(bounds, bounds[1:], strict=False):
+        yield int(part[order[a]]), order[a:b]
 
 
-def _parts(words: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(words) % np.uint64(parts)).astype(np.int32)
+@dataclass
+class Vocabulary:
+    """The words' files.  In each part, words have ranks by how often they occur; rank and part together make a word's number."""
 
+    parts: int
+    files: dict[int, tuple[str, list[str]]]
+    tokens: int
+    words: int
+    #: Numbers of frequent words, in order, and over how many parts their sequences are spread.
+    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    spread: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
-def _count_sequences(text: str, parts: int, order: int):
-    names, types = ["part", "first", "second", "seen"], [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    @cached_property
+    def _arrays(self) -> dict[int, list[np.ndarray]]:
+        return {part: map_arrays(*file) for part, file in self.files.items()}
 
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        contexts, tokens = (np.concatenate(x, axis=-1) for x in zip(*held, strict=True))
-        (near, tokens, *far), (seen,) = _sum_equal((contexts[0], tokens, *contexts[1:]), [np.ones(len(tokens), np.uint32)])
-        for row in _blobs(_parts(near, parts), [np.stack([near, *far]), tokens, seen.astype(np.uint32)]):
-            yield _batch([row], names, types)
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of words and how often they occur; unknown ones don't."""
+        words, back = np.unique(hashes, return_inverse=True)
+        numbers, times = np.full(len(words), UNKNOWN), np.zeros(len(words), np.int64)
+        for part, at in _by_part(word_part(words, self.parts)):
+            if part in self._arrays:
+                keys, counts, ranks = self._arrays[part]
+                place = np.minimum(np.searchsorted(keys, words[at]), len(keys) - 1)
+                there = keys[place] == words[at]
+                at, place = at[there], place[there]
+                numbers[at], times[at] = ranks[place].astype(np.uint64) * np.uint64(self.parts) + np.uint64(part + 1), counts[place]
+        return numbers[back], times[back]
+
+    def spread_of(self, near: np.ndarray) -> np.ndarray:
+        """Over how many parts the sequences with a last word but one are spread."""
+        if not len(self.frequent):
+            return np.ones(len(near), np.int64)
+        at = np.minimum(np.searchsorted(self.frequent, near), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == near, self.spread[at], 1)
+
+    def sequence_part(self, near: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        step = mix(tokens) % self.spread_of(near).astype(np.uint64)
+        return ((mix(near) % np.uint64(self.parts) + step) % np.uint64(self.parts)).astype(np.int32)
+
+
+def word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(parts)).astype(np.int32)
+
+
+def number_words(df: DataFrame, text: str, parts: int, folder: str) -> Vocabulary:
+    """Count all words of ``df`` and give them numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _ in _held(batches, text):
+            words, times = np.unique(tokens, return_counts=True)
+            yield from _blobs(word_part(words, parts), [words, times])
+
+    def write(table: pa.Table) -> pa.Table:
+        (words,), times = _sum_equal(*(lambda w, t: ([w], t.astype(np.int64)))(*_columns(table)))
+        part, order = table["part"][0].as_py(), np.argsort(-times, kind="stable")
+        ranks = np.empty(len(words), np.uint64)
+        ranks[order] = np.arange(len(words), dtype=np.uint64)
+        file, layout = write_arrays(folder, [words, times, ranks.astype(np.uint32) if len(words) < 1 << 32 else ranks])
+        row = {"part": part, "file": file, "layout": layout, "total": int(times.sum()), "words": len(words), "most": times[order[:NAMED]].tolist()}
+        return pa.Table.from_pylist([row], pa.schema([("part", pa.int32()), ("file", pa.string()), ("layout", pa.list_(pa.string())),
+                                                      ("total", pa.int64()), ("words", pa.int64()), ("most", pa.list_(pa.int64()))]))
+
+    fields = "part int, file string, layout array<string>, total bigint, words bigint, most array<bigint>"
+    rows = df.select(text).mapInArrow(count, _BLOBS).groupBy("part").applyInArrow(write, fields).collect()
+    total = sum(r.total for r in rows)
+    # A word with more than half a part's share of all tokens is spread over so many parts that each gets about half a share.
+    often = sorted((rank * parts + r.part + 1, min(parts, -(-2 * times * parts // total))) for r in rows for rank, times in enumerate(r.most))
+    often = [(number, spread) for number, spread in often if spread > 1]
+    frequent, spread = np.array([n for n, _ in often], np.uint64), np.array([s for _, s in often], np.int64)
+    return Vocabulary(parts, {r.part: (r.file, r.layout) for r in rows}, total, sum(r.words for r in rows), frequent, spread)
+
+
+def _count_sequences(text: str, vocabulary: Vocabulary, order: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for _, texts in text_slices(batches, text):
-            before, tokens, bounds = token_pairs(texts)
-            held.append((contexts_of(before, bounds, order), tokens))
-            size += len(tokens)
-            if size >= HELD_TOKENS:
-                yield from flush(held)
-                held, size = [], 0
-        if held:
-            yield from flush(held)
+        for hashes, bounds in _held(batches, text):
+            tokens, _ = vocabulary.look_up(hashes)
+            near, *far = contexts_of(tokens, bounds, order)
+            (near, tokens, *far), seen = _sum_equal([near, tokens, *far], np.ones(len(tokens), np.int64))
+            yield from _blobs(vocabulary.sequence_part(near, tokens), [near, tokens, *far, seen])
 
     return run
 
 
-def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([_unpack(x, kind) for x in column.to_pylist()])
-
-
 def _levels(counts: np.ndarray) -> np.ndarray:
     """How many counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
 
 
-_FILES = "part int, file string, sizes array<bigint>, levels array<bigint>, total bigint"
-
-
-def _write_sequences(folder: str, parts: int, order: int):
-    """Merge the sequences of a part and write the counts of every length from pairs on.
+def _write_sequences(folder: str, vocabulary: Vocabulary, order: int):
+    """Merge the sequences of a part and write tables for every length from ``order`` down to pairs.
 
-    Of shorter sequences it counts how many tokens they follow.  The rows returned do so for single words.
+    Of shorter sequences it counts how many words they follow; those that start a
+    text follow none and keep their own counts.  What comes back says, by parts of the
+    vocabulary, how many words each word follows.
     """
-    names = ["part", "first", "second", "seen", "own", "file", "sizes", "levels", "total"]
-    longs = pa.list_(pa.int64())
-    types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.string(), longs, longs, pa.int64()]
+    schema = pa.schema([("part", pa.int32()), ("columns", pa.list_(pa.binary())), ("own", pa.int32()), ("file", pa.string()), ("layout", pa.list_(pa.string())), ("levels", pa.list_(pa.int64()))])
 
     def run(table: pa.Table) -> pa.Table:
-        contexts = np.concatenate([_unpack(x, np.uint64).reshape(order - 1, -1) for x in table["first"].to_pylist()], axis=1)
-        hashes, tokens = context_hashes(contexts), _join(table["second"], np.uint64)
-        del contexts
-        seen = _join(table["seen"], np.uint32).astype(np.int64)
-        total = int(seen.sum())
-        (words,), (times,) = _sum_equal((tokens,), [seen])
-        # Arrays of 8-byte numbers come first in the file, so that all stay aligned.
-        wide, narrow, sizes, levels = [], [], [], []
+        near, tokens, *far, seen = _columns(table)
+        contexts, seen = np.stack([near, *far]), seen.astype(np.int64)
+        hashes, starts = context_hashes(contexts), (contexts == BEGIN).sum(axis=0)
+        spread = vocabulary.spread_of(near) > 1
+        del contexts, near, far
+        arrays, levels = [], []
         while len(hashes):
             by = np.lexsort((tokens, hashes[-1]))
-            hashes, tokens, seen = hashes[:, by], tokens[by], seen[by]
+            hashes, tokens, seen, starts, spread = hashes[:, by], tokens[by], seen[by], starts[by], spread[by]
             at = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (hashes[-1, 1:] != hashes[-1, :-1])]))
-            hashes, tokens, seen = hashes[:, at], tokens[at], np.add.reduceat(seen, at)
-            context = hashes[-1]
-            at = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-            all_seen, *follow = (np.add.reduceat(x, at, dtype=np.int64) for x in (seen, seen == 1, seen == 2, seen > 2))
-            own = pair_hash(context, tokens)
-            by = np.argsort(own)
-            wide += [own[by], context[at], all_seen]
-            narrow += [seen[by].astype(np.uint32), *(x.astype(np.uint32) for x in follow)]
-            sizes += [len(own), len(at)]
-            levels += _levels(seen).tolist()
-            hashes, seen = hashes[:-1], np.ones(len(tokens), np.int64)
-        _, (firsts,) = _sum_equal((tokens,), [seen])
-        own = [table["part"][0].as_py(), write_arrays(folder, wide + narrow), sizes, levels, total]
-        rows = [[*row, *own] for row in _blobs(_parts(words, parts), [words, firsts, times])]
-        return pa.Table.from_batches([_batch(rows, names, types)])
-
-    return run, f"{_BLOBS}, own int, file string, sizes array<bigint>, levels array<bigint>, total bigint"
-
-
-def _write_words(folder: str):
-    """Merge the counts of a part's words and write them."""
-    longs = pa.list_(pa.int64())
+            hashes, tokens, seen, starts, spread = hashes[:, at], tokens[at], np.add.reduceat(seen, at), starts[at], spread[at]
+            real = np.flatnonzero(starts < 2)  # one begin is enough
+            context, counts = hashes[-1, real], seen[real]
+            at = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])[: len(real)])
+            follow = [np.add.reduceat(x, at, dtype=np.int64) if len(at) else at for x in (counts, counts == 1, counts == 2, counts > 2)]
+            # A context that was seen once needs no entry, unless other parts have it too.
+            kept = (follow[0] > 1) | spread[real][at]
+            arrays += _table(pair_hash(context, tokens[real]), counts) + _table(context[at][kept], *(x[kept] for x in follow))
+            levels += _levels(counts).tolist()
+            starts = np.maximum(starts - 1, 0)
+            hashes, seen = hashes[:-1], np.where(starts > 0, seen, 1)
+        (tokens,), firsts = _sum_equal([tokens], np.ones(len(tokens), np.int64))
+        file, layout = write_arrays(folder, arrays)
+        ranks, part = (tokens - np.uint64(1)) // np.uint64(vocabulary.parts), (tokens - np.uint64(1)) % np.uint64(vocabulary.parts)
+        sent = pa.Table.from_batches(list(_blobs(part.astype(np.int32), [ranks, firsts]))).to_pylist()
+        return pa.Table.from_pylist([*sent, {"own": table["part"][0].as_py(), "file": file, "layout": layout, "levels": levels}], schema)
+
+    return run, f"{_BLOBS}, own int, file string, layout array<string>, levels array<bigint>"
+
+
+def _write_firsts(folder: str):
+    """By rank, how many words each word of a part of the vocabulary follows."""
 
     def run(table: pa.Table) -> pa.Table:
-        values = [_join(table[name], np.int64) for name in ("second", "seen")]
-        (words,), (firsts, times) = _sum_equal((_join(table["first"], np.uint64),), values)
-        row = [table["part"][0].as_py(), write_arrays(folder, [words, firsts, times]), [len(words)], _levels(firsts).tolist(), int(firsts.sum())]
-        return pa.Table.from_batches([_batch([row], ["part", "file", "sizes", "levels", "total"], [pa.int32(), pa.string(), longs, longs, pa.int64()])])
+        ranks, counts = _columns(table)
+        firsts = np.zeros(int(ranks.max()) + 1, np.int64)
+        np.add.at(firsts, ranks.astype(np.int64), counts.astype(np.int64))
+        file, layout = write_arrays(folder, _narrow(firsts))
+        row = {"own": table["part"][0].as_py(), "file": file, "layout": layout, "levels": [*_levels(firsts).tolist(), int(firsts.sum())]}
+        return pa.Table.from_pylist([row], pa.schema([("own", pa.int32()), ("file", pa.string()), ("layout", pa.list_(pa.string())), ("levels", pa.list_(pa.int64()))]))
 
-    return run
+    return run, "own int, file string, layout array<string>, levels array<bigint>"
 
 
 def discounts(levels: np.ndarray) -> np.ndarray:
@@ -205,13 +335,6 @@ def discounts(levels: np.ndarray) -> np.ndarray:
     return np.array([0, *np.clip(found, 0.05, [1, 2, 3])])
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of sorted ``wanted`` values in sorted ``keys``, and whether they are there."""
-    at = np.searchsorted(keys, wanted)
-    at[at == len(keys)] = 0
-    return at, (keys[at] == wanted) if len(keys) else np.zeros(len(wanted), bool)
-
-
 @dataclass
 class SequenceModel:
     """The model's files and totals.  Workers map the files when they first score a text.
@@ -220,114 +343,108 @@ class SequenceModel:
     """
 
     order: int
-    parts: int
-    files: dict[int, tuple[str, list[int]]]
-    word_files: dict[int, tuple[str, list[int]]]
+    vocabulary: Vocabulary
+    files: dict[int, tuple[str, list[str]]]
+    first_files: dict[int, tuple[str, list[str]]]
     levels: np.ndarray
     word_levels: np.ndarray
-    tokens: int
     pairs: int
-    words: int
 
     @cached_property
     def _sequences(self) -> dict[int, list[list[np.ndarray]]]:
-        """By part and length: hashes of sequences and of contexts, the contexts' totals, and the narrow counts of both."""
-        found = {}
-        for part, (file, sizes) in self.files.items():
-            lengths = list(zip(sizes[::2], sizes[1::2], strict=True))
-            wide = [x for (own, n) in lengths for x in (("u8", own), ("u8", n), ("i8", n))]
-            narrow = [x for (own, n) in lengths for x in (("u4", own), *[("u4", n)] * 3)]
-            arrays = map_arrays(file, wide + narrow)
-            found[part] = [arrays[3 * i : 3 * i + 3] + arrays[len(wide) + 4 * i :][:4] for i in range(len(lengths))]
-        return found
+        """By part and length, the arrays of both tables: 5 for the sequences and 14 for their contexts."""
+        mapped = {part: map_arrays(*file) for part, file in self.files.items()}
+        return {part: [arrays[i : i + 19] for i in range(0, len(arrays), 19)] for part, arrays in mapped.items()}
 
     @cached_property
-    def _words(self) -> dict[int, list[np.ndarray]]:
-        return {part: map_arrays(file, [("u8", sizes[0]), ("i8", sizes[0]), ("i8", sizes[0])]) for part, (file, sizes) in self.word_files.items()}
+    def _firsts(self) -> dict[int, list[np.ndarray]]:
+        return {part: map_arrays(*file) for part, file in self.first_files.items()}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
 
-    def _by_part(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        part = _parts(words, self.parts)
-        order = np.argsort(part, kind="stable")
-        bounds = np.searchsorted(part[order], np.arange(self.parts + 1))
-        for number, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            if a < b:
-                yield number, order[a:b]
-
-    def word_counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For distinct sorted words: how many words they follow, and how often they occur."""
-        firsts, times = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        for part, at in self._by_part(words):
-            if part in self._words:
-                keys, *values = self._words[part]
-                place, there = _find(keys, words[at])
-                for out, value in zip((firsts, times), values, strict=True):
-                    out[at[there]] = value[place[there]]
-        return firsts, times
-
-    def log10(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each token after those before it (see contexts_of), and the token's own count."""
-        words, word = np.unique(tokens, return_inverse=True)
-        firsts, times = self.word_counts(words)
-        less = discounts(self.word_levels)
-        rest = self.word_levels[:2] @ less[1:3] + (self.words - self.word_levels[:2].sum()) * less[3]
-        chance = (firsts - less[np.minimum(firsts, 3)] + rest / (self.words + 1)) / max(self.pairs, 1)
-        chance = chance[word] if self.pairs else np.ones(len(tokens))
-        for length, hashes in enumerate(context_hashes(before), 2):
-            chance = self._longer(self.order - length, hashes, before[0], tokens, chance)
-        return np.log10(chance), times[word]
-
-    def _longer(self, level: int, hashes: np.ndarray, near: np.ndarray, tokens: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Probability of each token after its context of some length, from that after the context one shorter."""
-        less = discounts(self.levels[level])
-        own, one, place_own = np.unique(pair_hash(hashes, tokens), return_index=True, return_inverse=True)
-        contexts, first, context = np.unique(hashes, return_index=True, return_inverse=True)
-        seen, follow = np.zeros(len(own), np.int64), np.zeros((4, len(contexts)), np.int64)
-        for part, at in self._by_part(near[one]):
+    def word_chance(self, tokens: np.ndarray) -> np.ndarray:
+        """Probability of each word by itself: by how many words it follows, with a share for unknown ones."""
+        if not self.pairs:
+            return np.ones(len(tokens))
+        firsts = np.zeros(len(tokens), np.int64)
+        known = np.flatnonzero(tokens != UNKNOWN)
+        parts = np.uint64(self.vocabulary.parts)
+        for part, at in _by_part(((tokens[known] - np.uint64(1)) % parts).astype(np.int32)):
+            firsts[known[at]] = _counts(self._firsts[part], ((tokens[known[at]] - np.uint64(1)) // parts).astype(np.int64))
+        less, words = discounts(self.word_levels), self.vocabulary.words
+        rest = self.word_levels[:2] @ less[1:3] + (words - self.word_levels[:2].sum()) * less[3]
+        return (firsts - less[np.minimum(firsts, 3)] + rest / (words + 1)) / self.pairs
+
+    def log10(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log10 probability of each token of the texts after those before it, and the token's own count."""
+        tokens, times = self.vocabulary.look_up(hashes)
+        contexts = contexts_of(tokens, bounds, self.order)
+        chance, known = self.word_chance(tokens), tokens != UNKNOWN
+        place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+        for length, context in enumerate(context_hashes(contexts), 2):
+            # A context is in the model if the sequence up to the token before is; a begin always is.
+            there = np.concatenate([[True], known[:-1]]) | (place == 0)
+            at = np.flatnonzero(there & (place >= length - 2)) if self.pairs else place[:0]
+            known = np.zeros(len(tokens), bool)
+            chance[at], known[at] = self._longer(self.order - length, context[at], contexts[0, at], tokens[at], chance[at])
+        return np.log10(chance), times
+
+    def _longer(self, level: int, context: np.ndarray, near: np.ndarray, tokens: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each token after a context that is in the model, from that after the context one shorter; and whether both were seen together."""
+        less, vocabulary = discounts(self.levels[level]), self.vocabulary
+        seen = np.zeros(len(tokens), np.int64)
+        own = pair_hash(context, tokens)
+        for part, at in _by_part(vocabulary.sequence_part(near, tokens)):
             if part in self._sequences:
-                keys, _, _, counts, *_ = self._sequences[part][level]
-                place, there = _find(keys, own[at])
-                seen[at[there]] = counts[place[there]]
-        for part, at in self._by_part(near[first]):
-            if part in self._sequences:
-                _, keys, total, _, *values = self._sequences[part][level]
-                place, there = _find(keys, contexts[at])
-                for out, value in zip(follow, [total, *values], strict=True):
-                    out[at[there]] = value[place[there]]
-        total = np.maximum(follow[0], 1)[context]
-        share = np.where(follow[0] > 0, less[1:] @ follow[1:], 1)[context] / total
-        seen = seen[place_own]
-        return (seen - less[np.minimum(seen, 3)]) / total + share * lower
+                table = self._sequences[part][level][:5]
+                place, there = _find(table, own[at])
+                seen[at[there]] = _counts(table[2:], place[there])
+        contexts, first, back = np.unique(context, return_index=True, return_inverse=True)
+        follow, near = np.zeros((4, len(contexts)), np.int64), near[first]
+        spread, base = vocabulary.spread_of(near), (mix(near) % np.uint64(vocabulary.parts)).astype(np.int64)
+        for step in range(int(spread.max(initial=0))):
+            wide = np.flatnonzero(spread > step)
+            for part, at in _by_part(((base[wide] + step) % vocabulary.parts).astype(np.int32)):
+                if part in self._sequences:
+                    table = self._sequences[part][level][5:]
+                    place, there = _find(table, contexts[wide[at]])
+                    for n in range(4):
+                        follow[n, wide[at[there]]] += _counts(table[2 + 3 * n : 5 + 3 * n], place[there])
+        once = follow[0] == 0
+        follow[:2, once] = 1
+        total, share = follow[0][back], (less[1:] @ follow[1:] / follow[0])[back]
+        return (seen - less[np.minimum(seen, 3)]) / total + share * lower, seen > 0
 
 
 def fit_model(df: DataFrame, text: str = "text", parts: int | None = None, order: int = ORDER) -> SequenceModel:
     """Count all texts of ``df`` into a model of sequences of up to ``order`` words; a missing text counts as an end only.
 
-    ``parts`` files hold the counts; by default there are as many as the input has partitions.
+    ``parts`` files hold the counts; by default there are as many as the input has partitions, up to MOST_PARTS.
+    Repeated rows count each time; other columns are ignored.
     """
     if order < 2:
         raise ValueError("sequences must have two words at least")
     spark = df.sparkSession
-    parts = parts or max(4, df.rdd.getNumPartitions())
+    parts = parts or min(max(4, df.rdd.getNumPartitions()), MOST_PARTS)
     folder = path_join(checkpoint_dir(spark), f"sequences-{uuid.uuid4().hex}")
-    counted = df.select(text).mapInArrow(_count_sequences(text, parts, order), _BLOBS)
-    merge, fields = _write_sequences(folder, parts, order)
+    vocabulary = number_words(df, text, parts, folder)
+    merge, fields = _write_sequences(folder, vocabulary, order)
+    counted = df.select(text).mapInArrow(_count_sequences(text, vocabulary, order), _BLOBS)
     merged = counted.groupBy("part").applyInArrow(merge, fields).checkpoint()
-    files = merged.select("own", "file", "sizes", "levels", "total").distinct().collect()
-    words = merged.select("part", "first", "second", "seen").groupBy("part").applyInArrow(_write_words(folder), _FILES).collect()
-    levels = lambda rows, lengths: np.sum([r.levels for r in rows] or [[0] * 4 * lengths], axis=0, dtype=np.int64)
+    files = merged.where("file is not null").select("own", "file", "layout", "levels").collect()
+    write, fields = _write_firsts(folder)
+    firsts = merged.where("file is null").select("part", "columns").groupBy("part").applyInArrow(write, fields).collect()
+    add = lambda rows, size: np.sum([r.levels for r in rows] or [[0] * size], axis=0, dtype=np.int64)
+    *word_levels, pairs = add(firsts, 5)
     return SequenceModel(
         order,
-        parts,
-        {r.own: (r.file, r.sizes) for r in files},
-        {r.part: (r.file, r.sizes) for r in words},
-        levels(files, order - 1).reshape(order - 1, 4),
-        levels(words, 1),
-        sum(r.total for r in files),
-        sum(r.total for r in words),
-        sum(r.sizes[0] for r in words),
+        vocabulary,
+        {r.own: (r.file, r.layout) for r in files},
+        {r.own: (r.file, r.layout) for r in firsts},
+        add(files, 4 * (order - 1)).reshape(order - 1, 4),
+        np.array(word_levels),
+        int(pairs),
     )
 
 
@@ -335,14 +452,15 @@ def score_texts(df: DataFrame, model: SequenceModel, key: str = "doc_id", text:
     """Log10 probability of every row's text, end included, under the model and under single words' smoothed shares.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens in the model), ``base_score`` and ``score``.
-    A missing text is empty and still has its end to score.
+    A missing text is empty and still has its end to score.  Rows with repeated or missing keys are scored like others.
     """
+    size = model.vocabulary.tokens + smoothing * (model.vocabulary.words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, text):
-            before, tokens, bounds = token_pairs(texts)
-            logs, times = model.log10(contexts_of(before, bounds, model.order), tokens)
-            base = np.log10((times + smoothing) / (model.tokens + smoothing * (model.words + 1)))
+            tokens, bounds = text_tokens(texts)
+            logs, times = model.log10(tokens, bounds)
+            base = np.log10((times + smoothing) / size)
             sums = lambda x, bounds=bounds: np.add.reduceat(x, bounds[:-1])
             columns = {"n_tokens": np.diff(bounds), "n_known": sums((times > 0).astype(np.int64)), "base_score": sums(base), "score": sums(logs)}
             yield pa.RecordBatch.from_pydict({key: rows.column(key), **{k: pa.array(v) for k, v in columns.items()}})
@@ -360,6 +478,5 @@ def document_scores(documents: DataFrame) -> DataFrame:
     """Scores of all documents, learned from those that aren't held out."""
     model = fit_model(documents.where(~held_out()))
     scored = score_texts(documents, model)
-    return scored.select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
-    )
+    tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.llm.ngrams import document_scores, fit_model, score_texts, token_pairs
+from shelfwise.llm.ngrams import _counts, _find, _table, contexts_of, document_scores, fit_model, score_texts, text_tokens
 from tests.conftest import tables_dir
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -20,11 +20,17 @@ def tokens(text: str | None) -> list[str]:
 
 
 def slow_model(texts: list[str | None], order: int):
-    """Probability of a word after others, straight from the formulas."""
-    padded = [["<s>"] * (order - 1) + tokens(t) for t in texts]
-    counts = {order: Counter(tuple(t[i - order + 1 : i + 1]) for t in padded for i in range(order - 1, len(t)))}
+    """Probability of a word after others, straight from the published formulas.
+
+    Below the highest order, a sequence counts as often as there are different words before it; one that
+    starts a text has none before it and keeps its own count.
+    """
+    padded = [["<s>", *tokens(t)] for t in texts]
+    raw = {n: Counter(tuple(t[i : i + n]) for t in padded for i in range(len(t) - n + 1)) for n in range(1, order + 1)}
+    counts = {order: raw[order]}
     for n in range(order - 1, 0, -1):
-        counts[n] = Counter(g[1:] for g in counts[n + 1])
+        counts[n] = Counter(g[1:] for g in raw[n + 1])
+        counts[n].update({g: c for g, c in raw[n].items() if g[0] == "<s>" and n > 1})
 
     def discount(counts):
         n = [0, *(sum(c == k for c in counts) for k in (1, 2, 3, 4))]
@@ -65,12 +71,12 @@ def test_scores_match_the_formulas(spark, vocabulary, order):
     total = sum(count.values())
     for i, text in enumerate(texts):
         own = tokens(text)
-        padded = ["<s>"] * (order - 1) + own
-        assert got[i].score == pytest.approx(sum(math.log10(probability(tuple(padded[k : k + order - 1]), w)) for k, w in enumerate(own)))
+        padded = ["<s>", *own]
+        assert got[i].score == pytest.approx(sum(math.log10(probability(tuple(padded[max(k + 2 - order, 0) : k + 1]), w)) for k, w in enumerate(own)))
         assert got[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in own))
         assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(w in count for w in own))
-    for a in ("<s>", "w1", "never seen"):
-        assert sum(probability((a,) * (order - 1), b) for b in [*words, "unknown"]) == pytest.approx(1)
+    for before in (("<s>",), ("<s>", "w1")[: order - 1], ("w1",) * (order - 1), ("never seen",) * (order - 1)):
+        assert sum(probability(before, b) for b in [*words, "unknown"]) == pytest.approx(1)
 
 
 def test_scores_depend_on_more_than_the_word_before(spark):
@@ -92,7 +98,25 @@ def test_an_empty_table_and_a_model_of_nothing(spark):
     assert all(np.isfinite(r.score) and r.n_known == 0 for r in rows)
 
 
-def test_pairs_stay_within_their_texts():
-    before, after, bounds = token_pairs([b"a b", b"", b"B"])
-    assert bounds.tolist() == [0, 3, 4, 6]
-    assert before.tolist() == [1, after[0], after[1], 1, 1, after[1]] and after[[2, 3, 5]].tolist() == [2, 2, 2]
+def test_contexts_stay_within_their_texts():
+    hashes, bounds = text_tokens([b"a b", b"", b"B"])
+    assert bounds.tolist() == [0, 3, 4, 6] and hashes[1] == hashes[4] and hashes[[2, 3, 5]].tolist() == [2, 2, 2]
+    assert contexts_of(np.arange(1, 7, dtype=np.uint64), bounds, 3).tolist() == [[0, 1, 2, 0, 0, 5], [0, 0, 1, 0, 0, 0]]
+
+
+def test_sequences_of_a_frequent_word_are_spread(spark):
+    texts = [" ".join(f"the w{n * 37 % 900}" for n in range(i, i + 200)) for i in range(0, 2000, 50)]
+    one, many = (fit_model(documents(spark, texts), parts=parts) for parts in (1, 40))
+    assert not len(one.vocabulary.frequent) and many.vocabulary.spread.max() == 40
+    scores = [{r.doc_id: round(r.score, 6) for r in score_texts(documents(spark, [*texts, "the new w1"]), m).collect()} for m in (one, many)]
+    assert scores[0] == scores[1]
+
+
+def test_tables_find_what_they_hold():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 7, 8, 5_000):
+        hashes, counts = np.unique(rng.integers(0, 2**64, size, np.uint64)), rng.integers(1, 600, size)
+        table = _table(hashes, counts[: len(hashes)])
+        place, there = _find(table, hashes)
+        assert there.all() and _counts(table[2:], place).tolist() == counts[: len(hashes)].tolist()
+        assert not _find(table, rng.integers(0, 2**64, 500, np.uint64))[1].any()
