@@ -58,7 +58,7 @@ def map_arrays(uri: str, layout: list[str]) -> list[np.ndarray]:
                 out.write(block)
         path = own
     found, at = [], 0
-    whole = np.memmap(path, np.uint8, "r") if os.path.getsize(path) else np.zeros(0, np.uint8)
+    whole = np.asarray(np.memmap(path, np.uint8, "r")) if os.path.getsize(path) else np.zeros(0, np.uint8)
     for part in layout:
         kind, size = part.split(":")
         end = at + int(size) * np.dtype(kind).itemsize

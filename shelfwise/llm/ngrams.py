@@ -171,7 +171,7 @@ def _find(table: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part.astype(np.uint16), kind="stable")  # numbers this short are sorted by counting
     bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
     for a, b in zip(bounds, bounds[1:], strict=False):
         yield int(part[order[a]]), order[a:b]
@@ -426,6 +426,8 @@ def fit_model(df: DataFrame, text: str = "text", parts: int | None = None, order
     if order < 2:
         raise ValueError("sequences must have two words at least")
     spark = df.sparkSession
+    if parts and parts > 1 << 16:
+        raise ValueError("a model can't have more than 65,536 parts")
     parts = parts or min(max(4, df.rdd.getNumPartitions()), MOST_PARTS)
     folder = path_join(checkpoint_dir(spark), f"sequences-{uuid.uuid4().hex}")
     vocabulary = number_words(df, text, parts, folder)
