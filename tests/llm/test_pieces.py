@@ -21,18 +21,28 @@ def strings(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 40])
-def test_scan_gives_the_librarys_ids(chunk):
-    tokenizer, library = PieceTokenizer(MODEL, chunk), SentencePieceProcessor(model_file=MODEL)
-    for text in [*strings(chunk), "internationalization" * 9, "x" * 100, "notwithstanding" * 5]:
-        text = text.replace(" ", "") if len(text) % 2 else text
-        assert tokenizer.encode(text).tolist() == library.encode(text), text
+def test_scan_gives_the_librarys_ids(spark, chunk):
+    library = SentencePieceProcessor(model_file=MODEL)
+    texts = [*strings(chunk), "internationalization" * 9, "x" * 100, "notwithstanding" * 5, prose(60, chunk), "  two   spaces  ", " ", "a▁b " * 9]
+    texts = [text.replace(" ", "") if len(text) % 3 == 0 else text for text in texts]
+    got = {r.doc_id: r for r in encode_pieces(documents(spark, texts), MODEL, chunk=chunk).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].ids == library.encode(text) and got[i].round_trip, text
+
+
+def test_long_prose_is_encoded_in_chunks(spark):
+    library = SentencePieceProcessor(model_file=MODEL)
+    texts = [prose(20_000, 5), prose(9_000, 6).replace(" ", "\n", 50), "x" * 45_000]
+    got = {r.doc_id: r.ids for r in encode_pieces(documents(spark, [*texts, *texts]), MODEL).collect()}
+    assert got == {i: library.encode(t) for i, t in enumerate([*texts, *texts])}
 
 
 def test_transfers_combine_in_any_order():
-    text = " " + "recompressionsandinternationally" * 2
-    tokenizer = PieceTokenizer(MODEL, 10)
-    a, b, c = (tokenizer.transfer(text, i, j) for i, j in ((0, 20), (20, 40), (40, len(text))))
-    second, third = tokenizer.entries(text, 20), tokenizer.entries(text, 40)
+    text = " " + "recompressions and internationally" * 2
+    tokenizer = PieceTokenizer(MODEL)
+    cuts = [(0, 9), (9, 40), (40, len(text))]
+    a, b, c = (tokenizer.transfer(text, i, j) for i, j in cuts)
+    second, third = ([(end - at, piece) for end, piece in tokenizer.entries(text, at)] for at in (9, 40))
     assert combine(combine(a, b, second), c, third) == combine(a, combine(b, c, third), second)
     assert len(combine(combine(a, b, second), c, third)) == 1
 
