@@ -36,6 +36,8 @@ BEGIN, UNKNOWN = np.uint64(0), np.uint64((1 << 64) - 1)
 ORDER = 3
 #: Tokens that a task holds before it sends their counts on.
 HELD_TOKENS = 3_000_000
+#: Bytes of text handled at once; each time, every part of the model is opened.
+SLICE_BYTES = 2 << 20
 #: Most files of a model; a part's memory grows with the corpus beyond as many input partitions.
 MOST_PARTS = 1_000
 #: Frequent words that each part of the vocabulary names.
@@ -117,7 +119,7 @@ def _columns(table: pa.Table) -> list[np.ndarray]:
 def _held(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Tokens and bounds of many texts at a time."""
     tokens, sizes, held = [], [], 0
-    for _, texts in text_slices(batches, text):
+    for _, texts in text_slices(batches, text, SLICE_BYTES):
         found, bounds = text_tokens(texts)
         tokens.append(found)
         sizes.append(np.diff(bounds))
@@ -459,7 +461,7 @@ def score_texts(df: DataFrame, model: SequenceModel, key: str = "doc_id", text:
     size = model.vocabulary.tokens + smoothing * (model.vocabulary.words + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, text):
+        for rows, texts in text_slices(batches, text, SLICE_BYTES):
             tokens, bounds = text_tokens(texts)
             logs, times = model.log10(tokens, bounds)
             base = np.log10((times + smoothing) / size)

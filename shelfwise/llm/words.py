@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that a task handles at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: From this length on, parts of texts are hashed one by one: long texts can be made up to have equal rolling hashes.
 LONG_BYTES = 256
 
