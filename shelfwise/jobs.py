@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .plans import audits, catalogue, cleaning, cube, deliveries, inbox, labels, marts, merge, pipeline, ranks, reports, sales, sheets
+from .operators.keys import minimal_keys
+from .plans import (
+    archive, audits, catalogue, cleaning, cube, deliveries, inbox, labels, marts, merge, pipeline, ranks, reports, sales, sheets, shifts,
+)
 from .session import checkpoint_dir, path_join
 from .sources.feeds import Feeds
 from .sources.inbox import decode_files
@@ -537,6 +540,26 @@ def stockout_lost_units(spark: SparkSession, folder: str) -> DataFrame:
     return marts.stockout_lost_units(_clean(f), f.asin_lookup, _current_sales(f))
 
 
+def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days on which each product's sales kept their level, to date lasting shifts."""
+    return shifts.sales_level_shifts(_current_sales(Feeds(spark, folder)))
+
+
+def rank_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned rank history for lookups by listing or day, and describe its parts."""
+    return archive.write_archive(_clean(Feeds(spark, folder)), path_join(dataset_root(spark, folder, "archive"), "ranks"))
+
+
+def feed_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of columns that identify a row in each feed, but for a few faulty rows."""
+    found = [
+        (name, ",".join(columns), share)
+        for name, feed in Feeds(spark, folder).all_feeds().items()
+        for columns, share in minimal_keys(feed)
+    ]
+    return spark.createDataFrame(found, "table_name string, key_columns string, unique_share double")
+
+
 def business_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eleven standing reports as tables, from one cleaned rank table; return their row counts."""
     f = Feeds(spark, folder)
@@ -612,6 +635,14 @@ def stream_division_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every product's running total and seven-row mean current as sales files arrive, restated days included."""
+    from .streaming import sales as sales_streams
+
+    target, checkpoint = _stream_paths(spark, folder, "sales_trend")
+    return sales_streams.sales_trend_stream(spark, path_join(folder, "unit_sales.parquet"), target, checkpoint)
+
+
 def stream_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Split workbook rows into per-sheet datasets as new rows arrive."""
     from .streaming import sheets as sheet_streams

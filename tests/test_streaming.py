@@ -123,3 +123,28 @@ def test_latest_state_stream_matches_batch(spark, scratch_dir):
     got = rank_streams.latest_state_stream(spark, source, target, checkpoint, files_per_batch=1).collect()
     expected = latest_listing_state(cleaning.clean_rank_scrapes(Feeds(spark, folder).rank_scrapes)).collect()
     assert multiset(got) == multiset(expected)
+
+
+def test_sales_trend_stream_matches_the_stored_order(spark, scratch_dir):
+    from shelfwise.plans.merge import last_per_key, with_storage_order
+    from shelfwise.plans.sales import sales_trend_all
+
+    source = os.path.join(scratch_dir, "sales")
+    paths = split_into_files(os.path.join(tables_dir(dirty_set()), "unit_sales.parquet"), source, 4)
+    # The files arrive in another order than their names, the second one only after a stop.
+    for place, i in enumerate([2, 0, 3, 1]):
+        os.utime(paths[i], (1_700_000_000 + place * 100, 1_700_000_000 + place * 100))
+    held_back = paths[1] + ".later"
+    os.rename(paths[1], held_back)
+    target, checkpoint = os.path.join(scratch_dir, "trend"), os.path.join(scratch_dir, "ck")
+
+    def expected():
+        return sales_trend_all(last_per_key(with_storage_order(spark.read.parquet(source)), ["activity_day", "product_id"]))
+
+    columns = ["product_id", "activity_day", "ordered_units", "running_total", "mean_sales"]
+    for _ in range(2):
+        got = sales_streams.sales_trend_stream(spark, source, target, checkpoint, files_per_batch=1)
+        assert got.columns == columns
+        assert multiset(got.collect()) == multiset(expected().select(columns).collect())
+        if os.path.exists(held_back):
+            os.rename(held_back, paths[1])
