@@ -58,7 +58,9 @@ def sales_level_shifts(current_sales: DataFrame) -> DataFrame:
 
     units = F.greatest("ordered_units", F.lit(0)).alias("units")
     daily = current_sales.where("ordered_units is not null").select("product_id", F.struct("activity_day", units).alias("day"))
-    series = daily.groupBy("product_id").agg(F.array_sort(F.collect_list("day")).alias("days"))
+    # A series is small but takes long to divide, so tasks are not merged by the size of their input.
+    tasks = int(current_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = daily.repartition(tasks, "product_id").groupBy("product_id").agg(F.array_sort(F.collect_list("day")).alias("days"))
     divided = series.withColumn("found", divide(F.transform("days", lambda day: F.log1p(day.units))))
     runs = divided.select("product_id", "days", "found.cost", "found.ends", F.posexplode("found.ends").alias("run", "end"))
     begin = F.when(F.col("run") > 0, F.get("ends", F.col("run") - 1)).otherwise(0)

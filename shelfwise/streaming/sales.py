@@ -107,7 +107,9 @@ def sales_trend_stream(spark: SparkSession, source: str, target: str, checkpoint
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upsert(batch.sparkSession, target, batch, ["product_id", "activity_day"], batch.schema, month_partition, f"{checkpoint} {batch_id}")
+        if not batch.isEmpty():  # all rows of a batch may be restated already
+            identity = f"{checkpoint} {batch_id}"
+            upsert(batch.sparkSession, target, batch, ["product_id", "activity_day"], batch.schema, month_partition, identity)
         batch.unpersist()
 
     query = (

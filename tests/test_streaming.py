@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -134,7 +135,7 @@ def test_sales_trend_stream_matches_the_stored_order(spark, scratch_dir):
     # The files arrive in another order than their names, the second one only after a stop.
     for place, i in enumerate([2, 0, 3, 1]):
         os.utime(paths[i], (1_700_000_000 + place * 100, 1_700_000_000 + place * 100))
-    held_back = paths[1] + ".later"
+    held_back = os.path.join(scratch_dir, "later.parquet")
     os.rename(paths[1], held_back)
     target, checkpoint = os.path.join(scratch_dir, "trend"), os.path.join(scratch_dir, "ck")
 
@@ -142,9 +143,11 @@ def test_sales_trend_stream_matches_the_stored_order(spark, scratch_dir):
         return sales_trend_all(last_per_key(with_storage_order(spark.read.parquet(source)), ["activity_day", "product_id"]))
 
     columns = ["product_id", "activity_day", "ordered_units", "running_total", "mean_sales"]
-    for _ in range(2):
+    for step in range(3):
         got = sales_streams.sales_trend_stream(spark, source, target, checkpoint, files_per_batch=1)
         assert got.columns == columns
         assert multiset(got.collect()) == multiset(expected().select(columns).collect())
-        if os.path.exists(held_back):
+        if step == 0:
             os.rename(held_back, paths[1])
+        elif step == 1:  # a copy whose name comes first, so that all its rows are restated already
+            shutil.copy(paths[0], os.path.join(source, "a.parquet"))
