@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shelfwise.operators.percentile import kth_smallest
-from shelfwise.plans import audits, cleaning, reports, sales
+from shelfwise.plans import audits, cleaning, ranks, reports, sales
 
 from .rows import d, frame, rank_row, ts
 
@@ -114,6 +114,18 @@ def test_effective_price_follows_changes(spark):
     assert got == [(d(10), 10.0, 20.0), (d(11), 8.0, 16.0)]
 
 
+def test_correlation_of_products_that_never_change(spark):
+    listings = {1: "B000000001", 2: "B000000002", 3: "B000000003"}
+    best = {1: [5, 5, 5], 2: [1, 2, 3], 3: [1, 2, 3]}
+    units = {1: [7, 8, 9], 2: [4, 4, 4], 3: [6, 4, 2]}
+    scrapes = frame(spark, "rank_scrapes", [rank_row(ts(n + 1), r, asin=listings[p]) for p, all_ in best.items() for n, r in enumerate(all_)])
+    sold = frame(spark, "unit_sales", [(d(n + 1), p, u) for p, all_ in units.items() for n, u in enumerate(all_)])
+    lookup = frame(spark, "asin_lookup", list(listings.items()))
+    rows = ranks.rank_units_correlation(cleaning.clean_rank_scrapes(scrapes), lookup, sold).collect()
+    found = {r.product_id: (r.days, r.correlation and round(r.correlation, 12)) for r in rows}
+    assert found == {1: (3, None), 2: (3, None), 3: (3, -1.0)}
+
+
 def test_divisions_compared_exactly(spark):
     catalogue = frame(spark, "product_metadata", [(1, "A", "T", "A", 1.0, "P", "North", "I"), (2, "B", "T", "A", 1.0, "P", "north", "I")])
     units = frame(spark, "unit_sales", [(d(1), 1, 3), (d(1), 2, 4), (d(1), 9, 100)])
