@@ -15,7 +15,7 @@ order, so of a thousand million lookups about four take one sequence for another
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -36,10 +36,13 @@ BEGIN, UNKNOWN = np.uint64(0), np.uint64((1 << 64) - 1)
 ORDER = 3
 #: Tokens that a task holds before it sends their counts on.
 HELD_TOKENS = 3_000_000
-#: Bytes of text handled at once; each time, every part of the model is opened.
+#: Bytes of text handled at once.  Each time, every part of the model is searched, so a large model scores up to MOST_SLICES times as many.
 SLICE_BYTES = 2 << 20
-#: Most files of a model; a part's memory grows with the corpus beyond as many input partitions.
+MOST_SLICES = 4
+#: Most files of the vocabulary.
 MOST_PARTS = 1_000
+#: Tokens whose sequences one file holds, about.  A task needs about 70 bytes a token to merge a file, however large the corpus is.
+PART_TOKENS = 8_000_000
 #: Frequent words that each part of the vocabulary names.
 NAMED = 50
 #: A count of this or more doesn't fit in its byte.
@@ -68,7 +71,7 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _PAIR + second)
 
 
-def context_hashes(contexts: np.ndarray) -> np.ndarray:
+def context_hashes(contexts: Sequence[np.ndarray]) -> np.ndarray:
     """Hashes of the nearest token, the nearest two and so on."""
     rows = [mix(contexts[0])]
     for further in contexts[1:]:
@@ -112,8 +115,9 @@ def _blobs(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[pa.RecordBat
 
 def _columns(table: pa.Table) -> list[np.ndarray]:
     """The columns that several rows of blobs hold."""
-    rows = [[_unpack(c) for c in row] for row in table["columns"].to_pylist() if row]
-    return [np.concatenate([np.cumsum(c, dtype=np.uint64) if not n else c for c in column]) for n, column in enumerate(zip(*rows, strict=True))]
+    rows = [row for row in table["columns"].to_pylist() if row]
+    unpacked = lambda n, c: np.cumsum(_unpack(c), dtype=np.uint64) if not n else _unpack(c)
+    return [np.concatenate([unpacked(n, c) for c in column]) for n, column in enumerate(zip(*rows, strict=True))]
 
 
 def _held(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -187,6 +191,8 @@ class Vocabulary:
     files: dict[int, tuple[str, list[str]]]
     tokens: int
     words: int
+    #: Files of the sequences, which grow faster than the vocabulary.
+    sequence_parts: int
     #: Numbers of frequent words, in order, and over how many parts their sequences are spread.
     frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     spread: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
@@ -220,15 +226,15 @@ class Vocabulary:
 
     def sequence_part(self, near: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         step = mix(tokens) % self.spread_of(near).astype(np.uint64)
-        return ((mix(near) % np.uint64(self.parts) + step) % np.uint64(self.parts)).astype(np.int32)
+        return ((mix(near) % np.uint64(self.sequence_parts) + step) % np.uint64(self.sequence_parts)).astype(np.int32)
 
 
 def word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (mix(hashes) % np.uint64(parts)).astype(np.int32)
 
 
-def number_words(df: DataFrame, text: str, parts: int, folder: str) -> Vocabulary:
-    """Count all words of ``df`` and give them numbers."""
+def number_words(df: DataFrame, text: str, parts: int, folder: str, sequence_parts: int | None = None) -> Vocabulary:
+    """Count all words of ``df`` and give them numbers; by default the tokens' number sets how many files their sequences will fill."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, _ in _held(batches, text):
@@ -248,11 +254,12 @@ def number_words(df: DataFrame, text: str, parts: int, folder: str) -> Vocabular
     fields = "part int, file string, layout array<string>, total bigint, words bigint, most array<bigint>"
     rows = df.select(text).mapInArrow(count, _BLOBS).groupBy("part").applyInArrow(write, fields).collect()
     total = sum(r.total for r in rows)
+    shares = sequence_parts or min(max(parts, -(-total // PART_TOKENS)), 1 << 16)
     # A word with more than half a part's share of all tokens is spread over so many parts that each gets about half a share.
-    often = sorted((rank * parts + r.part + 1, min(parts, -(-2 * times * parts // total))) for r in rows for rank, times in enumerate(r.most))
+    often = sorted((rank * parts + r.part + 1, min(shares, -(-2 * times * shares // total))) for r in rows for rank, times in enumerate(r.most))
     often = [(number, spread) for number, spread in often if spread > 1]
     frequent, spread = np.array([n for n, _ in often], np.uint64), np.array([s for _, s in often], np.int64)
-    return Vocabulary(parts, {r.part: (r.file, r.layout) for r in rows}, total, sum(r.words for r in rows), frequent, spread)
+    return Vocabulary(parts, {r.part: (r.file, r.layout) for r in rows}, total, sum(r.words for r in rows), shares, frequent, spread)
 
 
 def _count_sequences(text: str, vocabulary: Vocabulary, order: int):
@@ -282,14 +289,19 @@ def _write_sequences(folder: str, vocabulary: Vocabulary, order: int):
 
     def run(table: pa.Table) -> pa.Table:
         near, tokens, *far, seen = _columns(table)
-        contexts, seen = np.stack([near, *far]), seen.astype(np.int64)
-        hashes, starts = context_hashes(contexts), (contexts == BEGIN).sum(axis=0)
-        spread = vocabulary.spread_of(near) > 1
-        del contexts, near, far
+        seen, spread = seen.view(np.int64), vocabulary.spread_of(near) > 1
+        starts = sum((tokens_before == BEGIN).astype(np.int8) for tokens_before in (near, *far))
+        hashes = context_hashes([near, *far])
+        del near, far
         arrays, levels = [], []
         while len(hashes):
             by = np.lexsort((tokens, hashes[-1]))
-            hashes, tokens, seen, starts, spread = hashes[:, by], tokens[by], seen[by], starts[by], spread[by]
+            # One after the other, so that each old array is free before the next is copied.
+            hashes = hashes[:, by]
+            tokens = tokens[by]
+            seen = seen[by]
+            starts, spread = starts[by], spread[by]
+            del by
             at = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (hashes[-1, 1:] != hashes[-1, :-1])]))
             hashes, tokens, seen, starts, spread = hashes[:, at], tokens[at], np.add.reduceat(seen, at), starts[at], spread[at]
             real = np.flatnonzero(starts < 2)  # one begin is enough
@@ -404,10 +416,10 @@ class SequenceModel:
                 seen[at[there]] = _counts(table[2:], place[there])
         contexts, first, back = np.unique(context, return_index=True, return_inverse=True)
         follow, near = np.zeros((4, len(contexts)), np.int64), near[first]
-        spread, base = vocabulary.spread_of(near), (mix(near) % np.uint64(vocabulary.parts)).astype(np.int64)
+        spread, base = vocabulary.spread_of(near), (mix(near) % np.uint64(vocabulary.sequence_parts)).astype(np.int64)
         for step in range(int(spread.max(initial=0))):
             wide = np.flatnonzero(spread > step)
-            for part, at in _by_part(((base[wide] + step) % vocabulary.parts).astype(np.int32)):
+            for part, at in _by_part(((base[wide] + step) % vocabulary.sequence_parts).astype(np.int32)):
                 if part in self._sequences:
                     table = self._sequences[part][level][5:]
                     place, there = _find(table, contexts[wide[at]])
@@ -422,7 +434,8 @@ class SequenceModel:
 def fit_model(df: DataFrame, text: str = "text", parts: int | None = None, order: int = ORDER) -> SequenceModel:
     """Count all texts of ``df`` into a model of sequences of up to ``order`` words; a missing text counts as an end only.
 
-    ``parts`` files hold the counts; by default there are as many as the input has partitions, up to MOST_PARTS.
+    ``parts`` files hold the words' counts and as many those of the sequences.  By default there are as many as the input has
+    partitions, up to MOST_PARTS, and more for the sequences of a large corpus, so that a file holds about PART_TOKENS tokens at most.
     Repeated rows count each time; other columns are ignored.
     """
     if order < 2:
@@ -430,9 +443,9 @@ def fit_model(df: DataFrame, text: str = "text", parts: int | None = None, order
     spark = df.sparkSession
     if parts and parts > 1 << 16:
         raise ValueError("a model can't have more than 65,536 parts")
-    parts = parts or min(max(4, df.rdd.getNumPartitions()), MOST_PARTS)
+    sequence_parts, parts = parts, parts or min(max(4, df.rdd.getNumPartitions()), MOST_PARTS)
     folder = path_join(checkpoint_dir(spark), f"sequences-{uuid.uuid4().hex}")
-    vocabulary = number_words(df, text, parts, folder)
+    vocabulary = number_words(df, text, parts, folder, sequence_parts)
     merge, fields = _write_sequences(folder, vocabulary, order)
     counted = df.select(text).mapInArrow(_count_sequences(text, vocabulary, order), _BLOBS)
     merged = counted.groupBy("part").applyInArrow(merge, fields).checkpoint()
@@ -459,9 +472,10 @@ def score_texts(df: DataFrame, model: SequenceModel, key: str = "doc_id", text:
     A missing text is empty and still has its end to score.  Rows with repeated or missing keys are scored like others.
     """
     size = model.vocabulary.tokens + smoothing * (model.vocabulary.words + 1)
+    slice_bytes = SLICE_BYTES * min(MOST_SLICES, 1 + model.vocabulary.sequence_parts // 50)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, text, SLICE_BYTES):
+        for rows, texts in text_slices(batches, text, slice_bytes):
             tokens, bounds = text_tokens(texts)
             logs, times = model.log10(tokens, bounds)
             base = np.log10((times + smoothing) / size)

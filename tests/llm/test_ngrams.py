@@ -112,6 +112,16 @@ def test_sequences_of_a_frequent_word_are_spread(spark):
     assert scores[0] == scores[1]
 
 
+def test_files_grow_in_number_and_not_in_size(spark, monkeypatch):
+    texts = [prose(200, n) for n in range(60)]
+    few = fit_model(documents(spark, texts).coalesce(1))
+    monkeypatch.setattr("shelfwise.llm.ngrams.PART_TOKENS", 500)
+    many = fit_model(documents(spark, texts).coalesce(1))
+    assert len(few.files) == 4 and len(many.files) == -(-few.vocabulary.tokens // 500) > 20
+    scores = [{r.doc_id: round(r.score, 6) for r in score_texts(documents(spark, [*texts, "w1 new w2"]), m).collect()} for m in (few, many)]
+    assert scores[0] == scores[1]
+
+
 def test_tables_find_what_they_hold():
     rng = np.random.default_rng(1)
     for size in (0, 1, 7, 8, 5_000):
