@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 from shelfwise import jobs
-from shelfwise.operators.keys import minimal_keys
+from shelfwise.operators.keys import _value_sizes, minimal_keys
 from shelfwise.sources.feeds import Feeds
 
 from .conftest import dirty_set, tables_dir
@@ -41,3 +41,10 @@ def test_a_key_may_miss_one_row_in_a_hundred(spark):
     df = spark.createDataFrame(rows * 2, "a int, b int, c int, d string")
     assert set(minimal_keys(df)) == keys_by_trying(df.columns, rows) == {(("a",), 0.99), (("b", "c"), 1.0)}
     assert minimal_keys(df.limit(0)) == []
+
+
+def test_values_are_not_counted_before_the_shuffle(spark, capsys):
+    rows = Feeds(spark, tables_dir(dirty_set())).unit_sales
+    _value_sizes(rows, [("activity_day", "product_id")]).explain()
+    counted, read = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "Aggregate" in counted and "Aggregate" not in read
