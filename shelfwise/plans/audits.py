@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.quality import duplicate_keys, missing_condition, missing_rows, surplus_copies, value_counts
+from .cleaning import with_copies_together
 
 # The key of each feed, as the audit checks it.
 FEED_KEYS = {
@@ -34,7 +35,7 @@ def quality_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     # Both rank checks come from one aggregate over the distinct rows: a
     # row's copies and whether it misses a value depend only on its columns.
     ranks = feeds["rank_scrapes"]
-    distinct = ranks.groupBy(*ranks.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = with_copies_together(ranks).groupBy(*ranks.columns).agg(F.count(F.lit(1)).alias("_copies"))
     totals = distinct.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_surplus"),
         F.coalesce(F.sum(F.when(missing_condition(ranks), F.col("_copies"))), F.lit(0)).alias("_missing"),
@@ -58,7 +59,7 @@ def duplicate_keys_report(unit_sales: DataFrame) -> DataFrame:
 
 def duplicate_rows_report(rank_scrapes: DataFrame) -> DataFrame:
     """The surplus copies of equal rank scrapes, numbered 2..m within each set of m."""
-    return surplus_copies(rank_scrapes, number_name="row_num")
+    return surplus_copies(with_copies_together(rank_scrapes), number_name="row_num")
 
 
 def missing_fields_report(rank_scrapes: DataFrame) -> DataFrame:

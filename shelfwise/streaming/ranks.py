@@ -10,7 +10,7 @@ from .. import schemas
 from ..functions.numeric import floored_mean
 from ..functions.time import instant_as_ntz, ntz_as_instant
 from ..operators.quality import row_hashes
-from ..plans.cleaning import clean_rank_scrapes
+from ..plans.cleaning import clean_rank_scrapes, with_copies_together
 from ..session import path_join
 from .common import file_stream, run_to_end, stored, write_batch
 
@@ -38,7 +38,7 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, raw_
     bounded by the days a batch touches.
     """
     hashes = [h.alias(name) for h, name in zip(row_hashes(RAW_COLUMNS), HASHES, strict=True)]
-    fresh = batch.select(*RAW_COLUMNS).dropDuplicates().select("*", *hashes, F.to_date("timestamp").alias("scrape_day"))
+    fresh = with_copies_together(batch.select(*RAW_COLUMNS)).dropDuplicates().select("*", *hashes, F.to_date("timestamp").alias("scrape_day"))
     earlier = stored(spark, raw_path, RAW_STORED)
     if earlier is None:
         return fresh

@@ -22,6 +22,15 @@ def test_copies_and_trailing_periods(spark):
     assert len(cleaned) + len(surplus) == raw.count()
 
 
+def test_copies_are_not_sought_before_the_shuffle(spark, capsys):
+    scrapes = frame(spark, "rank_scrapes", [rank_row(ts(1), 5), rank_row(ts(1), 5), rank_row(ts(2), 5)])
+    for found, rows in ((cleaning.drop_copies(scrapes), 2), (audits.duplicate_rows_report(scrapes), 1)):
+        assert found.count() == rows
+        capsys.readouterr()
+        found.explain()
+        assert "Aggregate" not in capsys.readouterr().out.split("Exchange hashpartitioning")[-1]
+
+
 def test_blank_and_unknown_categories(spark):
     rows = [
         rank_row(ts(1), 1, category=None),
