@@ -37,7 +37,7 @@ from .words import text_slices
 
 CHUNK = 20_000
 #: Stretches that a worker remembers at most.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 #: The end of a piece, counted from the text's start or from a cut, and the piece's text.
 State = tuple[int, str]
@@ -50,21 +50,25 @@ _MEETING = re.compile("(?<=[^ ]) ")
 
 
 class PieceTokenizer(dict):
-    """Ids by stretch: one or more spaces and what follows them up to the next space."""
+    """Ids by stretch: one or more spaces and what follows them up to the next space.
+
+    Remembered ids share their numbers, since each worker remembers many.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.model = SentencePieceProcessor(model_file=path)
         self.pieces = {self.model.id_to_piece(i) for i in range(self.model.get_piece_size()) if not self.model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
+        self.numbers = list(range(self.model.get_piece_size()))
         self.plain = lru_cache(1 << 16)(self._plain)
         self.follows = lru_cache(1 << 18)(self._follows)
 
-    def __missing__(self, stretch: str) -> list[int]:
+    def __missing__(self, stretch: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
         # The model itself puts a space before what it encodes, unless that is empty.
-        ids = self[stretch] = self.model.encode(stretch[1:]) or self.plain(stretch)
+        ids = self[stretch] = tuple([self.numbers[i] for i in self.model.encode(stretch[1:]) or self.plain(stretch)])
         return ids
 
     def between(self, text: str) -> Iterator[int]:
@@ -207,9 +211,10 @@ def _cut(chunk: int, model: str):
 def _transfers(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
-        for rows in batches:
+        for rows, texts in text_slices(batches, "text"):
             found = []
-            for text, start, stop in zip(*(rows.column(n).to_pylist() for n in ("text", "start", "stop")), strict=True):
+            for data, start, stop in zip(texts, *(rows.column(n).to_pylist() for n in ("start", "stop")), strict=True):
+                text = data.decode()
                 entries = [(end - start, piece) for end, piece in tokenizer.entries(text, start)]
                 found.append(json.dumps([entries, list(tokenizer.transfer(text, start, stop).items())]))
             yield pa.RecordBatch.from_arrays([rows.column("doc"), rows.column("chunk"), pa.array(found, pa.string())], names=["doc", "chunk", "transfer"])
@@ -231,12 +236,13 @@ def _traces(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
         before = tokenizer.model.encode("\n")  # else decoding drops a first space
-        for rows in batches:
+        for rows, texts in text_slices(batches, "text"):
             ids, same = [], []
-            for text, start, stop, entry, state in zip(*(rows.column(n).to_pylist() for n in ("text", "start", "stop", "entry", "exit")), strict=True):
-                entry, state = tuple(json.loads(entry)), tuple(json.loads(state))
-                ids.append(tokenizer.trace(text, start, stop, entry, state))
-                same.append(tokenizer.model.decode(before + ids[-1])[1:] == text[start + entry[0] : stop + state[0]])
+            for data, start, stop, entry, state in zip(texts, *(rows.column(n).to_pylist() for n in ("start", "stop", "entry", "exit")), strict=True):
+                text, entry, state = data.decode(), tuple(json.loads(entry)), tuple(json.loads(state))
+                found = tokenizer.trace(text, start, stop, entry, state)
+                ids.append(np.array(found, np.int32))
+                same.append(tokenizer.model.decode(before + found)[1:] == text[start + entry[0] : stop + state[0]])
             columns = [rows.column(n) for n in ("key", "doc", "chunk")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], names=["key", "doc", "chunk", "ids", "round_trip"])
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from shelfwise.llm.pieces import PieceTokenizer, combine, decode_pieces, document_pieces, encode_pieces
+from shelfwise.llm.pieces import PieceTokenizer, _cut, _traces, _transfers, combine, decode_pieces, document_pieces, encode_pieces
 from tests.llm.rows import documents, odd_texts, prose
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -47,6 +49,18 @@ def test_transfers_combine_in_any_order():
     assert len(combine(combine(a, b, second), c, third)) == 1
 
 
+def test_chunks_are_handled_a_few_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"key": range(40), "text": [prose(20_000, 5)] * 40})
+    chunks = pa.Table.from_batches(_cut(1 << 20, MODEL)([texts])).combine_chunks()
+    assert len(chunks.to_batches()) == 1 and chunks.nbytes > 3 << 20
+    found = list(_transfers(MODEL)(chunks.to_batches()))
+    exits = [json.dumps(json.loads(x)[1][0][0]) for rows in found for x in rows["transfer"].to_pylist()]
+    chunks = chunks.append_column("entry", pa.array(['[0, ""]'] * 40)).append_column("exit", pa.array(exits))
+    traced = list(_traces(MODEL)(chunks.combine_chunks().to_batches()))
+    assert len(found) > 3 and len(traced) > 3
+    assert all(all(rows["round_trip"].to_pylist()) for rows in traced)
+
+
 def test_documents_round_trip(spark):
     texts = odd_texts() + strings(9) + [prose(500, 3), "a▁b  c "]
     library = SentencePieceProcessor(model_file=MODEL)
