@@ -30,14 +30,17 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int |
 
 
 def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (a replayed batch overwrites itself).
+    """Rebalance ``df`` by the partition columns, then replace the partitions present in it.
 
-    Rows are first rebalanced by the partition columns: small partitions become
-    one file each, and a large one is split over several tasks.
+    Small partitions become one file each, and a large one is split over several tasks.
     """
+    replace_partitions(df.hint("rebalance", *partition_by), path, partition_by)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (a replayed batch overwrites itself)."""
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -58,4 +61,4 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-__all__ = ["file_stream", "write_batch", "stored", "run_to_end"]
+__all__ = ["file_stream", "write_batch", "replace_partitions", "stored", "run_to_end"]

@@ -10,12 +10,13 @@ from .. import schemas
 from ..functions.numeric import floored_mean
 from ..functions.time import instant_as_ntz, ntz_as_instant
 from ..operators.quality import row_hashes
-from ..plans.cleaning import clean_rank_scrapes, with_copies_together
+from ..plans.cleaning import clean_distinct, clean_rank_scrapes, with_copies_together
 from ..session import path_join
-from .common import file_stream, run_to_end, stored, write_batch
+from .common import file_stream, replace_partitions, run_to_end, stored, write_batch
 
 RAW_COLUMNS = [f.name for f in schemas.RANK_SCRAPES.fields]
 PARTS = [StructField("scrape_day", DateType(), True), StructField("batch_id", LongType(), True)]
+PART_NAMES = [f.name for f in PARTS]
 HASHES = ["row_hash", "row_hash_2"]
 RAW_STORED = StructType(schemas.RANK_SCRAPES.fields + [StructField(name, LongType(), True) for name in HASHES] + PARTS)
 CLEAN_STORED = StructType(schemas.SALES_RANK.fields + PARTS)
@@ -47,6 +48,11 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, raw_
     return fresh.join(seen, HASHES, "left_anti")
 
 
+def cleaned_batch(spark: SparkSession, raw_path: str, batch_id: int) -> DataFrame:
+    """A batch's stored rows, cleaned; they have no copies and lie by day already, so nothing is shuffled."""
+    return clean_distinct(stored(spark, raw_path, RAW_STORED).where(F.col("batch_id") == batch_id), keep=PART_NAMES)
+
+
 def ingest_ranks(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None,
                  clean: bool = False, counts: bool = False) -> None:
     """Run the rank stream to the end of the available input.
@@ -61,25 +67,19 @@ def ingest_ranks(spark: SparkSession, source: str, target: str, checkpoint: str,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(spark, batch, batch_id, raw_path).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new = new.cache()
-        try:
-            if clean or counts:
-                cleaned = clean_rank_scrapes(new.select(*RAW_COLUMNS))
-                if clean:
-                    out = cleaned.withColumn("scrape_day", F.to_date("timestamp")).withColumn(
-                        "batch_id", F.lit(batch_id).cast("long")
-                    )
-                    write_batch(out, clean_path, ["scrape_day", "batch_id"])
-                if counts:
-                    partial = cleaned.groupBy("category").agg(
-                        F.count(F.lit(1)).alias("rows"),
-                        F.sum("sales_rank").cast("long").alias("rank_total"),
-                        F.count("sales_rank").alias("ranked"),
-                    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                    write_batch(partial, counts_path, ["batch_id"])
-            write_batch(new, raw_path, ["scrape_day", "batch_id"])
-        finally:
-            new.unpersist()
+        write_batch(new, raw_path, PART_NAMES)
+        if not (clean or counts):
+            return
+        cleaned = cleaned_batch(spark, raw_path, batch_id)
+        if clean:
+            replace_partitions(cleaned, clean_path, PART_NAMES)
+        if counts:
+            partial = cleaned.groupBy("category").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum("sales_rank").cast("long").alias("rank_total"),
+                F.count("sales_rank").alias("ranked"),
+            ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            write_batch(partial, counts_path, ["batch_id"])
 
     stream = file_stream(spark, source, schemas.RANK_SCRAPES, files_per_batch)
     query = (

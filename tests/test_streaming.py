@@ -58,6 +58,18 @@ def test_rank_stream_matches_batch_cleaning_and_resumes(spark, scratch_dir):
     assert rank_streams.read_raw(spark, target).count() == raw.distinct().count()
 
 
+def test_stored_batch_is_cleaned_without_a_shuffle(spark, scratch_dir, capsys):
+    folder = tables_dir("sf0.001")
+    target, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    rank_streams.ingest_ranks(spark, os.path.join(folder, "rank_scrapes.parquet"), target, checkpoint, clean=True)
+    cleaned = rank_streams.cleaned_batch(spark, os.path.join(target, "raw"), 0)
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan
+    expected = cleaning.clean_rank_scrapes(Feeds(spark, folder).rank_scrapes).collect()
+    assert multiset(cleaned.select(*cleaning.CLEAN_COLUMNS).collect()) == multiset(expected)
+
+
 def test_division_totals_stream(spark, scratch_dir):
     folder = tables_dir(dirty_set())
     source = os.path.join(scratch_dir, "sales")
