@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.parts import in_small_parts
 from ..session import path_join
 from .ranks import best_daily_rank
 
@@ -84,7 +85,8 @@ def fit_and_predict(
             GBTRegressor(featuresCol="features", labelCol="target", maxIter=20, maxDepth=5, stepSize=0.2, seed=7),
         ]
     )
-    fitted: PipelineModel = pipeline.fit(train_x)
+    train_rows = train.count()
+    fitted: PipelineModel = pipeline.fit(in_small_parts(train_x.select(*FEATURES, "target"), train_rows))
     fitted.write().overwrite().save(path_join(root, "units_from_rank"))
     scored = fitted.transform(test_x).withColumn("predicted_units", F.greatest(F.expm1("prediction"), F.lit(0.0)))
     errors = scored.agg(
@@ -92,7 +94,7 @@ def fit_and_predict(
         F.avg(F.abs(F.lit(fallback["units"]) - F.col("target"))).alias("baseline_error"),
         F.count(F.lit(1)).alias("test_rows"),
     )
-    errors = errors.withColumn("train_rows", F.lit(train.count()))
+    errors = errors.withColumn("train_rows", F.lit(train_rows))
     errors.write.mode("overwrite").parquet(path_join(root, "units_from_rank_errors"))
     report = spark.read.parquet(path_join(root, "units_from_rank_errors")).first()
     log.info("units_from_rank: test error %s, baseline error %s", report["test_error"], report["baseline_error"])
