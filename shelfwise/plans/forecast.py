@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.parts import in_small_parts
 from ..session import path_join
 
 START = "2023-12-01"
@@ -78,11 +79,12 @@ def fit_and_forecast(
 
     wanted = _known_before(history, [first]).withColumn("activity_day", F.explode(F.sequence(F.lit(first), F.lit(first + dt.timedelta(days=days - 1)))))
     wanted = _with_calendar(wanted)
-    if examples.isEmpty():  # a history shorter than a month: the recent mean is all there is
+    rows = examples.count()
+    if not rows:  # a history shorter than a month: the recent mean is all there is
         scored = wanted.withColumn("prediction", F.col("mean_28"))
     else:
         trees = GBTRegressor(labelCol="target", lossType="absolute", maxIter=20, maxDepth=4, stepSize=0.2, seed=7)
-        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(examples)
+        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(in_small_parts(examples, rows))
         model.write().overwrite().save(path_join(root, "model"))
         scored = model.transform(wanted)
     scored = scored.select("product_id", "activity_day", "last", F.greatest("prediction", F.lit(0.0)).alias("_log"))
