@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 #: Examples that one training task holds in memory.
 PART_ROWS = 250_000
+#: Rows of a table that one task groups in memory.
+GROUPED_ROWS = 500_000
 
 
 def in_small_parts(examples: DataFrame, rows: int, part_rows: int = PART_ROWS) -> DataFrame:
@@ -19,3 +21,15 @@ def in_small_parts(examples: DataFrame, rows: int, part_rows: int = PART_ROWS) -
     if rows <= part_rows:
         return examples
     return examples.repartition(max(math.ceil(rows / part_rows), examples.sparkSession.sparkContext.defaultParallelism))
+
+
+def together(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out so that rows equal in ``keys`` meet, in more parts the more rows it has.
+
+    A session's fixed number of shuffle partitions would let the parts grow with the table, until
+    grouping them no longer fits in memory.  ``df`` is counted first, so it should be a stored table.
+    """
+    parts = math.ceil(df.count() / GROUPED_ROWS)
+    if parts <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), *keys)

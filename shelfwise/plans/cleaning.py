@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import category_group, normalise_stock_text, replace_category_text, recode_category
+from ..operators.parts import together
 from ..operators.quality import value_counts
 
 CLEAN_COLUMNS = [
@@ -40,7 +41,7 @@ def with_copies_together(raw: DataFrame) -> DataFrame:
     Few scrapes have copies.  Spark would otherwise collect nearly all rows in memory before its
     shuffle, spill them, and combine next to nothing.
     """
-    return raw.repartition("timestamp", "asin")
+    return together(raw, "timestamp", "asin")
 
 
 def drop_copies(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators import parts
 from shelfwise.operators.parts import in_small_parts
+from shelfwise.plans.cleaning import drop_copies
+
+from .rows import frame, rank_row, ts
 
 
 def test_no_part_holds_many_more_rows_than_asked(spark):
@@ -17,3 +21,11 @@ def test_no_part_holds_many_more_rows_than_asked(spark):
 def test_few_examples_stay_as_they_are(spark):
     examples = spark.range(100)
     assert in_small_parts(examples, 100, part_rows=100) is examples
+
+
+def test_copies_are_dropped_in_parts_that_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(parts, "GROUPED_ROWS", 100)
+    scrapes = frame(spark, "rank_scrapes", [rank_row(ts(1), rank, asin=f"B{rank}") for rank in range(4_000)] * 2)
+    unique = drop_copies(scrapes)
+    sizes = [r["count"] for r in unique.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000 and max(sizes) <= 150
