@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 #: Examples that one training task holds in memory.
 PART_ROWS = 250_000
-#: Rows of a table that one task groups in memory.
+#: Rows of a table that one task groups in memory, and as many as it may group before a shuffle gets over DIRECT_PARTS parts.
 GROUPED_ROWS = 500_000
+MOST_GROUPED_ROWS = 1_500_000
+#: Up to this many parts, a shuffle writes rows straight to its files; for more, it first sorts them in memory.
+DIRECT_PARTS = 200
 
 
 def in_small_parts(examples: DataFrame, rows: int, part_rows: int = PART_ROWS) -> DataFrame:
@@ -29,7 +32,8 @@ def together(df: DataFrame, *keys: str) -> DataFrame:
     A session's fixed number of shuffle partitions would let the parts grow with the table, until
     grouping them no longer fits in memory.  ``df`` is counted first, so it should be a stored table.
     """
-    parts = math.ceil(df.count() / GROUPED_ROWS)
+    rows = df.count()
+    parts = max(min(math.ceil(rows / GROUPED_ROWS), DIRECT_PARTS), math.ceil(rows / MOST_GROUPED_ROWS))
     if parts <= 1:
         return df.repartition(*keys)
     return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -3,8 +3,8 @@
 Rows are ordered by (source file, row position in the file), taken from
 Spark's hidden file metadata columns, and the last row of each key wins,
 nulls included.  The winner per key is found with ``max_by`` over that
-order, a partial aggregate, so a key with many restatements collapses on
-the map side.
+order, which sorts rows by key; they are first dealt out by key in parts of
+bounded size, so that no task sorts more rows as the feed grows.
 
 The current table is partitioned (sales by calendar month, the catalogue by
 a hash bucket of the key), and a merge rewrites only the partitions its
@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.parts import together
 from ..session import path_join
 from ..sources.layers import completed, input_identity, path_exists, read_marker, write_marker
 
@@ -43,7 +44,7 @@ def with_storage_order(df: DataFrame) -> DataFrame:
 def last_per_key(ordered: DataFrame, keys: Sequence[str], order: Sequence[str] = ("_file", "_row")) -> DataFrame:
     """The last row of each key in the given order (columns other than keys and order kept)."""
     values = [c for c in ordered.columns if c not in keys and c not in order]
-    last = ordered.groupBy(*keys).agg(
+    last = together(ordered, *keys).groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order])).alias("_v")
     )
     return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
